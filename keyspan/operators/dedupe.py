@@ -89,7 +89,8 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
                     order: Sequence[str | Column], duration_ms: int = DEFAULT_DURATION_MS,
                     scope: Sequence[str] = (), retention_ms: int | None = None,
                     context: DataFrame | None = None, out: str = "is_duplicate",
-                    chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                    chunk_span: int = DEFAULT_CHUNK_SPAN,
+                    stream_time_of_all: bool = False) -> DataFrame:
     """Add a boolean column ``out``: is the record a duplicate under the dedupe rule?
 
     Parameters
@@ -107,6 +108,8 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         as arriving before every record of ``df``, such as a restored ledger.
     chunk_span: width of the chunks of the first order column used to compute
         stream time without putting a whole scope in one task.
+    stream_time_of_all: take stream time over every earlier record with a
+        time, not only those with a non-null id.
     """
     look_back, look_ahead = window_bounds(duration_ms)
     cell = int(duration_ms) + 1
@@ -148,8 +151,8 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
                        .withColumn(_ROLE, F.lit(_LEFT)).withColumn(_CHUNK, F.lit(_MIN_LONG)))
             rec = rec.unionByName(earlier, allowMissingColumns=True)
         # stream time: running max over non-null-id records strictly before each record
-        rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)],
-                        F.when(F.col(_ID).isNotNull(), F.col(_T)), _S)
+        counted = F.lit(True) if stream_time_of_all else F.col(_ID).isNotNull()
+        rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)], F.when(counted, F.col(_T)), _S)
         records = rec.where(F.col(_ROLE) == _QUERY).drop(_ROLE, _CHUNK)
         lo = F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms)))
     else:
@@ -206,10 +209,11 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
 def dedupe(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[str | Column],
            duration_ms: int = DEFAULT_DURATION_MS, scope: Sequence[str] = (),
            retention_ms: int | None = None, context: DataFrame | None = None,
-           chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+           chunk_span: int = DEFAULT_CHUNK_SPAN, stream_time_of_all: bool = False) -> DataFrame:
     """Keep the records that are not duplicates (see :func:`flag_duplicates`)."""
     flagged = flag_duplicates(df, id, ts, order, duration_ms, scope, retention_ms, context,
-                              out="__ks_dup", chunk_span=chunk_span)
+                              out="__ks_dup", chunk_span=chunk_span,
+                              stream_time_of_all=stream_time_of_all)
     return flagged.where(~F.col("__ks_dup")).drop("__ks_dup")
 
 
