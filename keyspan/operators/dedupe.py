@@ -90,7 +90,7 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
                     scope: Sequence[str] = (), retention_ms: int | None = None,
                     context: DataFrame | None = None, out: str = "is_duplicate",
                     chunk_span: int = DEFAULT_CHUNK_SPAN,
-                    stream_time_of_all: bool = False) -> DataFrame:
+                    stream_time_of_all: bool = False, stage_dir: str | None = None) -> DataFrame:
     """Add a boolean column ``out``: is the record a duplicate under the dedupe rule?
 
     Parameters
@@ -110,6 +110,11 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         stream time without putting a whole scope in one task.
     stream_time_of_all: take stream time over every earlier record with a
         time, not only those with a non-null id.
+    stage_dir: with a retention, a folder (in the shared checkpoint area) where
+        the records with their stream time are written once, so the main pass
+        and the exact pass for the few records late by about the retention
+        read that table instead of recomputing it. Without it the plan stays
+        lazy and Spark recomputes the stream-time stage for the exact pass.
     """
     look_back, look_ahead = window_bounds(duration_ms)
     cell = int(duration_ms) + 1
@@ -118,9 +123,11 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     if not order_cols:
         raise ValueError("an arrival order is required")
     user_cols = df.columns
+    # an id that is one of the columns travels once, as the partition key
+    id_col = id if isinstance(id, str) and id in user_cols else None
 
     with_ctx = context is not None
-    seq_fields = ([F.col(_PHASE)] if with_ctx else []) + [o for o in order_cols]
+    seq_fields = ([F.col(_PHASE)] if with_ctx else []) + list(order_cols)
     base = df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, col(id))
     if with_ctx:
         base = base.withColumn(_PHASE, F.lit(1))
@@ -129,14 +136,13 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     else:
         base = base.withColumn(_SEQ, F.struct(*[c.alias(f"s{i}") for i, c in enumerate(seq_fields)]))
 
-    sight = base.select(*scope, _ID, _T, _SEQ)
+    ctx = None
     if with_ctx:
-        ctx = context.select(*scope, F.col("id").alias(_ID), F.col("t").cast("long").alias(_T))
         null_order = [F.lit(None).cast(df.select(o).schema[0].dataType) for o in order_cols]
-        ctx = ctx.withColumn(_SEQ, F.struct(F.lit(0).alias("s0"),
-                                            *[c.alias(f"s{i + 1}") for i, c in enumerate(null_order)]))
-        sight = sight.unionByName(ctx)
-    sight = sight.where(F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull())
+        ctx = (context.select(*scope, F.col("id").alias(_ID), F.col("t").cast("long").alias(_T))
+               .where(F.col(_ID).isNotNull() & F.col(_T).isNotNull())
+               .withColumn(_SEQ, F.struct(F.lit(0).alias("s0"),
+                                          *[c.alias(f"s{i + 1}") for i, c in enumerate(null_order)])))
 
     records = base
     if retention_ms is not None:
@@ -147,73 +153,130 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
                .withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span)))
         if with_ctx:
             # restored sightings sort before every record of the batch
-            earlier = (sight.where(F.col(_SEQ)["s0"] == 0)
-                       .withColumn(_ROLE, F.lit(_LEFT)).withColumn(_CHUNK, F.lit(_MIN_LONG)))
-            rec = rec.unionByName(earlier, allowMissingColumns=True)
+            rec = rec.unionByName(ctx.withColumn(_ROLE, F.lit(_LEFT)).withColumn(_CHUNK, F.lit(_MIN_LONG)),
+                                  allowMissingColumns=True)
         # stream time: running max over non-null-id records strictly before each record
+        rec = rec.repartition(*scope, _CHUNK)
         counted = F.lit(True) if stream_time_of_all else F.col(_ID).isNotNull()
         rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)], F.when(counted, F.col(_T)), _S)
         records = rec.where(F.col(_ROLE) == _QUERY).drop(_ROLE, _CHUNK)
         lo = F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms)))
     else:
         lo = F.col(_T) - look_back
-    records = records.withColumn(_LO, lo).withColumn(_HI, F.col(_T) + look_ahead)
-
-    probe = F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull() & (F.col(_LO) <= F.col(_HI))
-    passed = records.where(~probe | probe.isNull()).withColumn(out, F.lit(False))
-    queries = (records.where(probe)
-               .withColumn(_K, floor_div(F.col(_LO), cell))
-               .withColumn(_ROLE, F.lit(_QUERY))
-               .withColumn(_PA, F.col(_LO)).withColumn(_PB, F.col(_HI)))
-    left = sight.select(*scope, _ID, _SEQ, floor_div(F.col(_T), cell).alias(_K),
-                        F.lit(_LEFT).alias(_ROLE), F.col(_T).alias(_PA))
-    right = sight.select(*scope, _ID, _SEQ, (floor_div(F.col(_T), cell) - 1).alias(_K),
-                         F.lit(_RIGHT).alias(_ROLE), F.col(_T).alias(_PB))
-    u = queries.unionByName(left, allowMissingColumns=True).unionByName(right, allowMissingColumns=True)
-
-    part = [*scope, _ID, _K]
+    probe = (F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
+             & (F.col(_LO) <= F.col(_HI)))
+    records = (records.withColumn(_LO, lo).withColumn(_HI, F.col(_T) + look_ahead)
+               .withColumn("__ks_probe", F.coalesce(probe, F.lit(False))))
+    narrow = None
+    if retention_ms is not None:
+        # the raised interval ends inside cell(lo): the two windows cannot answer it
+        narrow = F.col("__ks_probe") & (F.col(_HI) < (floor_div(F.col(_LO), cell) + 1) * F.lit(cell) - 1)
+        records = records.withColumn(_FB, narrow)
+        if stage_dir is not None:
+            records.write.mode("errorifexists").parquet(stage_dir)
+            records = df.sparkSession.read.parquet(stage_dir)
+
+    answered = _answer_by_windows(records, ctx, scope, user_cols, id_col, cell)
+    found = F.least(F.col("__ks_suf"), F.col("__ks_pre")) < F.col(_SEQ)
+    verdict = F.col("__ks_probe") & F.coalesce(found, F.lit(False))
+    restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
+    if retention_ms is None:
+        return answered.select(*restored, verdict.alias(out))
+
+    main = answered.where(~F.col(_FB)).select(*restored, verdict.alias(out))
+    exact = _answer_narrow(records.where(F.col(_FB)), records, ctx, scope, cell)
+    return main.unionByName(exact.select(*user_cols, F.col("__ks_hit").alias(out)))
+
+
+def _answer_by_windows(records: DataFrame, ctx: DataFrame | None, scope: list[str], user_cols: list[str],
+                       id_col: str | None, cell: int) -> DataFrame:
+    """Query rows with ``__ks_suf`` / ``__ks_pre``: the earliest arrival among sightings in
+    [lo, end of cell(lo)] and in [start of cell(lo) + 1, hi]."""
+    # records with nothing to look up ride along under spread keys, so a null id
+    # never gathers in one task; their verdict is always false
+    spread = F.lit(_MIN_LONG) + F.pmod(F.xxhash64(F.col(_SEQ)), F.lit(1 << 16))
+    # Every record becomes its query row plus, when it is a sighting, a left and
+    # a right data row: one linear pipeline, with the wide record columns
+    # carried only on the query row.
+    eligible = F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
+    roles = F.when(eligible, F.array(F.lit(_QUERY), F.lit(_LEFT), F.lit(_RIGHT))).otherwise(
+        F.array(F.lit(_QUERY)))
+    cell_t = floor_div(F.col(_T), cell)
+    exploded = records.withColumn(_ROLE, F.explode(roles))
+    is_q = F.col(_ROLE) == _QUERY
+    k = (F.when(is_q, F.when(F.col("__ks_probe"), floor_div(F.col(_LO), cell)).otherwise(spread))
+         .when(F.col(_ROLE) == _LEFT, cell_t).otherwise(cell_t - 1))
+    pa = F.when(is_q, F.col(_LO)).when(F.col(_ROLE) == _LEFT, F.col(_T))
+    pb = F.when(is_q, F.col(_HI)).when(F.col(_ROLE) == _RIGHT, F.col(_T))
+    carried = [F.when(is_q & F.lit(c != id_col), F.col(c)).alias(c) for c in user_cols]
+    scope_cols = {c: f"__ks_scope_{c}" for c in scope}
+    extra = [_FB] if _FB in records.columns else []
+    rows = exploded.select(*carried, *[F.col(c).alias(scope_cols[c]) for c in scope], _ID, _SEQ,
+                           _ROLE, k.alias(_K), pa.alias(_PA), pb.alias(_PB), "__ks_probe", *extra)
+    if ctx is not None:
+        ctx_rows = (ctx.withColumn(_ROLE, F.explode(F.array(F.lit(_LEFT), F.lit(_RIGHT))))
+                    .select(*[F.col(c).alias(scope_cols[c]) for c in scope], _ID, _SEQ, _ROLE,
+                            F.when(F.col(_ROLE) == _LEFT, floor_div(F.col(_T), cell))
+                            .otherwise(floor_div(F.col(_T), cell) - 1).alias(_K),
+                            F.when(F.col(_ROLE) == _LEFT, F.col(_T)).alias(_PA),
+                            F.when(F.col(_ROLE) == _RIGHT, F.col(_T)).alias(_PB)))
+        rows = rows.unionByName(ctx_rows, allowMissingColumns=True)
+    part = [*scope_cols.values(), _ID, _K]
     suffix = (Window.partitionBy(*part).orderBy(F.col(_PA).desc_nulls_last(), F.col(_ROLE).asc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     prefix = (Window.partitionBy(*part).orderBy(F.col(_PB).asc_nulls_first(), F.col(_ROLE).asc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w = (u.withColumn("__ks_suf", F.min(F.when(F.col(_ROLE) == _LEFT, F.col(_SEQ))).over(suffix))
-          .withColumn("__ks_pre", F.min(F.when(F.col(_ROLE) == _RIGHT, F.col(_SEQ))).over(prefix)))
-    is_dup = F.coalesce(F.least(F.col("__ks_suf"), F.col("__ks_pre")) < F.col(_SEQ), F.lit(False))
-    answered = w.where(F.col(_ROLE) == _QUERY)
+    w = (rows.withColumn("__ks_suf", F.min(F.when(F.col(_ROLE) == _LEFT, F.col(_SEQ))).over(suffix))
+             .withColumn("__ks_pre", F.min(F.when(F.col(_ROLE) == _RIGHT, F.col(_SEQ))).over(prefix)))
+    return w.where(F.col(_ROLE) == _QUERY)
 
-    if retention_ms is not None:
-        narrow = F.col(_HI) < (F.col(_K) + 1) * F.lit(cell) - 1
-        main = answered.where(~narrow).withColumn(out, is_dup)
-        fb = answered.where(narrow)
-        hits = w.where(F.col(_ROLE) == _LEFT).select(
-            *[F.col(c).alias(f"__ks_h{i}") for i, c in enumerate(part)],
-            F.col(_PA).alias("__ks_ht"), F.col(_SEQ).alias("__ks_hseq"))
-        cond = [F.col(c).eqNullSafe(F.col(f"__ks_h{i}")) if c in scope else F.col(c) == F.col(f"__ks_h{i}")
-                for i, c in enumerate(part)]
-        cond += [F.col("__ks_ht").between(F.col(_LO), F.col(_HI)), F.col("__ks_hseq") < F.col(_SEQ)]
-        cond_all = cond[0]
-        for c in cond[1:]:
-            cond_all = cond_all & c
-        fb_dup = fb.join(hits, cond_all, "left_semi").withColumn(out, F.lit(True))
-        fb_keep = fb.join(hits, cond_all, "left_anti").withColumn(out, F.lit(False))
-        parts = [main, fb_dup, fb_keep]
-    else:
-        parts = [answered.withColumn(out, is_dup)]
 
-    result = passed.select(*user_cols, out)
-    for p in parts:
-        result = result.unionByName(p.select(*user_cols, out))
-    return result
+def _answer_narrow(queries: DataFrame, records: DataFrame, ctx: DataFrame | None, scope: list[str],
+                   cell: int) -> DataFrame:
+    """Exact verdicts (``__ks_hit``) for query records whose interval lies inside one cell.
+
+    A band join of those few queries with the sightings of the same scope, id
+    and cell. The matches are reduced to the set of query positions that hit,
+    so when the queries are few Spark can broadcast them at run time and the
+    sightings are scanned without a shuffle.
+    """
+    sight = records.where(F.col(_ID).isNotNull() & F.col(_T).isNotNull()).select(*scope, _ID, _T, _SEQ)
+    if ctx is not None:
+        sight = sight.unionByName(ctx.select(*scope, _ID, _T, _SEQ))
+    hits = sight.select(*[F.col(c).alias(f"__ks_hs_{c}") for c in scope], F.col(_ID).alias("__ks_hid"),
+                        floor_div(F.col(_T), cell).alias("__ks_hk"), F.col(_T).alias("__ks_ht"),
+                        F.col(_SEQ).alias("__ks_hseq"))
+    q = queries.withColumn("__ks_qk", floor_div(F.col(_LO), cell))
+    keys = [F.col(c).eqNullSafe(F.col(f"__ks_hs_{c}")) for c in scope]
+    cond = (F.col(_ID) == F.col("__ks_hid")) & (F.col("__ks_qk") == F.col("__ks_hk"))
+    for kc in keys:
+        cond = cond & kc
+    cond = cond & F.col("__ks_ht").between(F.col(_LO), F.col(_HI)) & (F.col("__ks_hseq") < F.col(_SEQ))
+    qkey = [*scope, _ID, _SEQ]
+    matched = (hits.join(q.select(*qkey, _LO, _HI, "__ks_qk"), cond, "inner")
+               .select(*[F.col(c) for c in qkey]).distinct().withColumn("__ks_hit", F.lit(True)))
+    return _left_hits(q, matched, qkey)
+
+
+def _left_hits(q: DataFrame, matched: DataFrame, qkey: list[str]) -> DataFrame:
+    renamed = matched.select(*[F.col(c).alias(f"__ks_m_{c}") for c in qkey], "__ks_hit")
+    cond = None
+    for c in qkey:
+        eq = F.col(c).eqNullSafe(F.col(f"__ks_m_{c}"))
+        cond = eq if cond is None else cond & eq
+    joined = q.join(renamed, cond, "left")
+    return joined.withColumn("__ks_hit", F.coalesce(F.col("__ks_hit"), F.lit(False)))
 
 
 def dedupe(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[str | Column],
            duration_ms: int = DEFAULT_DURATION_MS, scope: Sequence[str] = (),
            retention_ms: int | None = None, context: DataFrame | None = None,
-           chunk_span: int = DEFAULT_CHUNK_SPAN, stream_time_of_all: bool = False) -> DataFrame:
+           chunk_span: int = DEFAULT_CHUNK_SPAN, stream_time_of_all: bool = False,
+           stage_dir: str | None = None) -> DataFrame:
     """Keep the records that are not duplicates (see :func:`flag_duplicates`)."""
     flagged = flag_duplicates(df, id, ts, order, duration_ms, scope, retention_ms, context,
                               out="__ks_dup", chunk_span=chunk_span,
-                              stream_time_of_all=stream_time_of_all)
+                              stream_time_of_all=stream_time_of_all, stage_dir=stage_dir)
     return flagged.where(~F.col("__ks_dup")).drop("__ks_dup")
 
 

@@ -21,6 +21,21 @@ from keyspan.functions.columns import floor_div
 DEFAULT_CHUNK_SPAN = 1 << 20
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on null-safe key equality; ``right`` key columns are dropped.
+
+    Null-safe equality keeps null keys matched and infers no ``isnotnull``
+    filters that would be pushed into the left input.
+    """
+    renamed = right.select(*[F.col(k).alias(f"__ks_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"__ks_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, "left").drop(*[f"__ks_r_{k}" for k in keys])
+
+
 def chunk_of(seq: Column, span: int) -> Column:
     return floor_div(seq.cast("long"), span)
 
@@ -40,7 +55,7 @@ def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[C
     per_chunk = df.groupBy(*group, chunk).agg(F.max(v).alias(cmax))
     w_chunks = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*group, chunk, F.max(cmax).over(w_chunks).alias(carry))
-    joined = df.join(carried, on=[*group, chunk], how="left")
+    joined = join_on_keys(df, carried, [*group, chunk])
     w_rows = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = F.max(v).over(w_rows)
     return joined.withColumn(out, F.greatest(F.col(carry), within)).drop(v, carry)
@@ -64,7 +79,7 @@ def next_value(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[
     w_chunks = (Window.partitionBy(*group).orderBy(F.col(chunk).desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_chunk.select(*group, chunk, F.last(cfirst, ignorenulls=True).over(w_chunks).alias(carry))
-    joined = df.join(carried, on=[*group, chunk], how="left")
+    joined = join_on_keys(df, carried, [*group, chunk])
     w_rows = (Window.partitionBy(*group, chunk).orderBy(*[o.desc() for o in order])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = F.last(v, ignorenulls=True).over(w_rows)

@@ -13,6 +13,7 @@ from keyspan.functions.columns import epoch_ms
 from keyspan.operators.dedupe import dedupe
 from keyspan.operators.join import window_join
 from keyspan.plans.common import DURATION_MS, JOIN_WINDOW_MS, RETENTION_MS, table
+from keyspan.sources.topics import new_run_dir
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +59,9 @@ def dedupe_events_scoped_delayed(spark: SparkSession, folder: str,
                                  retention_ms: int | None = RETENTION_MS) -> DataFrame:
     """Per scope ``user_id % 12``, delayed arrivals, 60-minute retention behind stream time."""
     df = events(spark, folder).withColumn("scope", F.col("user_id") % 12)
+    stage = f"{new_run_dir(spark, 'dedupe_events_scoped_delayed')}/stage" if retention_ms is not None else None
     kept = _dedupe(df, F.col("event_type"), delayed_seq(), scope=["scope"], retention_ms=retention_ms,
-                   chunk_span=1 << 40, stream_time_of_all=True)
+                   chunk_span=1 << 40, stream_time_of_all=True, stage_dir=stage)
     return kept.select("event_id", "seq", "scope", "id", "t")
 
 

@@ -78,8 +78,8 @@ def transaction_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_committed(spark: SparkSession, folder: str) -> DataFrame:
     """Drop aborted and open transactions, then apply the project's dedupe."""
     visible = read_committed(input_topic(spark, folder), markers(spark, folder))
-    kept = project_dedupe(visible)
     run = new_run_dir(spark, "dedupe_committed")
+    kept = project_dedupe(visible, stage_dir=f"{run}/stage")
     publish_atomic(kept, f"{run}/topic-output")
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
 

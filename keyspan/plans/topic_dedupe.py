@@ -26,16 +26,21 @@ COLUMNS = RECORD_SCHEMA.fieldNames()
 
 
 def project_flags(records: DataFrame, duration_ms: int = DURATION_MS,
-                  retention_ms: int | None = RETENTION_MS, out: str = "is_duplicate") -> DataFrame:
-    """The project's verdict for each distinct record of a topic."""
+                  retention_ms: int | None = RETENTION_MS, out: str = "is_duplicate",
+                  stage_dir: str | None = None) -> DataFrame:
+    """The project's verdict for each distinct record of a topic.
+
+    ``stage_dir`` (a folder under the run's folder) lets the retention stage be
+    written once instead of recomputed; see :func:`flag_duplicates`.
+    """
     return flag_duplicates(records, "value", "timestamp", ["offset"], duration_ms,
-                           scope=["partition"], retention_ms=retention_ms, out=out)
+                           scope=["partition"], retention_ms=retention_ms, out=out, stage_dir=stage_dir)
 
 
 def project_dedupe(records: DataFrame, duration_ms: int = DURATION_MS,
-                   retention_ms: int | None = RETENTION_MS) -> DataFrame:
+                   retention_ms: int | None = RETENTION_MS, stage_dir: str | None = None) -> DataFrame:
     return dedupe(records, "value", "timestamp", ["offset"], duration_ms,
-                  scope=["partition"], retention_ms=retention_ms)
+                  scope=["partition"], retention_ms=retention_ms, stage_dir=stage_dir)
 
 
 def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
@@ -44,8 +49,9 @@ def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_M
     topic folder; every sighting goes to the ledger. Returns the committed output."""
     window_bounds(duration_ms)
     raw = input_topic(spark, folder, distinct=False)
-    kept = project_dedupe(raw.dropDuplicates(["topic", "partition", "offset"]), duration_ms, retention_ms)
     run = new_run_dir(spark, "dedupe_topic")
+    kept = project_dedupe(raw.dropDuplicates(["topic", "partition", "offset"]), duration_ms, retention_ms,
+                          stage_dir=f"{run}/stage")
     fan_out(kept, [f"{run}/topic-output", f"{run}/rekeyed-topic"])
     publish_atomic(sightings(raw), f"{run}/sightings")
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
@@ -53,7 +59,8 @@ def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_M
 
 def flag_topic_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record with the project's verdict as ``is_duplicate``."""
-    return project_flags(input_topic(spark, folder)).select(*COLUMNS, "is_duplicate")
+    run = new_run_dir(spark, "flag_duplicates")
+    return project_flags(input_topic(spark, folder), stage_dir=f"{run}/stage").select(*COLUMNS, "is_duplicate")
 
 
 def sightings_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +106,7 @@ def late_records(spark: SparkSession, folder: str, retention_ms: int = RETENTION
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records, null ids, dropped and kept per partition and UTC hour."""
-    flags = project_flags(input_topic(spark, folder))
+    flags = project_flags(input_topic(spark, folder), stage_dir=f"{new_run_dir(spark, 'duplicate_summary')}/stage")
     hour = F.date_trunc("hour", F.col("timestamp"))
     return (flags.groupBy("partition", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
@@ -111,7 +118,7 @@ def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_duplicate_ids(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` ids with the most dropped copies (ties by id, code point order)."""
-    flags = project_flags(input_topic(spark, folder))
+    flags = project_flags(input_topic(spark, folder), stage_dir=f"{new_run_dir(spark, 'top_duplicate_ids')}/stage")
     per_id = (flags.where(F.col("value").isNotNull())
               .groupBy(F.col("value").alias("id"))
               .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("is_duplicate")).alias("dropped"))
@@ -123,7 +130,7 @@ def top_duplicate_ids(spark: SparkSession, folder: str, n: int = 100) -> DataFra
 
 def kept_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Values kept at least twice by the dedupe (repeats outside the window)."""
-    kept = project_dedupe(input_topic(spark, folder))
+    kept = project_dedupe(input_topic(spark, folder), stage_dir=f"{new_run_dir(spark, 'kept_count_by_value')}/stage")
     return (kept.where(F.col("value").isNotNull()).groupBy("value")
             .agg(F.count(F.lit(1)).alias("kept")).where(F.col("kept") >= 2))
 
@@ -152,9 +159,10 @@ def dedupe_incremental(spark: SparkSession, folder: str, duration_ms: int = DURA
     raw = input_topic(spark, folder, distinct=False)
     prior = table(spark, folder, "prior_sightings")
     context = restored_ledger(spark, folder)
-    kept = dedupe(raw.dropDuplicates(["topic", "partition", "offset"]), "value", "timestamp", ["offset"],
-                  duration_ms, scope=["partition"], retention_ms=retention_ms, context=context)
     run = new_run_dir(spark, "dedupe_incremental")
+    kept = dedupe(raw.dropDuplicates(["topic", "partition", "offset"]), "value", "timestamp", ["offset"],
+                  duration_ms, scope=["partition"], retention_ms=retention_ms, context=context,
+                  stage_dir=f"{run}/stage")
     publish_atomic(kept, f"{run}/topic-output")
     batch = prior.agg(F.max("batch_id")).first()[0]
     batch = 0 if batch is None else int(batch) + 1

@@ -83,6 +83,13 @@ class _Fs:
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
 
+def remove_own_dir(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller created earlier in the same run."""
+    fs = _Fs(spark, path)
+    if fs.exists(path):
+        fs.delete_own(path)
+
+
 def batch_dir(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch={int(batch_id)}"
 

@@ -11,6 +11,7 @@ keeps every sighting.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from keyspan.functions.columns import col, epoch_ms
 from keyspan.operators.dedupe import DEFAULT_DURATION_MS, flag_duplicates, window_bounds
-from keyspan.sources.topics import fan_out, is_committed
+from keyspan.sources.topics import fan_out, is_committed, remove_own_dir
 from keyspan.streaming.state import HighWater, previous_snapshot, publish_snapshot
 
 
@@ -71,10 +72,14 @@ class IncrementalDedupe:
             marks = previous_snapshot(spark, marks_dir, batch_id, self.high_water.schema(records))
             records = self.high_water.unseen(records, marks)
         records = records.persist()
+        stage = None
         try:
+            stage = None
+            if self.retention_ms is not None:
+                stage = f"{self.state_dir}/_stage/{batch_id}-{uuid.uuid4().hex}"
             flagged = flag_duplicates(records, "__ks_eid", self.ts, self.order, self.duration_ms,
                                       scope=self.scope, retention_ms=self.retention_ms, context=context,
-                                      out="__ks_dup")
+                                      out="__ks_dup", stage_dir=stage)
             kept = flagged.where(~F.col("__ks_dup")).drop("__ks_dup", "__ks_eid")
             if self.select:
                 kept = kept.select(*self.select)
@@ -96,3 +101,5 @@ class IncrementalDedupe:
             publish_snapshot(state, sightings_dir, batch_id)
         finally:
             records.unpersist()
+            if stage is not None:
+                remove_own_dir(spark, stage)
