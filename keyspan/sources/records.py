@@ -74,12 +74,19 @@ def read_records(spark: SparkSession, path: str, schema: StructType = RECORD_SCH
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder).select(*schema.fieldNames())
     return reader.parquet(path).select(*schema.fieldNames())
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def distinct_records(df: DataFrame, position: list[str] = POSITION) -> DataFrame:
     """One row per log position; exact repeats in the dump count once."""
     return df.dropDuplicates(position)
