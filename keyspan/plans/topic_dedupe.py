@@ -50,7 +50,7 @@ def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_M
     window_bounds(duration_ms)
     raw = input_topic(spark, folder, distinct=False)
     run = new_run_dir(spark, "dedupe_topic")
-    kept = project_dedupe(raw.dropDuplicates(["topic", "partition", "offset"]), duration_ms, retention_ms,
+    kept = project_dedupe(raw.distinct(), duration_ms, retention_ms,
                           stage_dir=f"{run}/stage")
     fan_out(kept, [f"{run}/topic-output", f"{run}/rekeyed-topic"])
     publish_atomic(sightings(raw), f"{run}/sightings")
@@ -160,7 +160,7 @@ def dedupe_incremental(spark: SparkSession, folder: str, duration_ms: int = DURA
     prior = table(spark, folder, "prior_sightings")
     context = restored_ledger(spark, folder)
     run = new_run_dir(spark, "dedupe_incremental")
-    kept = dedupe(raw.dropDuplicates(["topic", "partition", "offset"]), "value", "timestamp", ["offset"],
+    kept = dedupe(raw.distinct(), "value", "timestamp", ["offset"],
                   duration_ms, scope=["partition"], retention_ms=retention_ms, context=context,
                   stage_dir=f"{run}/stage")
     publish_atomic(kept, f"{run}/topic-output")

@@ -88,8 +88,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def distinct_records(df: DataFrame, position: list[str] = POSITION) -> DataFrame:
-    """One row per log position; exact repeats in the dump count once."""
-    return df.dropDuplicates(position)
+    """One row per log position; exact repeats in the dump count once.
+
+    A dump repeats a record only as an identical row, so whole-row ``distinct``
+    (a hash aggregation with map-side combining) is enough and is cheaper than
+    keeping the first row per position. :func:`validated_records` checks the
+    assumption when a dump is not trusted.
+    """
+    return df.distinct()
 
 
 def conflicting_positions(df: DataFrame, position: list[str] = POSITION) -> DataFrame:
