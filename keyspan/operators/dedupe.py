@@ -90,12 +90,14 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
                     scope: Sequence[str] = (), retention_ms: int | None = None,
                     context: DataFrame | None = None, out: str = "is_duplicate",
                     chunk_span: int = DEFAULT_CHUNK_SPAN,
-                    stream_time_of_all: bool = False, stage_dir: str | None = None) -> DataFrame:
+                    stream_time_of_all: bool = False, stage_dir: str | None = None,
+                    exact_repeats: bool = False) -> DataFrame:
     """Add a boolean column ``out``: is the record a duplicate under the dedupe rule?
 
     Parameters
     ----------
-    df: records, one row per record (remove exact repeats first).
+    df: records, one row per record, or with ``exact_repeats`` a dump in which
+        a record may appear several times as identical rows.
     id: the event id, any groupable expression (a column, a struct, a JSON field).
     ts: event time column (TIMESTAMP, or TIMESTAMP_NTZ read as UTC); compared in ms.
     order: arrival order, one or more columns compared lexicographically.
@@ -115,6 +117,8 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         and the exact pass for the few records late by about the retention
         read that table instead of recomputing it. Without it the plan stays
         lazy and Spark recomputes the stream-time stage for the exact pass.
+    exact_repeats: remove identical rows inside the operator's own shuffle
+        (one output row per distinct row) instead of a separate one.
     """
     look_back, look_ahead = window_bounds(duration_ms)
     cell = int(duration_ms) + 1
@@ -156,9 +160,13 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
             rec = rec.unionByName(ctx.withColumn(_ROLE, F.lit(_LEFT)).withColumn(_CHUNK, F.lit(_MIN_LONG)),
                                   allowMissingColumns=True)
         # stream time: running max over non-null-id records strictly before each record
+        summary = rec if exact_repeats else None
         rec = rec.repartition(*scope, _CHUNK)
+        if exact_repeats:
+            rec = rec.distinct()  # clustered by (scope, chunk) already: no extra shuffle
         counted = F.lit(True) if stream_time_of_all else F.col(_ID).isNotNull()
-        rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)], F.when(counted, F.col(_T)), _S)
+        rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)], F.when(counted, F.col(_T)), _S,
+                        summary_from=summary)
         records = rec.where(F.col(_ROLE) == _QUERY).drop(_ROLE, _CHUNK)
         lo = F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms)))
     else:
@@ -181,6 +189,12 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     verdict = F.col("__ks_probe") & F.coalesce(found, F.lit(False))
     restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
     if retention_ms is None:
+        if exact_repeats:
+            # copies give identical query rows; the partition keys lead the
+            # distinct so it runs inside the existing partitioning
+            keys = [c for c in answered.columns if c.startswith("__ks_scope_")] + [_ID, _K]
+            answered = answered.select(*keys, *restored, verdict.alias(out)).distinct()
+            return answered.select(*user_cols, out)
         return answered.select(*restored, verdict.alias(out))
 
     main = answered.where(~F.col(_FB)).select(*restored, verdict.alias(out))
@@ -272,11 +286,12 @@ def dedupe(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[st
            duration_ms: int = DEFAULT_DURATION_MS, scope: Sequence[str] = (),
            retention_ms: int | None = None, context: DataFrame | None = None,
            chunk_span: int = DEFAULT_CHUNK_SPAN, stream_time_of_all: bool = False,
-           stage_dir: str | None = None) -> DataFrame:
+           stage_dir: str | None = None, exact_repeats: bool = False) -> DataFrame:
     """Keep the records that are not duplicates (see :func:`flag_duplicates`)."""
     flagged = flag_duplicates(df, id, ts, order, duration_ms, scope, retention_ms, context,
                               out="__ks_dup", chunk_span=chunk_span,
-                              stream_time_of_all=stream_time_of_all, stage_dir=stage_dir)
+                              stream_time_of_all=stream_time_of_all, stage_dir=stage_dir,
+                              exact_repeats=exact_repeats)
     return flagged.where(~F.col("__ks_dup")).drop("__ks_dup")
 
 

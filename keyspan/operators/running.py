@@ -41,18 +41,21 @@ def chunk_of(seq: Column, span: int) -> Column:
 
 
 def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[Column],
-              value: Column, out: str) -> DataFrame:
+              value: Column, out: str, summary_from: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = max(value) over rows strictly earlier in ``order`` in the group.
 
     ``chunk`` must be a column of ``df`` that is non-decreasing along ``order``
     within each group. Nulls in ``value`` are ignored; ``out`` is null when no
-    earlier row has a value.
+    earlier row has a value. ``summary_from`` may supply the chunk maxima from
+    a cheaper source with the same rows up to exact repeats (a maximum does
+    not change with repeats), such as the input before repeats are removed.
     """
     v = "__ks_pm_v"
     carry = "__ks_pm_carry"
     cmax = "__ks_pm_cmax"
     df = df.withColumn(v, value)
-    per_chunk = df.groupBy(*group, chunk).agg(F.max(v).alias(cmax))
+    source = df if summary_from is None else summary_from.withColumn(v, value)
+    per_chunk = source.groupBy(*group, chunk).agg(F.max(v).alias(cmax))
     w_chunks = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*group, chunk, F.max(cmax).over(w_chunks).alias(carry))
     joined = join_on_keys(df, carried, [*group, chunk])

@@ -16,8 +16,9 @@ from keyspan.plans.common import DURATION_MS, JOIN_WINDOW_MS, RETENTION_MS, tabl
 from keyspan.sources.topics import new_run_dir
 
 
-def events(spark: SparkSession, folder: str) -> DataFrame:
-    df = table(spark, folder, "events").dropDuplicates()
+def events(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    df = table(spark, folder, "events")
+    df = df.distinct() if distinct else df
     return df.withColumn("t", epoch_ms("ts", df.schema["ts"].dataType))
 
 
@@ -35,30 +36,30 @@ def delayed_seq() -> Column:
 
 def _dedupe(df: DataFrame, id_col: Column, seq: Column, **kw) -> DataFrame:
     df = df.withColumn("seq", seq).withColumn("id", id_col)
-    return dedupe(df, "id", "ts", ["seq"], DURATION_MS, **kw)
+    return dedupe(df, "id", "ts", ["seq"], DURATION_MS, exact_repeats=True, **kw)
 
 
 def dedupe_events_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Dedupe by event type in event id order, five-minute rule, global, no retention."""
-    return _dedupe(events(spark, folder), F.col("event_type"), F.col("event_id")).select("seq", "id", "t")
+    return _dedupe(events(spark, folder, distinct=False), F.col("event_type"), F.col("event_id")).select("seq", "id", "t")
 
 
 def dedupe_events_null_ids(spark: SparkSession, folder: str) -> DataFrame:
     """As by type, but error events carry no id: they always pass and leave no sighting."""
     ident = F.when(F.col("event_type") != F.lit("error"), F.col("event_type"))
-    return _dedupe(events(spark, folder), ident, F.col("event_id")).select("seq", "id", "t")
+    return _dedupe(events(spark, folder, distinct=False), ident, F.col("event_id")).select("seq", "id", "t")
 
 
 def dedupe_events_out_of_order(spark: SparkSession, folder: str) -> DataFrame:
     """As by type, with an arrival order unlike time order: the first arrival wins."""
-    return _dedupe(events(spark, folder), F.col("event_type"), out_of_order_seq()).select(
+    return _dedupe(events(spark, folder, distinct=False), F.col("event_type"), out_of_order_seq()).select(
         "event_id", "seq", "id", "t")
 
 
 def dedupe_events_scoped_delayed(spark: SparkSession, folder: str,
                                  retention_ms: int | None = RETENTION_MS) -> DataFrame:
     """Per scope ``user_id % 12``, delayed arrivals, 60-minute retention behind stream time."""
-    df = events(spark, folder).withColumn("scope", F.col("user_id") % 12)
+    df = events(spark, folder, distinct=False).withColumn("scope", F.col("user_id") % 12)
     stage = f"{new_run_dir(spark, 'dedupe_events_scoped_delayed')}/stage" if retention_ms is not None else None
     kept = _dedupe(df, F.col("event_type"), delayed_seq(), scope=["scope"], retention_ms=retention_ms,
                    chunk_span=1 << 40, stream_time_of_all=True, stage_dir=stage)

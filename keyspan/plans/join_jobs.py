@@ -54,7 +54,7 @@ def dedupe_then_join(spark: SparkSession, folder: str, duration_ms: int = DURATI
     run = new_run_dir(spark, "dedupe_then_join")
     sides = {}
     for name in ("left_records", "right_records"):
-        kept = project_dedupe(join_side(spark, folder, name), duration_ms, retention_ms,
+        kept = project_dedupe(join_side(spark, folder, name, distinct=False), duration_ms, retention_ms,
                               stage_dir=f"{run}/{name}-stage")
         publish_atomic(kept, f"{run}/{name}-deduped")
         sides[name] = read_topic_folder(spark, f"{run}/{name}-deduped", PLAIN_RECORD_SCHEMA)

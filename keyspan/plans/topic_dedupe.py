@@ -28,19 +28,20 @@ COLUMNS = RECORD_SCHEMA.fieldNames()
 def project_flags(records: DataFrame, duration_ms: int = DURATION_MS,
                   retention_ms: int | None = RETENTION_MS, out: str = "is_duplicate",
                   stage_dir: str | None = None) -> DataFrame:
-    """The project's verdict for each distinct record of a topic.
+    """The project's verdict for each distinct record of a topic (exact repeats count once).
 
     ``stage_dir`` (a folder under the run's folder) lets the retention stage be
     written once instead of recomputed; see :func:`flag_duplicates`.
     """
     return flag_duplicates(records, "value", "timestamp", ["offset"], duration_ms,
-                           scope=["partition"], retention_ms=retention_ms, out=out, stage_dir=stage_dir)
+                           scope=["partition"], retention_ms=retention_ms, out=out, stage_dir=stage_dir,
+                           exact_repeats=True)
 
 
 def project_dedupe(records: DataFrame, duration_ms: int = DURATION_MS,
                    retention_ms: int | None = RETENTION_MS, stage_dir: str | None = None) -> DataFrame:
     return dedupe(records, "value", "timestamp", ["offset"], duration_ms,
-                  scope=["partition"], retention_ms=retention_ms, stage_dir=stage_dir)
+                  scope=["partition"], retention_ms=retention_ms, stage_dir=stage_dir, exact_repeats=True)
 
 
 def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
@@ -50,8 +51,7 @@ def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_M
     window_bounds(duration_ms)
     raw = input_topic(spark, folder, distinct=False)
     run = new_run_dir(spark, "dedupe_topic")
-    kept = project_dedupe(raw.distinct(), duration_ms, retention_ms,
-                          stage_dir=f"{run}/stage")
+    kept = project_dedupe(raw, duration_ms, retention_ms, stage_dir=f"{run}/stage")
     fan_out(kept, [f"{run}/topic-output", f"{run}/rekeyed-topic"])
     publish_atomic(sightings(raw), f"{run}/sightings")
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
@@ -60,7 +60,8 @@ def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_M
 def flag_topic_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct record with the project's verdict as ``is_duplicate``."""
     run = new_run_dir(spark, "flag_duplicates")
-    return project_flags(input_topic(spark, folder), stage_dir=f"{run}/stage").select(*COLUMNS, "is_duplicate")
+    flags = project_flags(input_topic(spark, folder, distinct=False), stage_dir=f"{run}/stage")
+    return flags.select(*COLUMNS, "is_duplicate")
 
 
 def sightings_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,8 @@ GLOBAL_ORDER = ["timestamp", "partition", "offset"]
 
 def dedupe_global(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS) -> DataFrame:
     """Dedupe across all partitions, arrival order (timestamp, partition, offset), no retention."""
-    kept = dedupe(input_topic(spark, folder), "value", "timestamp", GLOBAL_ORDER, duration_ms)
+    kept = dedupe(input_topic(spark, folder, distinct=False), "value", "timestamp", GLOBAL_ORDER, duration_ms,
+                  exact_repeats=True)
     run = new_run_dir(spark, "dedupe_global")
     publish_atomic(kept, f"{run}/topic-output")
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
@@ -84,14 +86,15 @@ def dedupe_global(spark: SparkSession, folder: str, duration_ms: int = DURATION_
 
 def dedupe_by_event_id(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS) -> DataFrame:
     """Dedupe order events by the ``event_id`` inside the JSON value, globally."""
-    records = input_topic(spark, folder).withColumn("event_id", payload_event_id("value"))
-    return dedupe(records, "event_id", "timestamp", GLOBAL_ORDER, duration_ms)
+    records = input_topic(spark, folder, distinct=False).withColumn("event_id", payload_event_id("value"))
+    return dedupe(records, "event_id", "timestamp", GLOBAL_ORDER, duration_ms, exact_repeats=True)
 
 
 def dedupe_by_key_value(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS) -> DataFrame:
     """Dedupe on the (key, value) pair; null when the value is null; null keys equal each other."""
     pair = F.when(F.col("value").isNotNull(), F.struct("key", "value"))
-    return dedupe(input_topic(spark, folder), pair, "timestamp", GLOBAL_ORDER, duration_ms)
+    return dedupe(input_topic(spark, folder, distinct=False), pair, "timestamp", GLOBAL_ORDER, duration_ms,
+                  exact_repeats=True)
 
 
 def late_records(spark: SparkSession, folder: str, retention_ms: int = RETENTION_MS) -> DataFrame:
@@ -106,7 +109,8 @@ def late_records(spark: SparkSession, folder: str, retention_ms: int = RETENTION
 
 def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records, null ids, dropped and kept per partition and UTC hour."""
-    flags = project_flags(input_topic(spark, folder), stage_dir=f"{new_run_dir(spark, 'duplicate_summary')}/stage")
+    flags = project_flags(input_topic(spark, folder, distinct=False),
+                          stage_dir=f"{new_run_dir(spark, 'duplicate_summary')}/stage")
     hour = F.date_trunc("hour", F.col("timestamp"))
     return (flags.groupBy("partition", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
@@ -118,7 +122,8 @@ def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_duplicate_ids(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` ids with the most dropped copies (ties by id, code point order)."""
-    flags = project_flags(input_topic(spark, folder), stage_dir=f"{new_run_dir(spark, 'top_duplicate_ids')}/stage")
+    flags = project_flags(input_topic(spark, folder, distinct=False),
+                          stage_dir=f"{new_run_dir(spark, 'top_duplicate_ids')}/stage")
     per_id = (flags.where(F.col("value").isNotNull())
               .groupBy(F.col("value").alias("id"))
               .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("is_duplicate")).alias("dropped"))
@@ -130,7 +135,8 @@ def top_duplicate_ids(spark: SparkSession, folder: str, n: int = 100) -> DataFra
 
 def kept_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Values kept at least twice by the dedupe (repeats outside the window)."""
-    kept = project_dedupe(input_topic(spark, folder), stage_dir=f"{new_run_dir(spark, 'kept_count_by_value')}/stage")
+    kept = project_dedupe(input_topic(spark, folder, distinct=False),
+                          stage_dir=f"{new_run_dir(spark, 'kept_count_by_value')}/stage")
     return (kept.where(F.col("value").isNotNull()).groupBy("value")
             .agg(F.count(F.lit(1)).alias("kept")).where(F.col("kept") >= 2))
 
@@ -160,9 +166,8 @@ def dedupe_incremental(spark: SparkSession, folder: str, duration_ms: int = DURA
     prior = table(spark, folder, "prior_sightings")
     context = restored_ledger(spark, folder)
     run = new_run_dir(spark, "dedupe_incremental")
-    kept = dedupe(raw.distinct(), "value", "timestamp", ["offset"],
-                  duration_ms, scope=["partition"], retention_ms=retention_ms, context=context,
-                  stage_dir=f"{run}/stage")
+    kept = dedupe(raw, "value", "timestamp", ["offset"], duration_ms, scope=["partition"],
+                  retention_ms=retention_ms, context=context, stage_dir=f"{run}/stage", exact_repeats=True)
     publish_atomic(kept, f"{run}/topic-output")
     batch = prior.agg(F.max("batch_id")).first()[0]
     batch = 0 if batch is None else int(batch) + 1

@@ -114,3 +114,13 @@ def test_flag_keeps_every_row(spark):
     assert flagged.count() == 9
     assert flagged.where("is_duplicate").count() == 6
     assert flagged.where("is_duplicate is null").count() == 0
+
+
+@pytest.mark.parametrize("retention", [None, 3_600_000])
+def test_exact_repeats_count_once(spark, retention):
+    # every row of D4 and D5 delivered twice, as a dump may repeat records
+    for spec, kept in [(CASES[3][2], [0, 8]), (CASES[4][2], [0, 2, 3, 4, 5])]:
+        df = cases_df(spark, spec)
+        doubled = df.unionByName(df)
+        out = dedupe(doubled, "id", "ts", ["seq"], retention_ms=retention, exact_repeats=True, chunk_span=2)
+        assert sorted(r["seq"] for r in out.collect()) == kept
