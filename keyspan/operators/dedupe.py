@@ -297,12 +297,16 @@ def dedupe(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[st
 
 def stream_time(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[str | Column],
                 scope: Sequence[str] = (), out: str = "stream_time",
-                chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                chunk_span: int = DEFAULT_CHUNK_SPAN, exact_repeats: bool = False) -> DataFrame:
     """Add ``out``: the largest event time (ms) among earlier records of the scope with a
-    non-null id; null for the first such record. The first order column must be numeric."""
+    non-null id; null for the first such record. The first order column must be numeric.
+    With ``exact_repeats`` identical rows count once (removed inside the chunk shuffle)."""
     order_cols = [col(o) for o in order]
     base = df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, col(id))
     base = base.withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span))
+    summary = base if exact_repeats else None
+    if exact_repeats:
+        base = base.repartition(*scope, _CHUNK).distinct()
     res = prior_max(base, list(scope), _CHUNK, order_cols,
-                    F.when(F.col(_ID).isNotNull(), F.col(_T)), out)
+                    F.when(F.col(_ID).isNotNull(), F.col(_T)), out, summary_from=summary)
     return res.drop(_T, _ID, _CHUNK)

@@ -26,11 +26,13 @@ DEFAULT_WINDOW_MS = 300_000
 
 def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "timestamp",
                 window_ms: int = DEFAULT_WINDOW_MS, right_key: str | None = None,
-                right_ts: str | None = None) -> DataFrame:
+                right_ts: str | None = None, exact_repeats: bool = False) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows with equal non-null keys within ``window_ms``.
 
     Returns columns ``l`` and ``r`` (structs holding every column of the left
-    and right row) and ``l_t``, ``r_t`` (event times in ms).
+    and right row) and ``l_t``, ``r_t`` (event times in ms). With
+    ``exact_repeats`` identical input rows count once; they are removed after
+    the shuffle on (key, cell) that the join needs anyway.
     """
     if window_ms is None or int(window_ms) < 0:
         raise ValueError(f"join window must be non-negative, got {window_ms!r}")
@@ -49,6 +51,9 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "
                           F.col(right_key).alias("__ks_jk"), rt.alias("r_t"))
              .where(F.col("__ks_jk").isNotNull() & F.col("r_t").isNotNull())
              .withColumn("__ks_jc", floor_div(F.col("r_t"), cell)))
+    if exact_repeats:
+        lside = lside.repartition("__ks_jk", "__ks_jc").distinct()
+        rside = rside.repartition("__ks_jk", "__ks_jc").distinct()
     pairs = lside.join(rside, on=["__ks_jk", "__ks_jc"], how="inner")
     return pairs.where(F.abs(F.col("l_t") - F.col("r_t")) <= w).drop("__ks_jk", "__ks_jc")
 

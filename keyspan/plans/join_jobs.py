@@ -24,15 +24,22 @@ def _with_value(df: DataFrame) -> DataFrame:
     return df.where(F.col("value").isNotNull())
 
 
-def checkout_payment_pairs(left: DataFrame, right: DataFrame, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
-    """Joined records of two record sets: equal non-null keys, non-null values, within the window."""
-    return joined_records(window_join(_with_value(left), _with_value(right), "key", "timestamp", window_ms))
+def checkout_payment_pairs(left: DataFrame, right: DataFrame, window_ms: int = JOIN_WINDOW_MS,
+                           exact_repeats: bool = False) -> DataFrame:
+    """Joined records of two record sets: equal non-null keys, non-null values, within the window.
+
+    ``exact_repeats``: the inputs are dumps that may repeat a record as
+    identical rows; each record then counts once.
+    """
+    return joined_records(window_join(_with_value(left), _with_value(right), "key", "timestamp", window_ms,
+                                      exact_repeats=exact_repeats))
 
 
 def window_join_job(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """The join job: pairs written to a joined topic folder; returns the committed rows."""
-    joined = checkout_payment_pairs(join_side(spark, folder, "left_records"),
-                                    join_side(spark, folder, "right_records"), window_ms)
+    joined = checkout_payment_pairs(join_side(spark, folder, "left_records", distinct=False),
+                                    join_side(spark, folder, "right_records", distinct=False), window_ms,
+                                    exact_repeats=True)
     run = new_run_dir(spark, "window_join")
     publish_atomic(joined, f"{run}/joined")
     return read_topic_folder(spark, f"{run}/joined", JOINED_SCHEMA)
@@ -40,8 +47,9 @@ def window_join_job(spark: SparkSession, folder: str, window_ms: int = JOIN_WIND
 
 def joined_counts_by_key(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """Pairs per key and how many distinct records of each side took part."""
-    pairs = checkout_payment_pairs(join_side(spark, folder, "left_records"),
-                                   join_side(spark, folder, "right_records"), window_ms)
+    pairs = checkout_payment_pairs(join_side(spark, folder, "left_records", distinct=False),
+                                   join_side(spark, folder, "right_records", distinct=False), window_ms,
+                                   exact_repeats=True)
     return (pairs.groupBy("key")
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.count_distinct("left_partition", "left_offset").alias("left_records"),

@@ -30,7 +30,8 @@ def read_topic_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspect_records(spark: SparkSession, folder: str) -> DataFrame:
     """Partition, offset, key and value of every record, as a logging consumer prints them."""
-    return input_topic(spark, folder).select("partition", "offset", "key", "value")
+    records = input_topic(spark, folder, distinct=False)
+    return records.select("topic", "partition", "offset", "key", "value").distinct().drop("topic")
 
 
 def rekeyed(records: DataFrame) -> DataFrame:
@@ -48,8 +49,9 @@ def rekey_topic(spark: SparkSession, folder: str, partitions: int = REKEY_PARTIT
     same log partition folder, so no single task writes a hot key alone.
     """
     run = new_run_dir(spark, "rekey_topic")
-    staged = assign_partition(rekeyed(input_topic(spark, folder)), partitions)
-    staged = staged.repartition("partition", "source_partition")
+    staged = assign_partition(rekeyed(input_topic(spark, folder, distinct=False)), partitions)
+    # one shuffle lays records out by log partition; exact repeats meet in it and count once
+    staged = staged.repartition("partition", "source_partition").distinct()
     publish_atomic(staged, f"{run}/rekeyed-topic", partition_by=["partition"])
     through = spark.read.parquet(f"{run}/rekeyed-topic").select(*REKEYED_SCHEMA.fieldNames())
     publish_atomic(through, f"{run}/topic-output")
@@ -57,13 +59,20 @@ def rekey_topic(spark: SparkSession, folder: str, partitions: int = REKEY_PARTIT
 
 
 def count_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct records per value after re-keying by value; null values skipped."""
-    return count_by_key(rekeyed(input_topic(spark, folder)), "key")
+    """Distinct records per value after re-keying by value; null values skipped.
+
+    Repeats are removed on the narrow (value, position) projection, so the
+    wide rows are never shuffled whole and a hot value is still counted with
+    map-side partial counts.
+    """
+    narrow = input_topic(spark, folder, distinct=False).select("value", "topic", "partition", "offset").distinct()
+    return count_by_key(narrow, "value")
 
 
 def count_by_original_key(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct records per original key with its share of all keyed records."""
-    return with_share(count_by_key(input_topic(spark, folder), "key")).select("key", "records", "share")
+    narrow = input_topic(spark, folder, distinct=False).select("key", "topic", "partition", "offset").distinct()
+    return with_share(count_by_key(narrow, "key")).select("key", "records", "share")
 
 
 def read_committed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +97,8 @@ def resume_from_commits_job(spark: SparkSession, folder: str, group: str = "orde
                             topic: str = "shop.orders.v1") -> DataFrame:
     """Read each partition from the group's latest commit, then commit the new positions."""
     commits = table(spark, folder, "committed_offsets").dropDuplicates()
-    resumed = resume_from_commits(input_topic(spark, folder), commits, group, topic)
+    # the position filter runs before repeats are removed, on fewer rows
+    resumed = resume_from_commits(input_topic(spark, folder, distinct=False), commits, group, topic).distinct()
     run = new_run_dir(spark, "resume_from_commits")
     publish_atomic(resumed, f"{run}/consumed")
     consumed = read_topic_folder(spark, f"{run}/consumed", RECORD_SCHEMA)

@@ -99,8 +99,9 @@ def dedupe_by_key_value(spark: SparkSession, folder: str, duration_ms: int = DUR
 
 def late_records(spark: SparkSession, folder: str, retention_ms: int = RETENTION_MS) -> DataFrame:
     """Records more than the retention behind their partition's stream time."""
-    records = input_topic(spark, folder).where(F.col("value").isNotNull())
-    timed = stream_time(records, "value", "timestamp", ["offset"], scope=["partition"], out="__st")
+    records = input_topic(spark, folder, distinct=False).where(F.col("value").isNotNull())
+    timed = stream_time(records, "value", "timestamp", ["offset"], scope=["partition"], out="__st",
+                        exact_repeats=True)
     late = timed.where(F.col("__st") - epoch_ms("timestamp") > F.lit(int(retention_ms)))
     return late.select("topic", "partition", "offset", "timestamp", "key", "value",
                        F.timestamp_millis("__st").alias("stream_time"),
