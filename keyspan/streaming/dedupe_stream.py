@@ -4,9 +4,11 @@ Each micro-batch is deduped against itself and against the sightings that
 earlier batches left (:func:`keyspan.operators.dedupe.flag_duplicates` with a
 ``context``). Those sightings count as arriving before the batch, which is
 exact as long as each scope's records arrive in order across batches. With a
-retention the state keeps only sightings within the retention of each scope's
-newest one, which are the only ones that can still count; without one it
-keeps every sighting.
+retention the state is a per-batch snapshot of the sightings within the
+retention of each scope's newest one, which are the only ones that can still
+count. Without one every sighting may count, so each batch appends its
+sightings as a delta laid out by day and later batches read only the days
+their windows reach.
 """
 
 from __future__ import annotations
@@ -18,25 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from keyspan.functions.columns import col, epoch_ms
+from keyspan.functions.columns import col, epoch_ms, floor_div
 from keyspan.operators.dedupe import DEFAULT_DURATION_MS, flag_duplicates, window_bounds
-from keyspan.sources.topics import fan_out, is_committed, remove_own_dir
+from keyspan.sources.topics import fan_out, is_committed, path_exists, publish_atomic, remove_own_dir
 from keyspan.streaming.state import HighWater, previous_snapshot, publish_snapshot
 
+DAY_MS = 86_400_000
+
 
 class IncrementalDedupe:
     """A ``foreachBatch`` handler applying the dedupe rule across micro-batches.
 
     Parameters mirror :func:`flag_duplicates`; ``sinks`` are the topic folders
     that receive the kept records (the first is computed, the rest copied);
-    ``state_dir`` holds the per-batch snapshots; ``distinct_on`` names a record
-    (exact repeats within a batch count once) and ``high_water`` skips repeats
-    delivered by earlier batches; ``with_id`` keeps the id as a column named so.
+    ``state_dir`` holds the per-batch state; identical rows within a batch
+    count once and ``high_water`` skips repeats delivered by earlier batches;
+    ``with_id`` keeps the id as a column named so.
     """
 
     def __init__(self, sinks: Sequence[str], state_dir: str, id: Column | str, ts: str,
                  order: Sequence[str], scope: Sequence[str] = (), duration_ms: int = DEFAULT_DURATION_MS,
-                 retention_ms: int | None = None, distinct_on: Sequence[str] | None = None,
+                 retention_ms: int | None = None,
                  high_water: HighWater | None = None, with_id: str | None = None,
                  select: Sequence[str] | None = None):
         window_bounds(duration_ms)
@@ -48,7 +52,6 @@ class IncrementalDedupe:
         self.scope = list(scope)
         self.duration_ms = duration_ms
         self.retention_ms = retention_ms
-        self.distinct_on = list(distinct_on) if distinct_on else None
         self.high_water = high_water
         self.with_id = with_id
         self.select = list(select) if select else None
@@ -57,16 +60,17 @@ class IncrementalDedupe:
         spark = batch.sparkSession
         sightings_dir = f"{self.state_dir}/sightings"
         marks_dir = f"{self.state_dir}/high-water"
-        if is_committed(spark, sightings_dir, batch_id):
+        done_dir = f"{self.state_dir}/done"
+        if is_committed(spark, done_dir, batch_id):
             return  # a retry of a batch whose outputs and state are committed
-        records = batch.dropDuplicates(self.distinct_on) if self.distinct_on else batch.dropDuplicates()
-        records = records.withColumn("__ks_eid", col(self.id))
+        records = batch.withColumn("__ks_eid", col(self.id))
         if self.with_id:
             records = records.withColumn(self.with_id, F.col("__ks_eid"))
+        ts_type = records.schema[self.ts].dataType
+        records = records.withColumn("__ks_t", epoch_ms(F.col(self.ts), ts_type))
         sight_schema = StructType(
             [records.schema[c] for c in self.scope]
             + [StructField("id", records.schema["__ks_eid"].dataType), StructField("t", LongType())])
-        context = previous_snapshot(spark, sightings_dir, batch_id, sight_schema)
         marks = None
         if self.high_water is not None:
             marks = previous_snapshot(spark, marks_dir, batch_id, self.high_water.schema(records))
@@ -74,32 +78,59 @@ class IncrementalDedupe:
         records = records.persist()
         stage = None
         try:
-            stage = None
             if self.retention_ms is not None:
+                context = previous_snapshot(spark, sightings_dir, batch_id, sight_schema)
                 stage = f"{self.state_dir}/_stage/{batch_id}-{uuid.uuid4().hex}"
-            flagged = flag_duplicates(records, "__ks_eid", self.ts, self.order, self.duration_ms,
+            else:
+                context = self._relevant_deltas(spark, records, sightings_dir, batch_id, sight_schema)
+            flagged = flag_duplicates(records.drop("__ks_t"), "__ks_eid", self.ts, self.order, self.duration_ms,
                                       scope=self.scope, retention_ms=self.retention_ms, context=context,
-                                      out="__ks_dup", stage_dir=stage)
+                                      out="__ks_dup", stage_dir=stage, exact_repeats=True)
             kept = flagged.where(~F.col("__ks_dup")).drop("__ks_dup", "__ks_eid")
             if self.select:
                 kept = kept.select(*self.select)
             fan_out(kept, self.sinks, batch_id)
-            ts_type = records.schema[self.ts].dataType
-            new = records.where(F.col("__ks_eid").isNotNull()).select(
-                *self.scope, F.col("__ks_eid").alias("id"), epoch_ms(F.col(self.ts), ts_type).alias("t"))
-            state = context.unionByName(new).where(F.col("t").isNotNull()).distinct()
+            new = (records.where(F.col("__ks_eid").isNotNull() & F.col("__ks_t").isNotNull())
+                   .select(*self.scope, F.col("__ks_eid").alias("id"), F.col("__ks_t").alias("t")).distinct())
             if self.retention_ms is not None:
-                newest = state.groupBy(*self.scope).agg(F.max("t").alias("__ks_newest"))
-                if self.scope:
-                    state = state.join(newest, on=self.scope)
-                else:
-                    state = state.withColumn("__ks_one", F.lit(1)).join(
-                        F.broadcast(newest.withColumn("__ks_one", F.lit(1))), "__ks_one").drop("__ks_one")
-                state = state.where(F.col("t") >= F.col("__ks_newest") - int(self.retention_ms)).drop("__ks_newest")
+                publish_snapshot(self._pruned(context.unionByName(new).distinct()), sightings_dir, batch_id)
+            else:
+                delta = new.withColumn("day", floor_div(F.col("t"), DAY_MS))
+                publish_atomic(delta, sightings_dir, batch_id, partition_by=["day"])
             if marks is not None:
                 publish_snapshot(self.high_water.advance(marks, records), marks_dir, batch_id)
-            publish_snapshot(state, sightings_dir, batch_id)
+            publish_atomic(spark.range(1), done_dir, batch_id)
         finally:
             records.unpersist()
             if stage is not None:
                 remove_own_dir(spark, stage)
+
+    def _pruned(self, state: DataFrame) -> DataFrame:
+        """Sightings within the retention of their scope's newest one: the only ones that can count."""
+        newest = state.groupBy(*self.scope).agg(F.max("t").alias("__ks_newest"))
+        if self.scope:
+            state = state.join(newest, on=self.scope)
+        else:
+            state = state.withColumn("__ks_one", F.lit(1)).join(
+                F.broadcast(newest.withColumn("__ks_one", F.lit(1))), "__ks_one").drop("__ks_one")
+        return state.where(F.col("t") >= F.col("__ks_newest") - int(self.retention_ms)).drop("__ks_newest")
+
+    def _relevant_deltas(self, spark, records: DataFrame, sightings_dir: str, batch_id: int,
+                         schema: StructType) -> DataFrame:
+        """Earlier batches' sightings that can fall in this batch's windows.
+
+        Without a retention every earlier sighting may count, so sightings are
+        kept as per-batch deltas laid out by day; a batch reads only the days
+        its own records' windows reach (partition pruning), not the whole
+        history.
+        """
+        look_back, look_ahead = window_bounds(self.duration_ms)
+        span = records.agg(F.min("__ks_t").alias("lo"), F.max("__ks_t").alias("hi")).first()
+        full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("day", LongType())])
+        if span["lo"] is None or batch_id == 0 or not path_exists(spark, sightings_dir):
+            return spark.createDataFrame([], schema)
+        first_day = (int(span["lo"]) - look_back) // DAY_MS
+        last_day = (int(span["hi"]) + look_ahead) // DAY_MS
+        deltas = spark.read.schema(full).parquet(sightings_dir)
+        return (deltas.where((F.col("batch") < batch_id) & F.col("day").between(first_day, last_day))
+                .select(*schema.fieldNames()))
