@@ -10,7 +10,7 @@ from keyspan.operators.rekey import assign_partition, count_by_key, select_key,
 from keyspan.plans.common import REKEY_PARTITIONS, input_topic, join_side, markers, table
 from keyspan.plans.topic_dedupe import project_dedupe
 from keyspan.sources.offsets import consumer_lag, next_commits, offset_gaps, resume_from_commits
-from keyspan.sources.records import RECORD_SCHEMA, read_records, table_path, validated_records
+from keyspan.sources.records import RECORD_SCHEMA, table_path, validated_records
 from keyspan.sources.topics import (PublishAborted, new_run_dir, publish_atomic, read_topic_folder,
                                     write_idempotent)
 from keyspan.sources.transactions import read_committed, transaction_outcomes

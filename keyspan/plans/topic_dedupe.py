@@ -18,7 +18,7 @@ from keyspan.operators.ledger import merge_ledger, next_batch_id, prune_ledger,
 from keyspan.plans.common import DURATION_MS, RETENTION_MS, input_topic, table
 from keyspan.sources.records import RECORD_SCHEMA
 from keyspan.sources.topics import fan_out, new_run_dir, publish_atomic, read_topic_folder
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 LEDGER_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("id", StringType()),
                             StructField("t", TimestampType())])
