@@ -61,3 +61,10 @@ def test_retried_write_adds_no_copy(spark, scratch):
     assert write_idempotent(records(spark, MONDAY), folder, batch_id=7)
     assert not write_idempotent(records(spark, MONDAY), folder, batch_id=7)
     assert read_topic_folder(spark, folder, RECORD_SCHEMA).count() == 3
+
+
+def test_cluster_conf_sizes_shuffles():
+    from keyspan.session import cluster_conf
+    conf = cluster_conf(100 * 1024 ** 4, cores=8000, checkpoint_dir="hdfs:///shared/ckpt")
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert cluster_conf(1, cores=8, checkpoint_dir="/x")["spark.sql.shuffle.partitions"] == "16"
