@@ -33,6 +33,11 @@ def epoch_ms(ts: str | Column, dtype: DataType | None = None) -> Column:
     return F.unix_millis(c)
 
 
+def utc_hour(ts: str | Column) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_millis(floor_div(F.unix_millis(col(ts)), 3_600_000) * 3_600_000)
+
+
 def payload_event_id(value: str | Column) -> Column:
     """The string ``event_id`` field of a JSON object value.
 

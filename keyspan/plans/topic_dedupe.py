@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyspan.functions.columns import epoch_ms, payload_event_id
+from keyspan.functions.columns import epoch_ms, payload_event_id, utc_hour
 from keyspan.operators.dedupe import dedupe, flag_duplicates, stream_time, window_bounds
 from keyspan.operators.ledger import merge_ledger, next_batch_id, prune_ledger, sightings
 from keyspan.plans.common import DURATION_MS, RETENTION_MS, input_topic, table
@@ -112,7 +112,7 @@ def duplicate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records, null ids, dropped and kept per partition and UTC hour."""
     flags = project_flags(input_topic(spark, folder, distinct=False),
                           stage_dir=f"{new_run_dir(spark, 'duplicate_summary')}/stage")
-    hour = F.date_trunc("hour", F.col("timestamp"))
+    hour = utc_hour("timestamp")
     return (flags.groupBy("partition", hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("value").isNull()).alias("null_ids"),
@@ -145,7 +145,7 @@ def kept_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_ids(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ids per partition and UTC hour (HyperLogLog++, mergeable map-side)."""
     records = input_topic(spark, folder, distinct=False)
-    return (records.groupBy("partition", F.date_trunc("hour", "timestamp").alias("hour"))
+    return (records.groupBy("partition", utc_hour("timestamp").alias("hour"))
             .agg(F.approx_count_distinct("value", rsd).cast("long").alias("distinct_ids")))
 
 
