@@ -52,6 +52,8 @@ from keyspan.functions.columns import col, epoch_ms, floor_div
 from keyspan.operators.running import DEFAULT_CHUNK_SPAN, chunk_of, prior_max
 
 DEFAULT_DURATION_MS = 300_000
+# the most late-by-about-the-retention queries broadcast to the sightings scan (narrow rows)
+BROADCAST_QUERY_ROWS = 1_000_000
 DEFAULT_RETENTION_MS = 3_600_000
 _MIN_LONG = -(1 << 63)
 
@@ -198,7 +200,14 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         return answered.select(*restored, verdict.alias(out))
 
     main = answered.where(~F.col(_FB)).select(*restored, verdict.alias(out))
-    exact = _answer_narrow(records.where(F.col(_FB)), records, ctx, scope, cell)
+    broadcast_queries = False
+    if stage_dir is not None:
+        # the staged table makes the count a cheap filtered read of one column
+        narrow_count = records.where(F.col(_FB)).count()
+        if narrow_count == 0:
+            return main
+        broadcast_queries = narrow_count <= BROADCAST_QUERY_ROWS
+    exact = _answer_narrow(records.where(F.col(_FB)), records, ctx, scope, cell, broadcast_queries)
     return main.unionByName(exact.select(*user_cols, F.col("__ks_hit").alias(out)))
 
 
@@ -246,13 +255,14 @@ def _answer_by_windows(records: DataFrame, ctx: DataFrame | None, scope: list[st
 
 
 def _answer_narrow(queries: DataFrame, records: DataFrame, ctx: DataFrame | None, scope: list[str],
-                   cell: int) -> DataFrame:
+                   cell: int, broadcast_queries: bool = False) -> DataFrame:
     """Exact verdicts (``__ks_hit``) for query records whose interval lies inside one cell.
 
-    A band join of those few queries with the sightings of the same scope, id
-    and cell. The matches are reduced to the set of query positions that hit,
-    so when the queries are few Spark can broadcast them at run time and the
-    sightings are scanned without a shuffle.
+    A band join of those queries with the sightings of the same scope, id and
+    cell, reduced to the set of query positions that hit. When the queries were
+    counted and are few (``broadcast_queries``), they are broadcast and the
+    sightings are scanned without a shuffle; otherwise both sides shuffle on
+    (scope, id, cell).
     """
     sight = records.where(F.col(_ID).isNotNull() & F.col(_T).isNotNull()).select(*scope, _ID, _T, _SEQ)
     if ctx is not None:
@@ -267,7 +277,10 @@ def _answer_narrow(queries: DataFrame, records: DataFrame, ctx: DataFrame | None
         cond = cond & kc
     cond = cond & F.col("__ks_ht").between(F.col(_LO), F.col(_HI)) & (F.col("__ks_hseq") < F.col(_SEQ))
     qkey = [*scope, _ID, _SEQ]
-    matched = (hits.join(q.select(*qkey, _LO, _HI, "__ks_qk"), cond, "inner")
+    q_side = q.select(*qkey, _LO, _HI, "__ks_qk")
+    if broadcast_queries:
+        q_side = F.broadcast(q_side)
+    matched = (hits.join(q_side, cond, "inner")
                .select(*[F.col(c) for c in qkey]).distinct().withColumn("__ks_hit", F.lit(True)))
     return _left_hits(q, matched, qkey)
 

@@ -124,3 +124,17 @@ def test_exact_repeats_count_once(spark, retention):
         doubled = df.unionByName(df)
         out = dedupe(doubled, "id", "ts", ["seq"], retention_ms=retention, exact_repeats=True, chunk_span=2)
         assert sorted(r["seq"] for r in out.collect()) == kept
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_random_with_staged_retention_pass(spark, scratch, seed):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(400):
+        ident = rnd.choice(["a", "b", None, ""])
+        rows.append((rnd.randrange(0, 10_000) * 1000 + i, ident, rnd.randrange(0, 200), rnd.randrange(0, 2)))
+    df = spark.createDataFrame(rows, "seq long, id string, t long, part int").withColumn(
+        "ts", F.timestamp_millis("t"))
+    out = dedupe(df, "id", "ts", ["seq"], duration_ms=11, scope=["part"], retention_ms=30,
+                 chunk_span=1_000_000, stage_dir=f"{scratch}/stage")
+    assert kept_seqs(out) == _model(rows, 11, 30)
