@@ -65,11 +65,14 @@ def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[C
 
 
 def next_value(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[Column],
-               value: Column, out: str) -> DataFrame:
+               value: Column, out: str, summary_from: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = the first non-null ``value`` at or after each row in ``order``.
 
     Used as an as-of lookup: rows of one kind carry a value (a marker), the
     others receive the nearest following one within their group.
+    ``summary_from`` may supply the per-chunk first values from just the rows
+    that carry one (a small table of markers), so the large input is not
+    read twice.
     """
     v = "__ks_nv_v"
     carry = "__ks_nv_carry"
@@ -77,8 +80,14 @@ def next_value(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[
     df = df.withColumn(v, value)
     # the earliest non-null value of each chunk, by order
     ordered = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], F.col(v).alias("v"))
-    per_chunk = df.groupBy(*group, chunk).agg(
-        F.min(F.when(F.col(v).isNotNull(), ordered))["v"].alias(cfirst))
+    first = F.min(F.when(F.col(v).isNotNull(), ordered))["v"].alias(cfirst)
+    if summary_from is None:
+        per_chunk = df.groupBy(*group, chunk).agg(first)
+    else:
+        # every chunk of the input needs a row to receive its carry, even one without values
+        firsts = summary_from.withColumn(v, value).groupBy(*group, chunk).agg(first)
+        chunks = df.select(*group, chunk).distinct().withColumn(cfirst, F.lit(None).cast(firsts.schema[cfirst].dataType))
+        per_chunk = firsts.unionByName(chunks).groupBy(*group, chunk).agg(F.first(cfirst, ignorenulls=True).alias(cfirst))
     w_chunks = (Window.partitionBy(*group).orderBy(F.col(chunk).desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_chunk.select(*group, chunk, F.last(cfirst, ignorenulls=True).over(w_chunks).alias(carry))

@@ -77,16 +77,17 @@ def count_by_original_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_committed_records(spark: SparkSession, folder: str) -> DataFrame:
     """What a read-committed consumer sees of the input topic."""
-    return read_committed(input_topic(spark, folder), markers(spark, folder))
+    return read_committed(input_topic(spark, folder, distinct=False), markers(spark, folder), exact_repeats=True)
 
 
 def transaction_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return transaction_outcomes(input_topic(spark, folder), markers(spark, folder))
+    return transaction_outcomes(input_topic(spark, folder, distinct=False), markers(spark, folder),
+                                exact_repeats=True)
 
 
 def dedupe_committed(spark: SparkSession, folder: str) -> DataFrame:
     """Drop aborted and open transactions, then apply the project's dedupe."""
-    visible = read_committed(input_topic(spark, folder), markers(spark, folder))
+    visible = read_committed(input_topic(spark, folder, distinct=False), markers(spark, folder), exact_repeats=True)
     run = new_run_dir(spark, "dedupe_committed")
     kept = project_dedupe(visible, stage_dir=f"{run}/stage")
     publish_atomic(kept, f"{run}/topic-output")

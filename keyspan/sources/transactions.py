@@ -21,42 +21,50 @@ _GROUP = ["topic", "partition", "producer_id"]
 
 
 def with_closing_marker(records: DataFrame, markers: DataFrame,
-                        chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                        chunk_span: int = DEFAULT_CHUNK_SPAN, exact_repeats: bool = False) -> DataFrame:
     """Add ``marker_offset`` and ``marker_control`` (null while the transaction is open)
-    to every record with a producer id; records without one get nulls."""
+    to every record with a producer id; records without one get nulls.
+
+    Records and markers share one shuffle on (topic, partition, producer,
+    offset chunk); with ``exact_repeats`` identical record rows are removed
+    inside it. Each chunk's first marker is computed from the markers alone.
+    """
     cols = records.columns
-    txn = records.where(F.col("producer_id").isNotNull()).withColumn("__ks_kind", F.lit(1))
-    plain = records.where(F.col("producer_id").isNull())
-    marks = markers.select(*_GROUP, "offset",
-                           F.struct(F.col("offset").alias("offset"),
-                                    F.col("control").alias("control")).alias("__ks_mark"),
-                           F.lit(0).alias("__ks_kind"))
-    u = (txn.unionByName(marks, allowMissingColumns=True)
-         .withColumn("__ks_chunk", chunk_of(F.col("offset"), chunk_span)))
+    recs = records.withColumn("__ks_kind", F.lit(1))
+    mark_struct = F.struct(F.col("offset").alias("offset"), F.col("control").alias("control"))
+    marks = markers.select(*_GROUP, "offset", mark_struct.alias("__ks_mark"), F.lit(0).alias("__ks_kind"))
+    chunk = chunk_of(F.col("offset"), chunk_span)
+    u = (recs.unionByName(marks, allowMissingColumns=True).withColumn("__ks_chunk", chunk)
+         .repartition(*_GROUP, "__ks_chunk"))
+    if exact_repeats:
+        u = u.distinct()
     # markers sort after records at an equal offset, so "at or after" finds the closing one
     u = next_value(u, _GROUP, "__ks_chunk", [F.col("offset"), -F.col("__ks_kind")],
-                   F.col("__ks_mark"), "__ks_next")
-    closed = (u.where(F.col("__ks_kind") == 1)
-              .select(*cols, F.col("__ks_next")["offset"].alias("marker_offset"),
-                      F.col("__ks_next")["control"].alias("marker_control")))
-    none = plain.select(*cols, F.lit(None).cast("long").alias("marker_offset"),
-                        F.lit(None).cast("string").alias("marker_control"))
-    return closed.unionByName(none)
+                   F.col("__ks_mark"), "__ks_next", summary_from=marks.withColumn("__ks_chunk", chunk))
+    has_producer = F.col("producer_id").isNotNull()
+    return (u.where(F.col("__ks_kind") == 1)
+            .select(*cols, F.when(has_producer, F.col("__ks_next")["offset"]).alias("marker_offset"),
+                    F.when(has_producer, F.col("__ks_next")["control"]).alias("marker_control")))
 
 
 def read_committed(records: DataFrame, markers: DataFrame,
-                   chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
-    """Records a read-committed consumer sees: no producer id, or a committed transaction."""
+                   chunk_span: int = DEFAULT_CHUNK_SPAN, exact_repeats: bool = False) -> DataFrame:
+    """Records a read-committed consumer sees: no producer id, or a committed transaction.
+
+    ``exact_repeats``: the records are a dump that may repeat a record as
+    identical rows; each then appears once.
+    """
     cols = records.columns
-    tagged = with_closing_marker(records, markers, chunk_span)
+    tagged = with_closing_marker(records, markers, chunk_span, exact_repeats)
     visible = F.col("producer_id").isNull() | (F.col("marker_control") == F.lit("COMMIT"))
     return tagged.where(F.coalesce(visible, F.lit(False))).select(*cols)
 
 
 def transaction_outcomes(records: DataFrame, markers: DataFrame,
-                         chunk_span: int = DEFAULT_CHUNK_SPAN) -> DataFrame:
+                         chunk_span: int = DEFAULT_CHUNK_SPAN, exact_repeats: bool = False) -> DataFrame:
     """One row per marker and per open transaction with outcome, size and offset range."""
-    tagged = with_closing_marker(records.where(F.col("producer_id").isNotNull()), markers, chunk_span)
+    tagged = with_closing_marker(records.where(F.col("producer_id").isNotNull()), markers, chunk_span,
+                                 exact_repeats)
     sizes = (tagged.groupBy(*_GROUP, "marker_offset")
              .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
                   F.max("offset").alias("last_offset")))
