@@ -142,6 +142,10 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     else:
         base = base.withColumn(_SEQ, F.struct(*[c.alias(f"s{i}") for i, c in enumerate(seq_fields)]))
 
+    if (retention_ms is None and not with_ctx and isinstance(ts, str) and isinstance(order[0], str)
+            and order[0] == ts):
+        return _flag_time_ordered(base, scope, user_cols, id_col, look_back, cell, out, exact_repeats)
+
     ctx = None
     if with_ctx:
         null_order = [F.lit(None).cast(df.select(o).schema[0].dataType) for o in order_cols]
@@ -211,6 +215,44 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     return main.unionByName(exact.select(*user_cols, F.col("__ks_hit").alias(out)))
 
 
+TIME_ORDERED_CELLS = 8
+
+
+def _flag_time_ordered(base: DataFrame, scope: list[str], user_cols: list[str], id_col: str | None,
+                       look_back: int, cell: int, out: str, exact_repeats: bool) -> DataFrame:
+    """The rule when arrival order starts with the event time itself.
+
+    Every earlier arrival then has an earlier or equal time, so the look-ahead
+    never applies and a record is a duplicate exactly when the previous
+    arrival with its id lies within the look-back: a ``lag`` instead of a
+    range search. Time is cut into wide cells (``TIME_ORDERED_CELLS`` window
+    widths) so a hot id still spreads over tasks; the sightings in the last
+    look-back of a cell are copied into the next cell as context only, which
+    adds a small fraction of narrow rows.
+    """
+    wide = cell * TIME_ORDERED_CELLS
+    eligible = F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
+    spread = F.lit(_MIN_LONG) + F.pmod(F.xxhash64(F.col(_SEQ)), F.lit(1 << 16))
+    k = floor_div(F.col(_T), wide)
+    scope_cols = {c: f"__ks_scope_{c}" for c in scope}
+    near_end = F.col(_T) - k * F.lit(wide) >= F.lit(wide - look_back)
+    roles = F.when(eligible & near_end, F.array(F.lit(_QUERY), F.lit(_LEFT))).otherwise(F.array(F.lit(_QUERY)))
+    exploded = base.withColumn("__ks_probe", F.coalesce(eligible, F.lit(False))).withColumn(_ROLE, F.explode(roles))
+    is_q = F.col(_ROLE) == _QUERY
+    key = F.when(is_q, F.when(F.col("__ks_probe"), k).otherwise(spread)).otherwise(k + 1)
+    carried = [F.when(is_q & F.lit(c != id_col), F.col(c)).alias(c) for c in user_cols]
+    rows = exploded.select(*carried, *[F.col(c).alias(scope_cols[c]) for c in scope], _ID, _SEQ, _T,
+                           _ROLE, key.alias(_K), "__ks_probe")
+    part = [*scope_cols.values(), _ID, _K]
+    u = rows.repartition(*part)
+    if exact_repeats:
+        u = u.distinct()  # clustered by the partition keys already: no extra shuffle
+    prev = F.lag(_T).over(Window.partitionBy(*part).orderBy(F.col(_SEQ), F.col(_ROLE).desc()))
+    verdict = F.col("__ks_probe") & F.coalesce(prev >= F.col(_T) - look_back, F.lit(False))
+    restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
+    return u.withColumn("__ks_dup", verdict).where(is_q).select(*restored, F.col("__ks_dup").alias(out))
+
+
 def _answer_by_windows(records: DataFrame, ctx: DataFrame | None, scope: list[str], user_cols: list[str],
                        id_col: str | None, cell: int) -> DataFrame:
     """Query rows with ``__ks_suf`` / ``__ks_pre``: the earliest arrival among sightings in

@@ -138,3 +138,22 @@ def test_random_with_staged_retention_pass(spark, scratch, seed):
     out = dedupe(df, "id", "ts", ["seq"], duration_ms=11, scope=["part"], retention_ms=30,
                  chunk_span=1_000_000, stage_dir=f"{scratch}/stage")
     assert kept_seqs(out) == _model(rows, 11, 30)
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+@pytest.mark.parametrize("repeats", [False, True])
+def test_time_first_order_against_model(spark, seed, repeats):
+    # arrival order (t, seq): the time-ordered form of the operator; many equal times
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(500):
+        t = rnd.randrange(0, 400)
+        rows.append((t * 1_000_000 + i, rnd.choice(["a", "b", "c", None, ""]), t, rnd.randrange(0, 2)))
+    df = spark.createDataFrame(rows, "seq long, id string, t long, part int").withColumn(
+        "ts", F.timestamp_millis("t"))
+    if repeats:
+        df = df.unionByName(df.limit(100))
+    for duration, scope in [(21, ["part"]), (4, [])]:
+        out = dedupe(df, "id", "ts", ["ts", "seq"], duration_ms=duration, scope=scope, exact_repeats=repeats)
+        model_rows = [(s, i, t, p if scope else 0) for s, i, t, p in rows]
+        assert kept_seqs(out) == _model(model_rows, duration)
