@@ -134,6 +134,20 @@ def top_duplicate_ids(spark: SparkSession, folder: str, n: int = 100) -> DataFra
     return top.select(rank.cast("int").alias("rank"), "id", "records", "dropped")
 
 
+def resends_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account key: distinct records, how many the dedupe drops, and the dropped share.
+
+    Points at the clients whose producers resend; records without a key are
+    left out. Counts run map-side combined, so the hot account costs no more
+    than any other.
+    """
+    flags = project_flags(input_topic(spark, folder, distinct=False),
+                          stage_dir=f"{new_run_dir(spark, 'resends_by_account')}/stage")
+    return (flags.where(F.col("key").isNotNull()).groupBy("key")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("is_duplicate")).alias("dropped"))
+            .withColumn("dropped_share", F.col("dropped") / F.col("records")))
+
+
 def kept_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Values kept at least twice by the dedupe (repeats outside the window)."""
     kept = project_dedupe(input_topic(spark, folder, distinct=False),
@@ -278,6 +292,12 @@ FROM (SELECT value AS id, count(*) AS records, count(*) FILTER (WHERE is_duplica
 WHERE dropped >= 1 ORDER BY dropped DESC, id LIMIT 100
 """)
 
+RESENDS_BY_ACCOUNT_SQL = (_PARTITION_RULE_INPUT.format(src="topic_records") + """
+SELECT key, count(*) AS records, count(*) FILTER (WHERE is_duplicate) AS dropped,
+       count(*) FILTER (WHERE is_duplicate) / count(*) AS dropped_share
+FROM f WHERE key IS NOT NULL GROUP BY 1
+""")
+
 KEPT_COUNT_BY_VALUE_SQL = (_PARTITION_RULE_INPUT.format(src="topic_records") + """
 SELECT value, count(*) AS kept FROM f WHERE NOT is_duplicate AND value IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2

@@ -21,6 +21,7 @@ JOBS = {
     "duplicate_summary": (T.duplicate_summary, T.DUPLICATE_SUMMARY_SQL),
     "top_duplicate_ids": (T.top_duplicate_ids, T.TOP_DUPLICATE_IDS_SQL),
     "kept_count_by_value": (T.kept_count_by_value, T.KEPT_COUNT_BY_VALUE_SQL),
+    "resends_by_account": (T.resends_by_account, T.RESENDS_BY_ACCOUNT_SQL),
     "dedupe_incremental": (T.dedupe_incremental, T.INCREMENTAL_DEDUPE_SQL),
     "merge_sightings_ledger": (T.merge_sightings_ledger, T.MERGED_LEDGER_SQL),
     "prune_sightings_ledger": (T.prune_sightings_ledger, T.PRUNED_LEDGER_SQL),
