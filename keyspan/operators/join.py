@@ -58,6 +58,33 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "
     return pairs.where(F.abs(F.col("l_t") - F.col("r_t")) <= w).drop("__ks_jk", "__ks_jc")
 
 
+def unmatched(left: DataFrame, right: DataFrame, position: list[str], key: str = "key",
+              ts: str = "timestamp", window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+    """Rows of ``left`` with no ``right`` row of the same non-null key within ``window_ms``.
+
+    A semi band join on (key, time cell) finds the left rows that do match;
+    ``position`` names a left row, so the matched set is a narrow distinct of
+    positions and the answer an anti join on them. Unlike listing the pairs,
+    the work per hot key does not grow with the number of pairs. Left rows
+    with a null key or time never match and are returned.
+    """
+    w = int(window_ms)
+    cell = w + 1
+    lt = epoch_ms(col(ts), left.schema[ts].dataType)
+    rt = epoch_ms(col(ts), right.schema[ts].dataType)
+    probes = (left.select(*position, F.col(key).alias("__ks_jk"), lt.alias("l_t"))
+              .where(F.col("__ks_jk").isNotNull() & F.col("l_t").isNotNull())
+              .withColumn("__ks_jc", F.explode(F.sequence(floor_div(F.col("l_t") - w, cell),
+                                                          floor_div(F.col("l_t") + w, cell)))))
+    targets = (right.select(F.col(key).alias("__ks_rk"), rt.alias("r_t"))
+               .where(F.col("__ks_rk").isNotNull() & F.col("r_t").isNotNull())
+               .withColumn("__ks_rc", floor_div(F.col("r_t"), cell)))
+    cond = ((F.col("__ks_jk") == F.col("__ks_rk")) & (F.col("__ks_jc") == F.col("__ks_rc"))
+            & (F.abs(F.col("l_t") - F.col("r_t")) <= w))
+    matched = probes.join(targets, cond, "left_semi").select(*position).distinct()
+    return left.join(matched, on=position, how="left_anti")
+
+
 def joined_records(pairs: DataFrame, key: str = "key",
                    joiner: Callable[[Column, Column], Column] = join_values) -> DataFrame:
     """Project window_join pairs of records to joined records.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyspan.operators.join import joined_records, window_join
+from keyspan.operators.join import joined_records, unmatched, window_join
 from keyspan.plans.common import DURATION_MS, JOIN_WINDOW_MS, RETENTION_MS, join_side
 from keyspan.plans.topic_dedupe import project_dedupe
 from keyspan.sources.records import PLAIN_RECORD_SCHEMA
@@ -56,6 +56,18 @@ def joined_counts_by_key(spark: SparkSession, folder: str, window_ms: int = JOIN
                  F.count_distinct("right_partition", "right_offset").alias("right_records")))
 
 
+def join_unmatched_checkouts(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Checkouts with no payment of the same account within the window: orders never paid in time.
+
+    Both sides as in the join job (distinct records, non-null values); a
+    checkout with a null key has no partner and is listed.
+    """
+    left = _with_value(join_side(spark, folder, "left_records", distinct=False)).distinct()
+    right = _with_value(join_side(spark, folder, "right_records", distinct=False))
+    return unmatched(left, right, ["topic", "partition", "offset"], window_ms=window_ms).select(
+        "partition", "offset", "timestamp", "key", "value")
+
+
 def dedupe_then_join(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
                      retention_ms: int = RETENTION_MS, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """Dedupe each join input with the project's rule, persist both, then join them."""
@@ -107,6 +119,14 @@ _SIDE_DEDUPE = """
       AND (a.st IS NULL OR b.t >= a.st - 3600000)))
 """
 
+UNMATCHED_CHECKOUTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM left_records WHERE value IS NOT NULL),
+r AS (SELECT * FROM right_records WHERE value IS NOT NULL)
+SELECT l."partition", l."offset", l."timestamp", l.key, l.value FROM l
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.key = l.key
+                  AND abs(epoch_ms(l."timestamp") - epoch_ms(r."timestamp")) <= 300000)
+"""
+
 DEDUPED_JOIN_SQL = ("WITH " + _SIDE_DEDUPE.format(name="dl", src="left_records") + ", "
                     + _SIDE_DEDUPE.format(name="dr", src="right_records")
                     + _PAIRS.format(left="dl", right="dr"))

@@ -41,6 +41,7 @@ JOBS = {
     "window_join": (J.window_join_job, J.WINDOW_JOIN_SQL),
     "joined_counts_by_key": (J.joined_counts_by_key, J.JOINED_COUNTS_SQL),
     "dedupe_then_join": (J.dedupe_then_join, J.DEDUPED_JOIN_SQL),
+    "join_unmatched_checkouts": (J.join_unmatched_checkouts, J.UNMATCHED_CHECKOUTS_SQL),
     "dedupe_events_by_type": (E.dedupe_events_by_type, E.EVENTS_BY_TYPE_SQL),
     "dedupe_events_null_ids": (E.dedupe_events_null_ids, E.EVENTS_NULL_IDS_SQL),
     "dedupe_events_out_of_order": (E.dedupe_events_out_of_order, E.EVENTS_OUT_OF_ORDER_SQL),
