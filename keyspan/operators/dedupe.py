@@ -34,10 +34,17 @@ more than two cells of one id.
 
 Retention can only raise ``lo``. When the raised interval ends inside
 ``cell(lo)`` (records between ``RET - L`` and ``RET + R`` behind stream time)
-the two-window answer is not exact; those few records are resolved by a
-semi-join against the sightings of the same (scope, id, cell), which reuses
-the same partitioning. Records more than ``RET + R`` behind stream time find no
-counted sighting and pass without comparison.
+the two-window answer is not exact; those few records are resolved by a band
+join against the sightings of the same (scope, id, cell). With a stage folder
+the stream-time stage is written once, the exact pass reads it, and the
+records needing it are counted first: none skips the pass, few are broadcast
+to the sightings scan, many shuffle. Records more than ``RET + R`` behind
+stream time find no counted sighting and pass without comparison.
+
+When the arrival order starts with the event time itself, every earlier
+arrival is also earlier in time, so only the previous arrival of the id
+matters: that case runs as a ``lag`` over wide time cells (see
+:func:`_flag_time_ordered`).
 """
 
 from __future__ import annotations
