@@ -37,8 +37,8 @@ Retention can only raise ``lo``. When the raised interval ends inside
 the two-window answer is not exact; those few records are resolved by a band
 join against the sightings of the same (scope, id, cell). With a stage folder
 the stream-time stage is written once, the exact pass reads it, and the
-records needing it are counted first: none skips the pass, few are broadcast
-to the sightings scan, many shuffle. Records more than ``RET + R`` behind
+records needing it are measured first: none skips the pass, a set estimated
+under 64 MiB is broadcast to the sightings scan, a larger one shuffles. Records more than ``RET + R`` behind
 stream time find no counted sighting and pass without comparison.
 
 When the arrival order starts with the event time itself, every earlier
@@ -59,8 +59,10 @@ from keyspan.functions.columns import col, epoch_ms, floor_div
 from keyspan.operators.running import DEFAULT_CHUNK_SPAN, chunk_of, prior_max
 
 DEFAULT_DURATION_MS = 300_000
-# the most late-by-about-the-retention queries broadcast to the sightings scan (narrow rows)
-BROADCAST_QUERY_ROWS = 1_000_000
+# the late-by-about-the-retention queries are broadcast to the sightings scan only
+# when their ids plus fixed-width columns are estimated below this many bytes
+BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
+QUERY_ROW_BYTES = 64
 DEFAULT_RETENTION_MS = 3_600_000
 _MIN_LONG = -(1 << 63)
 
@@ -213,11 +215,14 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     main = answered.where(~F.col(_FB)).select(*restored, verdict.alias(out))
     broadcast_queries = False
     if stage_dir is not None:
-        # the staged table makes the count a cheap filtered read of one column
-        narrow_count = records.where(F.col(_FB)).count()
-        if narrow_count == 0:
+        # on the staged table the size of the exact pass is a cheap filtered aggregate
+        size = records.where(F.col(_FB)).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.octet_length(F.col(_ID).cast("string"))).alias("id_bytes")).first()
+        if size["rows"] == 0:
             return main
-        broadcast_queries = narrow_count <= BROADCAST_QUERY_ROWS
+        est_bytes = int(size["id_bytes"] or 0) + QUERY_ROW_BYTES * int(size["rows"])
+        broadcast_queries = est_bytes <= BROADCAST_QUERY_BYTES
     exact = _answer_narrow(records.where(F.col(_FB)), records, ctx, scope, cell, broadcast_queries)
     return main.unionByName(exact.select(*user_cols, F.col("__ks_hit").alias(out)))
 
@@ -309,7 +314,7 @@ def _answer_narrow(queries: DataFrame, records: DataFrame, ctx: DataFrame | None
 
     A band join of those queries with the sightings of the same scope, id and
     cell, reduced to the set of query positions that hit. When the queries were
-    counted and are few (``broadcast_queries``), they are broadcast and the
+    measured and are small (``broadcast_queries``), they are broadcast and the
     sightings are scanned without a shuffle; otherwise both sides shuffle on
     (scope, id, cell).
     """

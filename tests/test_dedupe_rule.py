@@ -157,3 +157,17 @@ def test_time_first_order_against_model(spark, seed, repeats):
         out = dedupe(df, "id", "ts", ["ts", "seq"], duration_ms=duration, scope=scope, exact_repeats=repeats)
         model_rows = [(s, i, t, p if scope else 0) for s, i, t, p in rows]
         assert kept_seqs(out) == _model(model_rows, duration)
+
+
+def test_staged_exact_pass_without_broadcast(spark, scratch, monkeypatch):
+    # force the shuffled form of the exact pass for the late-by-retention records
+    import keyspan.operators.dedupe as dedupe_module
+    monkeypatch.setattr(dedupe_module, "BROADCAST_QUERY_BYTES", 0)
+    rnd = random.Random(9)
+    rows = [(rnd.randrange(0, 10_000) * 1000 + i, rnd.choice(["a", "b", None]), rnd.randrange(0, 200), 0)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, id string, t long, part int").withColumn(
+        "ts", F.timestamp_millis("t"))
+    out = dedupe(df, "id", "ts", ["seq"], duration_ms=11, scope=["part"], retention_ms=30,
+                 stage_dir=f"{scratch}/stage")
+    assert kept_seqs(out) == _model(rows, 11, 30)
