@@ -128,8 +128,9 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         and the exact pass for the few records late by about the retention
         read that table instead of recomputing it. Without it the plan stays
         lazy and Spark recomputes the stream-time stage for the exact pass.
-    exact_repeats: remove identical rows inside the operator's own shuffle
-        (one output row per distinct row) instead of a separate one.
+    exact_repeats: identical rows count once. They are removed first with a
+        map-side combined ``distinct``, so even a record repeated a huge number
+        of times collapses before any shuffle instead of landing in one task.
     """
     look_back, look_ahead = window_bounds(duration_ms)
     cell = int(duration_ms) + 1
@@ -138,6 +139,9 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     if not order_cols:
         raise ValueError("an arrival order is required")
     user_cols = df.columns
+    raw = df
+    if exact_repeats:
+        df = df.distinct()
     # an id that is one of the columns travels once, as the partition key
     id_col = id if isinstance(id, str) and id in user_cols else None
 
@@ -153,7 +157,7 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
 
     if (retention_ms is None and not with_ctx and isinstance(ts, str) and isinstance(order[0], str)
             and order[0] == ts):
-        return _flag_time_ordered(base, scope, user_cols, id_col, look_back, cell, out, exact_repeats)
+        return _flag_time_ordered(base, scope, user_cols, id_col, look_back, cell, out)
 
     ctx = None
     if with_ctx:
@@ -174,11 +178,13 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
             # restored sightings sort before every record of the batch
             rec = rec.unionByName(ctx.withColumn(_ROLE, F.lit(_LEFT)).withColumn(_CHUNK, F.lit(_MIN_LONG)),
                                   allowMissingColumns=True)
-        # stream time: running max over non-null-id records strictly before each record
-        summary = rec if exact_repeats else None
+        # stream time: running max over non-null-id records strictly before each record;
+        # chunk maxima do not change with repeats, so they come from the raw input
+        summary = None
+        if exact_repeats and not with_ctx:
+            summary = (raw.withColumn(_T, _resolve_ts(raw, ts)).withColumn(_ID, col(id))
+                       .withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span)))
         rec = rec.repartition(*scope, _CHUNK)
-        if exact_repeats:
-            rec = rec.distinct()  # clustered by (scope, chunk) already: no extra shuffle
         counted = F.lit(True) if stream_time_of_all else F.col(_ID).isNotNull()
         rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)], F.when(counted, F.col(_T)), _S,
                         summary_from=summary)
@@ -204,12 +210,6 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     verdict = F.col("__ks_probe") & F.coalesce(found, F.lit(False))
     restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
     if retention_ms is None:
-        if exact_repeats:
-            # copies give identical query rows; the partition keys lead the
-            # distinct so it runs inside the existing partitioning
-            keys = [c for c in answered.columns if c.startswith("__ks_scope_")] + [_ID, _K]
-            answered = answered.select(*keys, *restored, verdict.alias(out)).distinct()
-            return answered.select(*user_cols, out)
         return answered.select(*restored, verdict.alias(out))
 
     main = answered.where(~F.col(_FB)).select(*restored, verdict.alias(out))
@@ -231,7 +231,7 @@ TIME_ORDERED_CELLS = 8
 
 
 def _flag_time_ordered(base: DataFrame, scope: list[str], user_cols: list[str], id_col: str | None,
-                       look_back: int, cell: int, out: str, exact_repeats: bool) -> DataFrame:
+                       look_back: int, cell: int, out: str) -> DataFrame:
     """The rule when arrival order starts with the event time itself.
 
     Every earlier arrival then has an earlier or equal time, so the look-ahead
@@ -257,8 +257,6 @@ def _flag_time_ordered(base: DataFrame, scope: list[str], user_cols: list[str],
                            _ROLE, key.alias(_K), "__ks_probe")
     part = [*scope_cols.values(), _ID, _K]
     u = rows.repartition(*part)
-    if exact_repeats:
-        u = u.distinct()  # clustered by the partition keys already: no extra shuffle
     prev = F.lag(_T).over(Window.partitionBy(*part).orderBy(F.col(_SEQ), F.col(_ROLE).desc()))
     verdict = F.col("__ks_probe") & F.coalesce(prev >= F.col(_T) - look_back, F.lit(False))
     restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
@@ -367,13 +365,15 @@ def stream_time(df: DataFrame, id: str | Column, ts: str | Column, order: Sequen
                 chunk_span: int = DEFAULT_CHUNK_SPAN, exact_repeats: bool = False) -> DataFrame:
     """Add ``out``: the largest event time (ms) among earlier records of the scope with a
     non-null id; null for the first such record. The first order column must be numeric.
-    With ``exact_repeats`` identical rows count once (removed inside the chunk shuffle)."""
+    With ``exact_repeats`` identical rows count once (a map-side combined ``distinct`` first)."""
     order_cols = [col(o) for o in order]
+    summary = None
+    if exact_repeats:
+        summary = (df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, col(id))
+                   .withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span)))
+        df = df.distinct()
     base = df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, col(id))
     base = base.withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span))
-    summary = base if exact_repeats else None
-    if exact_repeats:
-        base = base.repartition(*scope, _CHUNK).distinct()
     res = prior_max(base, list(scope), _CHUNK, order_cols,
                     F.when(F.col(_ID).isNotNull(), F.col(_T)), out, summary_from=summary)
     return res.drop(_T, _ID, _CHUNK)

@@ -31,8 +31,8 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "
 
     Returns columns ``l`` and ``r`` (structs holding every column of the left
     and right row) and ``l_t``, ``r_t`` (event times in ms). With
-    ``exact_repeats`` identical input rows count once; they are removed after
-    the shuffle on (key, cell) that the join needs anyway.
+    ``exact_repeats`` identical input rows count once (a map-side combined
+    ``distinct`` on each side first).
     """
     if window_ms is None or int(window_ms) < 0:
         raise ValueError(f"join window must be non-negative, got {window_ms!r}")
@@ -40,6 +40,8 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "
     cell = w + 1
     right_key = right_key or key
     right_ts = right_ts or ts
+    if exact_repeats:
+        left, right = left.distinct(), right.distinct()
     lt = epoch_ms(col(ts), left.schema[ts].dataType)
     rt = epoch_ms(col(right_ts), right.schema[right_ts].dataType)
     lside = (left.select(F.struct(*[F.col(c) for c in left.columns]).alias("l"),
@@ -51,9 +53,6 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "
                           F.col(right_key).alias("__ks_jk"), rt.alias("r_t"))
              .where(F.col("__ks_jk").isNotNull() & F.col("r_t").isNotNull())
              .withColumn("__ks_jc", floor_div(F.col("r_t"), cell)))
-    if exact_repeats:
-        lside = lside.repartition("__ks_jk", "__ks_jc").distinct()
-        rside = rside.repartition("__ks_jk", "__ks_jc").distinct()
     pairs = lside.join(rside, on=["__ks_jk", "__ks_jc"], how="inner")
     return pairs.where(F.abs(F.col("l_t") - F.col("r_t")) <= w).drop("__ks_jk", "__ks_jc")
 

@@ -27,17 +27,18 @@ def with_closing_marker(records: DataFrame, markers: DataFrame,
 
     Records and markers share one shuffle on (topic, partition, producer,
     offset chunk); with ``exact_repeats`` identical record rows are removed
-    inside it. Each chunk's first marker is computed from the markers alone.
+    first (map-side combined). Each chunk's first marker is computed from the
+    markers alone.
     """
     cols = records.columns
+    if exact_repeats:
+        records = records.distinct()
     recs = records.withColumn("__ks_kind", F.lit(1))
     mark_struct = F.struct(F.col("offset").alias("offset"), F.col("control").alias("control"))
     marks = markers.select(*_GROUP, "offset", mark_struct.alias("__ks_mark"), F.lit(0).alias("__ks_kind"))
     chunk = chunk_of(F.col("offset"), chunk_span)
     u = (recs.unionByName(marks, allowMissingColumns=True).withColumn("__ks_chunk", chunk)
          .repartition(*_GROUP, "__ks_chunk"))
-    if exact_repeats:
-        u = u.distinct()
     # markers sort after records at an equal offset, so "at or after" finds the closing one
     u = next_value(u, _GROUP, "__ks_chunk", [F.col("offset"), -F.col("__ks_kind")],
                    F.col("__ks_mark"), "__ks_next", summary_from=marks.withColumn("__ks_chunk", chunk))
