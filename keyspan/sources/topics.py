@@ -83,6 +83,13 @@ class _Fs:
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a topic folder if it does not exist yet, so a stream can follow it from the start."""
+    fs = _Fs(spark, path)
+    if not fs.exists(path):
+        fs.mkdirs(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _Fs(spark, path).exists(path)
 
