@@ -14,6 +14,7 @@ are both remembered. A sighting ``b`` can only matter to a future record with
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,21 +34,21 @@ def _dedupe_group(look_back: int, look_ahead: int, columns: list[str]):
         if state.hasTimedOut:
             state.remove()
             return
-        seen = list(state.get[0]) if state.exists else []
+        seen = sorted(state.get[0]) if state.exists else []
         batch = pd.concat(list(chunks), ignore_index=True).sort_values("offset", kind="stable")
         times = batch["__ks_t"].to_numpy()
         keep = np.ones(len(batch), dtype=bool)
-        arr = np.array(sorted(seen), dtype=np.int64)
-        for i, t in enumerate(times):
-            lo = np.searchsorted(arr, t - look_back, side="left")
-            if lo < len(arr) and arr[lo] <= t + look_ahead:
+        # arrival order decides, so the group is walked in offset order over a sorted list
+        for i, t in enumerate(times.tolist()):
+            j = bisect.bisect_left(seen, t - look_back)
+            if j < len(seen) and seen[j] <= t + look_ahead:
                 keep[i] = False
-            arr = np.insert(arr, np.searchsorted(arr, t), t)
+            bisect.insort(seen, t)
         watermark = state.getCurrentWatermarkMs()
-        arr = arr[arr >= watermark - look_back]
-        if len(arr):
-            state.update((arr.tolist(),))
-            state.setTimeoutTimestamp(max(int(arr.max()) + look_back + 1, watermark + 1))
+        live = seen[bisect.bisect_left(seen, watermark - look_back):]
+        if live:
+            state.update((live,))
+            state.setTimeoutTimestamp(max(live[-1] + look_back + 1, watermark + 1))
         else:
             state.remove()
         out = batch.loc[keep, columns]
