@@ -92,6 +92,7 @@ class Parts:
                 if filled + count > group:
                     part, filled = part + 1, 0
                 self.first[code], filled = part, filled + count
+        self.count = part + 1
         self.alone = bool((self.split == 1).all())
 
     def of(self, labels: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -130,7 +131,8 @@ def _prefix_counts(docs: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
-FLAGS = "key bigint, crc bigint, chunk bigint, part int, flags binary"
+SETTLED = "bucket int, part int, keys binary, crcs binary, chunks binary, sizes binary, flags binary"
+FLAGS = "_key bigint, _crc bigint, _flags array<struct<part: int, flags: binary>>"
 SENT = "part int, chunk bigint, labels binary, keys binary, crcs binary, counts binary"
 
 
@@ -190,26 +192,63 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
         names=["part", "chunk", "labels", "keys", "crcs", "counts"])
 
 
-def _settle_part(key: tuple, table: pa.Table) -> pa.Table:
-    """The documents of a part that have repeats, with a bit for each of their suffixes in it."""
-    part = key[0].as_py()
-    keys, crcs, counts = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in
-                          (("keys", np.int64), ("crcs", np.uint32), ("counts", np.uint32)))
+def _columns(table: pa.Table, **kinds: type) -> Iterator[np.ndarray]:
+    """The packed numbers of several rows, one after another."""
+    return (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in kinds.items())
+
+
+def _slices(packed: bytes, sizes: np.ndarray) -> list[bytes]:
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return [packed[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+
+
+def _settle_part(buckets: int, part: int, table: pa.Table) -> pa.Table:
+    """The documents of a part that have repeats, by bucket, with a bit for each of their suffixes in it."""
+    keys, crcs, counts = _columns(table, keys=np.int64, crcs=np.uint32, counts=np.uint32)
+    counts = counts.astype(np.int64)
     packed = b"".join(table.column("labels").to_pylist())
     chunks = np.repeat(table.column("chunk").to_numpy(), [len(v) // 8 for v in table.column("keys").to_pylist()])
-    ends = np.cumsum(counts, dtype=np.int64)
-    begins = ends - counts
     if part <= WITHIN:
-        held = np.arange(len(keys))
-        flags = [packed[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+        held, flags = np.arange(len(keys)), _slices(packed, counts)
     else:
         repeated = _in_earlier(np.frombuffer(packed, np.uint64), np.repeat(keys, counts))
-        before = np.append(0, np.cumsum(repeated))
-        held = np.flatnonzero(before[ends] > before[begins])
-        flags = [np.packbits(repeated[begins[i]:ends[i]]).tobytes() for i in held]
-    return pa.table({"key": keys[held], "crc": crcs[held].astype(np.int64), "chunk": chunks[held],
-                     "part": pa.array([max(part, WITHIN)] * len(held), pa.int32()),
-                     "flags": pa.array(flags, pa.binary())})
+        before, ends = np.append(0, np.cumsum(repeated)), np.cumsum(counts)
+        held = np.flatnonzero(before[ends] > before[ends - counts])
+        flags = [np.packbits(repeated[ends[i] - counts[i]:ends[i]]).tobytes() for i in held]
+    bucket = (_mixed(keys[held].view(np.uint64) ^ crcs[held]) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    numbers, begins = np.unique(bucket[order], return_index=True)
+    rows = [(number, max(part, WITHIN), keys[held[at]].tobytes(), crcs[held[at]].tobytes(), chunks[held[at]].tobytes(),
+             np.array([len(flags[i]) for i in at], np.uint32).tobytes(), b"".join(flags[i] for i in at))
+            for number, at in zip(numbers.tolist(), np.split(order, begins[1:]), strict=True)] if len(order) else []
+    return pa.Table.from_pylist([dict(zip(_SETTLED.names, row, strict=True)) for row in rows], _SETTLED)
+
+
+_SETTLED = pa.schema([("bucket", pa.int32()), ("part", pa.int32()),
+                      *((n, pa.binary()) for n in ("keys", "crcs", "chunks", "sizes", "flags"))])
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a bucket, with its bits from all parts.
+
+    Equal rows of the input may have been judged in several chunks. Each chunk
+    has the whole answer, and the one with the least number gives it.
+    """
+    found: dict[tuple[int, int], tuple[int, list[dict]]] = {}
+    for part, row in zip(table.column("part").to_pylist(), range(len(table)), strict=True):
+        one = table.slice(row, 1)
+        keys, crcs, chunks, sizes = _columns(one, keys=np.int64, crcs=np.uint32, chunks=np.int64, sizes=np.uint32)
+        flags = _slices(one.column("flags")[0].as_py(), sizes.astype(np.int64))
+        for key, crc, chunk, bits in zip(keys.tolist(), crcs.tolist(), chunks.tolist(), flags, strict=True):
+            least, parts = found.get((key, crc), (chunk + 1, []))
+            if chunk < least:
+                least, parts = chunk, []
+                found[key, crc] = least, parts
+            if chunk == least:
+                parts.append({"part": part, "flags": bits})
+    return pa.table({"_key": pa.array([k for k, _ in found], pa.int64()), "_crc": pa.array([c for _, c in found], pa.int64()),
+                     "_flags": pa.array([parts for _, parts in found.values()],
+                                        pa.list_(pa.struct([("part", pa.int32()), ("flags", pa.binary())])))})
 
 
 def covered_words(words: list[bytes], width: int, parts: Parts, flags: dict[int, bytes]) -> np.ndarray:
@@ -244,9 +283,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     slim = docs.select(named(key).cast("bigint").alias("key"), named(text).cast("string").alias("text"))
     parts = Parts(_prefix_counts(slim, width))
-    flags = (_send(slim, parts, width).groupBy("part").applyInArrow(_settle_part, FLAGS)
-             .groupBy(F.col("key").alias("_key"), F.col("crc").alias("_crc"))
-             .agg(F.collect_list(F.struct("chunk", "part", "flags")).alias("_flags")))
+    buckets = parts.count
+
+    def settle_part(key: tuple, table: pa.Table) -> pa.Table:
+        return _settle_part(buckets, key[0].as_py(), table)
+
+    flags = (_send(slim, parts, width).groupBy("part").applyInArrow(settle_part, SETTLED)
+             .groupBy("bucket").applyInArrow(_gather, FLAGS))
     joined = docs.join(flags, (F.coalesce(named(key).cast("bigint"), F.lit(NO_KEY)) == F.col("_key"))
                        & (F.crc32(named(text).cast("string")) == F.col("_crc")), "left")
 
@@ -257,11 +300,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                 words = spaced_words(raw)
                 counts.append(len(words))
                 if rows.is_valid:
-                    # Equal rows may have been judged in several chunks; each of them has the whole answer.
-                    rows = rows.as_py()
-                    chunk = min(r["chunk"] for r in rows)
-                    covered = covered_words(words, width, parts, {r["part"]: r["flags"] for r in rows
-                                                                  if r["chunk"] == chunk})
+                    covered = covered_words(words, width, parts, {r["part"]: r["flags"] for r in rows.as_py()})
                     words = [w for w, gone in zip(words, covered.tolist(), strict=True) if not gone]
                 removed.append(counts[-1] - len(words))
                 kept.append(b" ".join(words).decode())
