@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import cache
 
-import numpy as np
-
 #: White space other than space, tab and line ends.
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 #: A space beside other white space, where a token may hold several.
 _RUNS = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
+#: Signs that often follow a word.
+_STOPS = ",."
 #: Words whose ids are kept.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class TokenCache:
-    """Gives ids as little-endian unsigned 32-bit numbers.
+    """Gives ids as unsigned 32-bit numbers in the machine's order, little-endian on common ones.
 
     A single space between visible characters always starts a token of a
     byte-level tokenizer, so a text can be cut there. Only words that
@@ -38,15 +39,26 @@ class TokenCache:
         try:
             return start + b"".join(map(known.__getitem__, words))
         except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+            self._learn(words)
             return start + b"".join(map(known.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of all of a text's words, each after a space."""
+        known = self.known
+        new = {w for w in words if w not in known}
+        if len(known) + 2 * len(new) > REMEMBERED:
+            known.clear()
+            new = set(words)
+        # A stop after a letter is a token of its own, so the word is enough.
+        stopped = {w for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha()}
+        plain = [*{w for w in (new - stopped) | {w[:-1] for w in stopped} if w not in known}]
+        known.update(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        if stopped:
+            stops = dict(zip(_STOPS, self._ids([*_STOPS]), strict=True))
+            known.update((w, known[w[:-1]] + stops[w[-1]]) for w in stopped)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
