@@ -13,8 +13,8 @@ _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u
 _RUNS = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
 #: Signs that often follow a word.
 _STOPS = ",."
-#: Words whose ids are kept.
-REMEMBERED = 1_500_000
+#: Words whose ids are kept, in each of two generations: some 100 MB in all.
+REMEMBERED = 300_000
 
 
 class TokenCache:
@@ -23,12 +23,12 @@ class TokenCache:
     A single space between visible characters always starts a token of a
     byte-level tokenizer, so a text can be cut there. Only words that
     were not seen before go through the tokenizer. A worker keeps its memory for
-    later tasks and clears it when full. Texts with other white space around a
+    later tasks; when it is full, words that are not used again go. Texts with other white space around a
     space go through the tokenizer whole.
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = _loaded(path)
+        self.tokenizer, self.known, self.older = _loaded(path)
 
     def encode(self, text: str) -> bytes:
         if any(run in text for run in _RUNS) or text[:1] == " " or text[-1:] == " " or _RARE_SPACE.search(text):
@@ -47,8 +47,13 @@ class TokenCache:
         known = self.known
         new = {w for w in words if w not in known}
         if len(known) + 2 * len(new) > REMEMBERED:
+            self.older.clear()
+            self.older.update(known)
             known.clear()
             new = set(words)
+        used = {w: self.older[w] for w in new if w in self.older}
+        known.update(used)
+        new -= used.keys()
         # A stop after a letter is a token of its own, so the word is enough.
         stopped = {w for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha()}
         plain = [*{w for w in (new - stopped) | {w[:-1] for w in stopped} if w not in known}]
@@ -67,4 +72,4 @@ def _loaded(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path), {}, {}
