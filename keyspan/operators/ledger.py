@@ -31,9 +31,10 @@ def merge_ledger(prior: DataFrame, new: DataFrame, batch_id: Column | int,
     batch id of the triple in ``prior``, or ``batch_id`` when it is new."""
     scope = list(scope)
     b = batch_id if isinstance(batch_id, Column) else F.lit(int(batch_id)).cast("long")
-    fresh = new.select(*scope, "id", "t").withColumn("batch_id", b)
+    fresh = new.select(*scope, "id", "t", F.lit(None).cast("long").alias("batch_id"))
     return (prior.select(*scope, "id", "t", "batch_id").unionByName(fresh)
-            .groupBy(*scope, "id", "t").agg(F.min("batch_id").alias("batch_id")))
+            .groupBy(*scope, "id", "t").agg(F.min("batch_id").alias("batch_id"))
+            .withColumn("batch_id", F.coalesce("batch_id", b)))
 
 
 def next_batch_id(prior: DataFrame) -> Column:

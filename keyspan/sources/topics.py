@@ -114,7 +114,7 @@ def publish_atomic(df: DataFrame, folder: str, batch_id: int = 0, abort: bool =
     """Publish ``df`` as batch ``batch_id`` of ``folder``, all or nothing.
 
     Returns True when this call committed the batch and False when the batch
-    was already committed (a retry). ``abort=True`` stages the rows and then
+    was already committed (a retry, or another writer that was faster). ``abort=True`` stages the rows and then
     discards them, raising :class:`PublishAborted`. Any error while writing
     leaves nothing visible.
     """
@@ -123,7 +123,10 @@ def publish_atomic(df: DataFrame, folder: str, batch_id: int = 0, abort: bool =
     final = batch_dir(folder, batch_id)
     if fs.exists(final):
         return False
-    staging = f"{folder.rstrip('/')}/_staging/{int(batch_id)}-{uuid.uuid4().hex}"
+    # Renamed onto a folder that another writer has just committed, the staged one lands inside it. Its name keeps
+    # it hidden from readers there.
+    name = f"_{int(batch_id)}-{uuid.uuid4().hex}"
+    staging, inside = f"{folder.rstrip('/')}/_staging/{name}", f"{final}/{name}"
     try:
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -133,7 +136,10 @@ def publish_atomic(df: DataFrame, folder: str, batch_id: int = 0, abort: bool =
             raise PublishAborted(f"publish of batch {batch_id} to {folder} aborted")
         fs.mkdirs(folder)
         if fs.rename(staging, final):
-            return True
+            if not fs.exists(inside):
+                return True
+            fs.delete_own(inside)
+            return False
         if fs.exists(final):
             return False
         raise RuntimeError(f"could not commit {staging} as {final}")
