@@ -41,25 +41,17 @@ def rekeyed(records: DataFrame) -> DataFrame:
         F.col("offset").alias("source_offset"))
 
 
-WRITE_SALTS = 16
-
-
-def write_salt():
-    """Spreads the rows of one log partition over several writing tasks."""
-    return F.pmod(F.xxhash64("source_partition", "source_offset"), F.lit(WRITE_SALTS))
-
-
 def rekey_topic(spark: SparkSession, folder: str, partitions: int = REKEY_PARTITIONS) -> DataFrame:
     """Re-key by value through an intermediate topic partitioned by the new key.
 
     The intermediate folder is laid out by log partition. Records of one key
-    share a log partition, but the write is spread over ``WRITE_SALTS`` tasks
-    per partition (salted by source position), so a hot key is never written
-    by a single task.
+    share a log partition, but adaptive execution splits a large partition
+    over several writing tasks by its size, so neither a hot key nor the number
+    of log partitions limits the write.
     """
     run = new_run_dir(spark, "rekey_topic")
     staged = assign_partition(rekeyed(input_topic(spark, folder)), partitions)
-    staged = staged.repartition("partition", write_salt())
+    staged = staged.hint("rebalance", F.col("partition"))
     publish_atomic(staged, f"{run}/rekeyed-topic", partition_by=["partition"])
     through = spark.read.parquet(f"{run}/rekeyed-topic").select(*REKEYED_SCHEMA.fieldNames())
     publish_atomic(through, f"{run}/topic-output")
