@@ -90,10 +90,6 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _Fs(spark, path).exists(path)
-
-
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the caller created earlier in the same run."""
     fs = _Fs(spark, path)

@@ -1,14 +1,14 @@
 """The dedupe rule on a stream, with late records forwarded as in the table job.
 
-Each micro-batch is deduped against itself and against the sightings that
-earlier batches left (:func:`keyspan.operators.dedupe.flag_duplicates` with a
-``context``). Those sightings count as arriving before the batch, which is
-exact as long as each scope's records arrive in order across batches. With a
-retention the state is a per-batch snapshot of the sightings within the
-retention of each scope's newest one, which are the only ones that can still
-count. Without one every sighting may count, so each batch appends its
-sightings as a delta laid out by day and later batches read only the days
-their windows reach.
+:class:`IncrementalDedupe` serves logs that are read in arrival order and have
+a retention. Each micro-batch is deduped against itself and against a snapshot
+of the sightings within the retention of each scope's newest one
+(:func:`keyspan.operators.dedupe.flag_duplicates` with a ``context``).
+
+:class:`RevisedDedupe` needs no order of delivery. A record may arrive after
+records that it precedes, and so turn one that was already written into a
+duplicate. Such records are withdrawn: their positions go to a second folder,
+and :func:`read_revised` leaves them out.
 """
 
 from __future__ import annotations
@@ -16,16 +16,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from keyspan.functions.columns import col, epoch_ms, floor_div
-from keyspan.operators.dedupe import DEFAULT_DURATION_MS, flag_duplicates, window_bounds
-from keyspan.sources.topics import fan_out, is_committed, path_exists, publish_atomic, remove_own_dir
-from keyspan.streaming.state import HighWater, previous_snapshot, publish_snapshot
-
-DAY_MS = 86_400_000
+from keyspan.functions.columns import col, epoch_ms
+from keyspan.operators.dedupe import DEFAULT_DURATION_MS, DEFAULT_RETENTION_MS, flag_duplicates, window_bounds
+from keyspan.sources.topics import fan_out, is_committed, publish_atomic, read_topic_folder, remove_own_dir
+from keyspan.streaming.state import HighWater, SeenRows, previous_snapshot, publish_snapshot, without
 
 
 class IncrementalDedupe:
@@ -34,15 +32,12 @@ class IncrementalDedupe:
     Parameters mirror :func:`flag_duplicates`; ``sinks`` are the topic folders
     that receive the kept records (the first is computed, the rest copied);
     ``state_dir`` holds the per-batch state; identical rows within a batch
-    count once and ``high_water`` skips repeats delivered by earlier batches;
-    ``with_id`` keeps the id as a column named so.
+    count once and ``high_water`` skips repeats delivered by earlier batches.
     """
 
     def __init__(self, sinks: Sequence[str], state_dir: str, id: Column | str, ts: str,
-                 order: Sequence[str], scope: Sequence[str] = (), duration_ms: int = DEFAULT_DURATION_MS,
-                 retention_ms: int | None = None,
-                 high_water: HighWater | None = None, with_id: str | None = None,
-                 select: Sequence[str] | None = None):
+                 order: Sequence[str], high_water: HighWater, scope: Sequence[str] = (),
+                 duration_ms: int = DEFAULT_DURATION_MS, retention_ms: int = DEFAULT_RETENTION_MS):
         window_bounds(duration_ms)
         self.sinks = list(sinks)
         self.state_dir = state_dir.rstrip("/")
@@ -51,10 +46,8 @@ class IncrementalDedupe:
         self.order = list(order)
         self.scope = list(scope)
         self.duration_ms = duration_ms
-        self.retention_ms = retention_ms
+        self.retention_ms = int(retention_ms)
         self.high_water = high_water
-        self.with_id = with_id
-        self.select = list(select) if select else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -64,46 +57,27 @@ class IncrementalDedupe:
         if is_committed(spark, done_dir, batch_id):
             return  # a retry of a batch whose outputs and state are committed
         records = batch.withColumn("__ks_eid", col(self.id))
-        if self.with_id:
-            records = records.withColumn(self.with_id, F.col("__ks_eid"))
-        ts_type = records.schema[self.ts].dataType
-        records = records.withColumn("__ks_t", epoch_ms(F.col(self.ts), ts_type))
+        records = records.withColumn("__ks_t", epoch_ms(F.col(self.ts), records.schema[self.ts].dataType))
         sight_schema = StructType(
             [records.schema[c] for c in self.scope]
             + [StructField("id", records.schema["__ks_eid"].dataType), StructField("t", LongType())])
-        marks = None
-        if self.high_water is not None:
-            marks = previous_snapshot(spark, marks_dir, batch_id, self.high_water.schema(records))
-            records = self.high_water.unseen(records, marks)
-        records = records.persist()
-        stage = None
+        marks = previous_snapshot(spark, marks_dir, batch_id, self.high_water.schema(records))
+        context = previous_snapshot(spark, sightings_dir, batch_id, sight_schema)
+        records = self.high_water.unseen(records, marks).persist()
+        stage = f"{self.state_dir}/_stage/{batch_id}-{uuid.uuid4().hex}"
         try:
-            if self.retention_ms is not None:
-                context = previous_snapshot(spark, sightings_dir, batch_id, sight_schema)
-                stage = f"{self.state_dir}/_stage/{batch_id}-{uuid.uuid4().hex}"
-            else:
-                context = self._relevant_deltas(spark, records, sightings_dir, batch_id, sight_schema)
             flagged = flag_duplicates(records.drop("__ks_t"), "__ks_eid", self.ts, self.order, self.duration_ms,
                                       scope=self.scope, retention_ms=self.retention_ms, context=context,
                                       out="__ks_dup", stage_dir=stage, exact_repeats=True)
-            kept = flagged.where(~F.col("__ks_dup")).drop("__ks_dup", "__ks_eid")
-            if self.select:
-                kept = kept.select(*self.select)
-            fan_out(kept, self.sinks, batch_id)
+            fan_out(flagged.where(~F.col("__ks_dup")).drop("__ks_dup", "__ks_eid"), self.sinks, batch_id)
             new = (records.where(F.col("__ks_eid").isNotNull() & F.col("__ks_t").isNotNull())
                    .select(*self.scope, F.col("__ks_eid").alias("id"), F.col("__ks_t").alias("t")).distinct())
-            if self.retention_ms is not None:
-                publish_snapshot(self._pruned(context.unionByName(new).distinct()), sightings_dir, batch_id)
-            else:
-                delta = new.withColumn("day", floor_div(F.col("t"), DAY_MS))
-                publish_atomic(delta, sightings_dir, batch_id, partition_by=["day"])
-            if marks is not None:
-                publish_snapshot(self.high_water.advance(marks, records), marks_dir, batch_id)
+            publish_snapshot(self._pruned(context.unionByName(new).distinct()), sightings_dir, batch_id)
+            publish_snapshot(self.high_water.advance(marks, records), marks_dir, batch_id)
             publish_atomic(spark.range(1), done_dir, batch_id)
         finally:
             records.unpersist()
-            if stage is not None:
-                remove_own_dir(spark, stage)
+            remove_own_dir(spark, stage)
 
     def _pruned(self, state: DataFrame) -> DataFrame:
         """Sightings within the retention of their scope's newest one: the only ones that can count."""
@@ -113,24 +87,50 @@ class IncrementalDedupe:
         else:
             state = state.withColumn("__ks_one", F.lit(1)).join(
                 F.broadcast(newest.withColumn("__ks_one", F.lit(1))), "__ks_one").drop("__ks_one")
-        return state.where(F.col("t") >= F.col("__ks_newest") - int(self.retention_ms)).drop("__ks_newest")
-
-    def _relevant_deltas(self, spark, records: DataFrame, sightings_dir: str, batch_id: int,
-                         schema: StructType) -> DataFrame:
-        """Earlier batches' sightings that can fall in this batch's windows.
-
-        Without a retention every earlier sighting may count, so sightings are
-        kept as per-batch deltas laid out by day; a batch reads only the days
-        its own records' windows reach (partition pruning), not the whole
-        history.
-        """
-        look_back, look_ahead = window_bounds(self.duration_ms)
-        span = records.agg(F.min("__ks_t").alias("lo"), F.max("__ks_t").alias("hi")).first()
-        full = StructType(list(schema.fields) + [StructField("batch", LongType()), StructField("day", LongType())])
-        if span["lo"] is None or batch_id == 0 or not path_exists(spark, sightings_dir):
-            return spark.createDataFrame([], schema)
-        first_day = (int(span["lo"]) - look_back) // DAY_MS
-        last_day = (int(span["hi"]) + look_ahead) // DAY_MS
-        deltas = spark.read.schema(full).parquet(sightings_dir)
-        return (deltas.where((F.col("batch") < batch_id) & F.col("day").between(first_day, last_day))
-                .select(*schema.fieldNames()))
+        return state.where(F.col("t") >= F.col("__ks_newest") - self.retention_ms).drop("__ks_newest")
+
+
+class RevisedDedupe:
+    """A ``foreachBatch`` handler for the rule without retention, over records delivered in any order.
+
+    ``identity`` names the columns that tell records apart; a record seen
+    before, in this batch or an earlier one, is skipped. A batch is judged
+    together with the earlier records of the days its windows reach. Its own
+    records that are no duplicates go to ``sink``; earlier ones that have
+    become duplicates go to ``withdrawn``.
+    """
+
+    def __init__(self, sink: str, withdrawn: str, state_dir: str, id: str, ts: str, order: Sequence[str],
+                 identity: Sequence[str], duration_ms: int = DEFAULT_DURATION_MS):
+        self.sink = sink
+        self.withdrawn = withdrawn
+        self.id = id
+        self.ts = ts
+        self.order = list(order)
+        self.identity = list(identity)
+        self.duration_ms = duration_ms
+        self.seen = SeenRows(f"{state_dir}/records", ts, max(window_bounds(duration_ms)))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.seen.has(batch.sparkSession, batch_id):
+            return
+        # "__ks_kept" is the verdict of a record's own batch, null for new records
+        records = batch.distinct().withColumn("__ks_kept", F.lit(None).cast("boolean"))
+        narrow = list(dict.fromkeys([*self.identity, *self.order, self.ts, self.id, "__ks_kept"]))
+        earlier = self.seen.near(records, batch_id, records.select(*narrow).schema)
+        together = without(records, earlier, self.identity).unionByName(earlier, allowMissingColumns=True)
+        judged = flag_duplicates(together, self.id, self.ts, self.order, self.duration_ms, out="__ks_dup").persist()
+        try:
+            new = judged.where(F.col("__ks_kept").isNull()).withColumn("__ks_kept", ~F.col("__ks_dup"))
+            publish_atomic(new.where("__ks_kept").select(*batch.columns), self.sink, batch_id)
+            publish_atomic(judged.where("__ks_kept AND __ks_dup").select(*self.identity), self.withdrawn, batch_id)
+            self.seen.add(new.select(*narrow), batch_id)
+        finally:
+            judged.unpersist()
+
+
+def read_revised(spark: SparkSession, sink: str, withdrawn: str, schema: StructType,
+                 identity: Sequence[str]) -> DataFrame:
+    """The records in ``sink`` that no later batch has withdrawn."""
+    gone = read_topic_folder(spark, withdrawn, StructType([schema[c] for c in identity]))
+    return without(read_topic_folder(spark, sink, schema), gone, identity)

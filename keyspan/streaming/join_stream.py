@@ -1,11 +1,10 @@
 """The windowed key join of two record streams.
 
-Spark's stream-stream inner join keeps both sides in its state store and
-emits every pair once. Each side is watermarked one day behind its newest
-record, so a record arriving up to a day after the other side's newest one
-still finds its partners, and the band condition on event time lets Spark
-drop state older than that. Exact repeats are removed per side within the
-watermark.
+Both topics are read as one stream of marked records. Each micro-batch joins
+its new left records with every right record so far and its new right records
+with the earlier left ones, so each pair comes out once, in the batch of its
+later arrival. No watermark discards a record: partitions and sides may be
+read at any relative pace.
 """
 
 from __future__ import annotations
@@ -13,31 +12,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyspan.functions.columns import join_values
-
-LATENESS = "1 day"
-
-
-def _side(df: DataFrame, lateness: str) -> DataFrame:
-    return (df.withWatermark("timestamp", lateness)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-            .where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-
-
-def stream_window_join(left: DataFrame, right: DataFrame, window_ms: int = 300_000,
-                       lateness: str = LATENESS) -> DataFrame:
-    """Joined records (key, value, timestamp and both positions) of two record streams."""
-    secs = int(window_ms) // 1000
-    frac = int(window_ms) % 1000
-    band = F.expr(f"INTERVAL '{secs}.{frac:03d}' SECOND")
-    l = _side(left, lateness).alias("l")
-    r = _side(right, lateness).alias("r")
-    cond = ((F.col("l.key") == F.col("r.key"))
-            & (F.col("r.timestamp") >= F.col("l.timestamp") - band)
-            & (F.col("r.timestamp") <= F.col("l.timestamp") + band))
-    return l.join(r, cond, "inner").select(
-        F.col("l.key").alias("key"),
-        join_values(F.col("l.value"), F.col("r.value")).alias("value"),
-        F.greatest(F.col("l.timestamp"), F.col("r.timestamp")).alias("timestamp"),
-        F.col("l.partition").alias("left_partition"), F.col("l.offset").alias("left_offset"),
-        F.col("r.partition").alias("right_partition"), F.col("r.offset").alias("right_offset"))
+from keyspan.operators.join import joined_records, window_join
+from keyspan.sources.topics import publish_atomic
+from keyspan.streaming.state import SeenRows, without
+
+
+def both_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The records of two topics as one stream, with their ``side``."""
+    return left.withColumn("side", F.lit("left")).unionByName(right.withColumn("side", F.lit("right")))
+
+
+class JoinTopics:
+    """``foreachBatch`` handler over :func:`both_sides`: joined records into a topic folder.
+
+    Records with a null key or value have no partner. Exact repeats, within a
+    batch or of earlier batches, count once.
+    """
+
+    def __init__(self, folder: str, state_dir: str, window_ms: int = 300_000):
+        self.folder = folder
+        self.window_ms = int(window_ms)
+        self.seen = SeenRows(f"{state_dir}/records", "timestamp", window_ms)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.seen.has(batch.sparkSession, batch_id):
+            return
+        records = batch.where(F.col("key").isNotNull() & F.col("value").isNotNull()).distinct()
+        earlier = self.seen.near(records, batch_id, records.schema)
+        new = without(records, earlier, ["side", "topic", "partition", "offset"]).persist()
+        try:
+            pairs = self._pairs(new, earlier.unionByName(new)).unionByName(self._pairs(earlier, new))
+            publish_atomic(joined_records(pairs), self.folder, batch_id)
+            self.seen.add(new, batch_id)
+        finally:
+            new.unpersist()
+
+    def _pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return window_join(left.where(F.col("side") == "left"), right.where(F.col("side") == "right"),
+                           window_ms=self.window_ms)

@@ -5,8 +5,10 @@ from pyspark.errors import StreamingQueryException
 
 from keyspan.operators.ledger import merge_ledger
 from keyspan.sources import topics
+from keyspan.streaming.dedupe_stream import RevisedDedupe, read_revised
+from keyspan.streaming.join_stream import JoinTopics
 from keyspan.streaming.rekey_stream import CopyToTopic
-from keyspan.streaming.state import previous_snapshot
+from keyspan.streaming.state import SeenRows, previous_snapshot
 
 
 def test_a_slower_writer_adds_no_second_copy(spark, scratch, monkeypatch):
@@ -60,3 +62,35 @@ def test_a_known_sighting_keeps_its_batch(spark):
     new = prior.drop("batch_id").union(spark.sql("SELECT 1, 'b', timestamp'2026-06-01'"))
     assert {r["id"]: r.batch_id for r in merge_ledger(prior, new, 2).collect()} == {"a": 5, "b": 2}
     assert merge_ledger(spark.createDataFrame([], schema), new, 2).count() == 2
+
+
+def test_a_batch_repeated_after_a_crash_changes_nothing(spark, scratch, monkeypatch):
+    # the process stops after the output is written and before the batch is remembered
+    schema = "topic string, partition int, offset long, timestamp timestamp, key string, value string, side string"
+    rows = spark.sql("SELECT 't' topic, 0 partition, id offset, timestamp'2026-06-01' timestamp, 'k' key, "
+                     "string(id) value, if(id % 2 = 0, 'left', 'right') side FROM range(6)")
+    first, second = rows.where("offset < 3"), rows.where("offset >= 2")
+    join = JoinTopics(f"{scratch}/joined", f"{scratch}/state")
+    join(first, 0)
+    with monkeypatch.context() as broken:
+        broken.setattr(SeenRows, "add", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            join(second, 1)
+    join(second, 1)
+    join(spark.createDataFrame([], schema), 2)
+    pairs = spark.read.parquet(f"{scratch}/joined").select("left_offset", "right_offset").collect()
+    assert sorted(map(tuple, pairs)) == [(a, b) for a in (0, 2, 4) for b in (1, 3, 5)]
+
+
+def test_a_late_record_withdraws_the_one_it_precedes(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "n int, id string, s long").selectExpr("n", "id", "timestamp_seconds(s) ts")
+
+    sink, withdrawn = f"{scratch}/kept", f"{scratch}/withdrawn"
+    dedupe = RevisedDedupe(sink, withdrawn, f"{scratch}/state", "id", "ts", ["ts", "n"], ["n"])
+    batches = [batch((1, "a", 1000), (2, None, 1000), (3, "a", None)), batch((4, "a", 900), (1, "a", 1000)),
+               batch((5, "a", 500), (3, "a", None), (2, None, 1000))]
+    for number, rows in enumerate(batches):
+        dedupe(rows, number)
+    kept = read_revised(spark, sink, withdrawn, batches[0].schema, ["n"])
+    assert sorted(r.n for r in kept.collect()) == [2, 3, 4, 5]
