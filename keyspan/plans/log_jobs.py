@@ -11,8 +11,8 @@ from keyspan.plans.common import REKEY_PARTITIONS, input_topic, join_side, marke
 from keyspan.plans.topic_dedupe import project_dedupe
 from keyspan.sources.offsets import consumer_lag, next_commits, offset_gaps, resume_from_commits
 from keyspan.sources.records import RECORD_SCHEMA, table_path, validated_records
-from keyspan.sources.topics import (PublishAborted, new_run_dir, publish_atomic, read_topic_folder,
-                                    write_idempotent)
+from keyspan.sources.topics import (PublishAborted, batch_dir, new_run_dir, next_batch, publish_atomic,
+                                    read_topic_folder, write_idempotent)
 from keyspan.sources.transactions import read_committed, transaction_outcomes
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -86,24 +86,35 @@ def transaction_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_committed(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop aborted and open transactions, then apply the project's dedupe."""
-    visible = read_committed(input_topic(spark, folder, distinct=False), markers(spark, folder), exact_repeats=True)
+    """Drop aborted and open transactions, then apply the project's dedupe.
+
+    The visible records are written once, as the dedupe reads them more than once.
+    """
     run = new_run_dir(spark, "dedupe_committed")
-    kept = project_dedupe(visible, stage_dir=f"{run}/stage")
-    publish_atomic(kept, f"{run}/topic-output")
+    publish_atomic(read_committed(input_topic(spark, folder, distinct=False), markers(spark, folder),
+                                  exact_repeats=True), f"{run}/visible")
+    visible = read_topic_folder(spark, f"{run}/visible", RECORD_SCHEMA)
+    publish_atomic(project_dedupe(visible, stage_dir=f"{run}/stage", exact_repeats=False), f"{run}/topic-output")
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
 
 
 def resume_from_commits_job(spark: SparkSession, folder: str, group: str = "order-dedupe",
-                            topic: str = "shop.orders.v1") -> DataFrame:
-    """Read each partition from the group's latest commit, then commit the new positions."""
-    commits = table(spark, folder, "committed_offsets").dropDuplicates()
+                            topic: str = "shop.orders.v1", run_dir: str | None = None) -> DataFrame:
+    """Read each partition from the group's latest commit, then commit the new positions.
+
+    Runs that share a ``run_dir`` go on from each other's commits, so each
+    returns only what is new. A run that stopped before its commit is finished
+    by the next one, with the records it had already written.
+    """
+    run = run_dir or new_run_dir(spark, "resume_from_commits")
+    number = next_batch(spark, f"{run}/commits")
+    given = table(spark, folder, "committed_offsets").dropDuplicates()
+    commits = given.unionByName(read_topic_folder(spark, f"{run}/commits", given.schema))
     # the position filter runs before repeats are removed, on fewer rows
     resumed = resume_from_commits(input_topic(spark, folder, distinct=False), commits, group, topic).distinct()
-    run = new_run_dir(spark, "resume_from_commits")
-    publish_atomic(resumed, f"{run}/consumed")
-    consumed = read_topic_folder(spark, f"{run}/consumed", RECORD_SCHEMA)
-    publish_atomic(next_commits(consumed, group), f"{run}/commits")
+    publish_atomic(resumed, f"{run}/consumed", number)
+    consumed = spark.read.schema(RECORD_SCHEMA).parquet(batch_dir(f"{run}/consumed", number))
+    publish_atomic(next_commits(consumed, group), f"{run}/commits", number)
     return consumed
 
 

@@ -39,9 +39,10 @@ def project_flags(records: DataFrame, duration_ms: int = DURATION_MS,
 
 
 def project_dedupe(records: DataFrame, duration_ms: int = DURATION_MS,
-                   retention_ms: int | None = RETENTION_MS, stage_dir: str | None = None) -> DataFrame:
-    return dedupe(records, "value", "timestamp", ["offset"], duration_ms,
-                  scope=["partition"], retention_ms=retention_ms, stage_dir=stage_dir, exact_repeats=True)
+                   retention_ms: int | None = RETENTION_MS, stage_dir: str | None = None,
+                   exact_repeats: bool = True) -> DataFrame:
+    return dedupe(records, "value", "timestamp", ["offset"], duration_ms, scope=["partition"],
+                  retention_ms=retention_ms, stage_dir=stage_dir, exact_repeats=exact_repeats)
 
 
 def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,

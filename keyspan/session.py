@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+PARTITION_BYTES = 128 * 1024 * 1024
+MAX_TASKS = 50_000
 
 
 def cluster_conf(input_bytes: int, cores: int, checkpoint_dir: str) -> dict[str, str]:
     """Spark settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
 
-    Shuffles start with about one partition per 128 MiB of input (at least two
-    per core) and adaptive execution coalesces small ones, splits skewed join
-    partitions and broadcasts small sides only after measuring them. Scans read
-    128 MiB splits. Stream-time and window stages spill through Spark's
-    external sorter and window buffers, so these sizes bound memory per task.
+    Scans and shuffles work on about 128 MiB a task. Beyond 50,000 tasks a
+    stage (6 TB) the tasks grow instead, to 2 GB at 100 TB: Spark's driver
+    tracks a block for each pair of map and reduce tasks, and tasks spill what
+    exceeds their memory. Adaptive execution coalesces small partitions,
+    splits skewed ones and broadcasts small sides only after measuring them.
     """
-    shuffle_partitions = max(2 * cores, -(-int(input_bytes) // TARGET_PARTITION_BYTES))
+    task_bytes = max(PARTITION_BYTES, -(-int(input_bytes) // MAX_TASKS))
+    shuffle_partitions = max(2 * cores, -(-int(input_bytes) // task_bytes))
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.checkpoint.dir": checkpoint_dir,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",

@@ -150,6 +150,24 @@ def write_idempotent(df: DataFrame, folder: str, batch_id: int,
     return publish_atomic(df, folder, batch_id, partition_by=partition_by)
 
 
+def next_batch(spark: SparkSession, folder: str) -> int:
+    """One more than the largest committed batch id of a topic folder; 0 for a new one."""
+    ids = [int(name.removeprefix("batch=")) for name in _Fs(spark, folder).children(folder)
+           if name.startswith("batch=")]
+    return max(ids, default=-1) + 1
+
+
+def append(df: DataFrame, folder: str) -> int:
+    """Add ``df`` to a topic folder as its next batch and return that batch's id.
+
+    When another writer takes the id first, the rows go under the one after it.
+    """
+    while True:
+        batch_id = next_batch(df.sparkSession, folder)
+        if publish_atomic(df, folder, batch_id):
+            return batch_id
+
+
 def read_topic_folder(spark: SparkSession, folder: str, schema: StructType,
                       with_batch_id: bool = False) -> DataFrame:
     """Committed batches of a topic folder (empty when nothing is committed yet)."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyspan.sources.records import (RECORD_SCHEMA, EnvelopeError, check_schema, conflicting_positions,
                                      validated_records)
-from keyspan.sources.topics import (PublishAborted, publish_atomic, read_topic_folder, write_idempotent)
+from keyspan.sources.topics import (PublishAborted, append, publish_atomic, read_topic_folder, write_idempotent)
 
 BASE = 1_700_000_000_000
 
@@ -65,6 +65,23 @@ def test_retried_write_adds_no_copy(spark, scratch):
 
 def test_cluster_conf_sizes_shuffles():
     from keyspan.session import cluster_conf
-    conf = cluster_conf(100 * 1024 ** 4, cores=8000, checkpoint_dir="hdfs:///shared/ckpt")
-    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    size = 100 * 1024 ** 4
+    conf = cluster_conf(size, cores=8000, checkpoint_dir="hdfs:///shared/ckpt")
+    reduce_tasks = int(conf["spark.sql.shuffle.partitions"])
+    map_tasks = size / int(conf["spark.sql.files.maxPartitionBytes"])
+    assert reduce_tasks * map_tasks < 3e9
+    assert size / reduce_tasks < 3 * 1024 ** 3
     assert cluster_conf(1, cores=8, checkpoint_dir="/x")["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_append_numbers_its_batches(spark, scratch):
+    folder = os.path.join(scratch, "topic")
+    assert [append(spark.range(n), folder) for n in (3, 4)] == [0, 1]
+    assert read_topic_folder(spark, folder, spark.range(1).schema).count() == 7
+
+
+def test_a_group_goes_on_from_its_own_commits(spark, scratch, data_dir):
+    from keyspan.plans.log_jobs import resume_from_commits_job
+    sf, run = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "run")
+    assert resume_from_commits_job(spark, sf, run_dir=run).count() > 0
+    assert resume_from_commits_job(spark, sf, run_dir=run).count() == 0
