@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyspan.functions.columns import col, epoch_ms, floor_div, join_values
@@ -84,6 +84,49 @@ def unmatched(left: DataFrame, right: DataFrame, position: list[str], key: str =
     return left.join(matched, on=position, how="left_anti")
 
 
+def partner_counts(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "timestamp",
+                   window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+    """Per key with a :func:`window_join` pair: ``pairs``, and the ``left_records`` and ``right_records`` in them.
+
+    No pair is built. Records are first counted per key and millisecond. The
+    partners of time ``t`` are then the running count up to ``t + window_ms``
+    less the one before ``t - window_ms``. Both are read in the time cell of
+    ``t``, next to the counts of that cell and its neighbours, so a hot key is
+    spread over its cells and each group holds a bounded number of times.
+    """
+    w = int(window_ms)
+    cell = w + 1
+
+    def times(df: DataFrame, is_left: int) -> DataFrame:
+        return df.select(F.col(key).alias("key"), epoch_ms(col(ts), df.schema[ts].dataType).alias("t"),
+                         F.lit(is_left).alias("l"), F.lit(1 - is_left).alias("r"))
+
+    counts = (times(left, 1).unionByName(times(right, 0)).where("key IS NOT NULL AND t IS NOT NULL")
+              .groupBy("key", "t").agg(F.sum("l").alias("l"), F.sum("r").alias("r")))
+    own = floor_div(F.col("t"), cell)
+
+    def point(at: Column, in_cell: Column, sign: int) -> Column:
+        return F.struct(at.alias("at"), in_cell.alias("cell"), F.lit(sign).alias("sign"))
+
+    # sign 0 adds the counts of t to a cell, 1 and -1 read the running counts for t
+    points = counts.select("*", F.inline(F.array(
+        *[point(F.col("t"), own + shift, 0) for shift in (-1, 0, 1)],
+        point(F.col("t") + w, own, 1), point(F.col("t") - w - 1, own, -1))))
+    so_far = (Window.partitionBy("key", "cell").orderBy("at", F.abs("sign"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    adds = F.col("sign") == 0
+    partners = (points.withColumn("l_sum", F.sum(F.when(adds, F.col("l")).otherwise(0)).over(so_far))
+                .withColumn("r_sum", F.sum(F.when(adds, F.col("r")).otherwise(0)).over(so_far))
+                .where(~adds).groupBy("key", "cell", "t", "l", "r")
+                .agg(F.sum(F.col("sign") * F.col("l_sum")).alias("l_near"),
+                     F.sum(F.col("sign") * F.col("r_sum")).alias("r_near")))
+    return (partners.groupBy("key")
+            .agg(F.sum(F.col("l") * F.col("r_near")).alias("pairs"),
+                 F.sum(F.when(F.col("r_near") > 0, F.col("l")).otherwise(0)).alias("left_records"),
+                 F.sum(F.when(F.col("l_near") > 0, F.col("r")).otherwise(0)).alias("right_records"))
+            .where("pairs > 0"))
+
+
 def joined_records(pairs: DataFrame, key: str = "key",
                    joiner: Callable[[Column, Column], Column] = join_values) -> DataFrame:
     """Project window_join pairs of records to joined records.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyspan.operators.join import joined_records, unmatched, window_join
+from keyspan.operators.join import joined_records, partner_counts, unmatched, window_join
 from keyspan.plans.common import DURATION_MS, JOIN_WINDOW_MS, RETENTION_MS, join_side
 from keyspan.plans.topic_dedupe import project_dedupe
 from keyspan.sources.records import PLAIN_RECORD_SCHEMA
@@ -47,13 +47,9 @@ def window_join_job(spark: SparkSession, folder: str, window_ms: int = JOIN_WIND
 
 def joined_counts_by_key(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """Pairs per key and how many distinct records of each side took part."""
-    pairs = checkout_payment_pairs(join_side(spark, folder, "left_records", distinct=False),
-                                   join_side(spark, folder, "right_records", distinct=False), window_ms,
-                                   exact_repeats=True)
-    return (pairs.groupBy("key")
-            .agg(F.count(F.lit(1)).alias("pairs"),
-                 F.count_distinct("left_partition", "left_offset").alias("left_records"),
-                 F.count_distinct("right_partition", "right_offset").alias("right_records")))
+    left, right = (_with_value(join_side(spark, folder, name, distinct=False)).distinct()
+                   for name in ("left_records", "right_records"))
+    return partner_counts(left, right, window_ms=window_ms)
 
 
 def join_unmatched_checkouts(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:

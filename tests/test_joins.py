@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from keyspan.operators.join import joined_records, window_join
+from keyspan.operators.join import joined_records, partner_counts, window_join
 
 BASE = 1_700_000_000_000
 
@@ -52,3 +52,15 @@ def test_matches_brute_force_across_cells(spark):
     want = sorted(f"left={lv}, right={rv}" for lk, lv, lt in left for rk, rv, rt in right
                   if lk == rk and abs(lt - rt) <= 100)
     assert got == want
+
+
+def test_partner_counts_equal_the_listed_pairs(spark):
+    # dense and negative times, equal times, gaps of exactly the window and one more, a key on one side only
+    side = "SELECT {key} key, timestamp_millis({t}) timestamp, id n FROM range({rows})"
+    left = spark.sql(side.format(key="if(id % 9 = 0, null, id % 3)", t="(id * 7919) % 400 - 200", rows=300))
+    right = spark.sql(side.format(key="id % 2", t="(id * 104729) % 350 - 100", rows=200))
+    for window in (0, 1, 10, 1000):
+        pairs = window_join(left, right, window_ms=window)
+        want = pairs.groupBy("l.key").agg(F.count("*"), F.count_distinct("l.n"), F.count_distinct("r.n"))
+        got = partner_counts(left, right, window_ms=window)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
