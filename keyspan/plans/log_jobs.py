@@ -134,6 +134,19 @@ def offset_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return offset_gaps(records.unionByName(marks))
 
 
+def compact_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest record of each key, as log compaction leaves the input topic.
+
+    A key whose newest record has a null value is deleted, and records without
+    a key are left out. Each map task reduces its own records to one per key
+    first, so a busy key costs no more than any other.
+    """
+    records = input_topic(spark, folder, distinct=False).where(F.col("key").isNotNull())
+    newest = F.max(F.struct("offset", "timestamp", "value", "producer_id")).alias("newest")
+    return (records.groupBy("topic", "partition", "key").agg(newest).select("topic", "partition", "key", "newest.*")
+            .where(F.col("value").isNotNull()).select(*RECORD_SCHEMA.fieldNames()))
+
+
 def publish_atomic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the topic's records as one batch; a second, aborted batch leaves no trace."""
     records = input_topic(spark, folder)
@@ -162,6 +175,13 @@ DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM topic_records"
 
 INSPECT_SQL = 'SELECT DISTINCT "partition", "offset", key, value FROM topic_records'
 
+COMPACTED_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value, producer_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS age
+  FROM topic_records WHERE key IS NOT NULL)
+WHERE age = 1 AND value IS NOT NULL
+"""
+
 REKEYED_SQL = """
 SELECT DISTINCT value AS key, value, "timestamp", "partition" AS source_partition, "offset" AS source_offset
 FROM topic_records

@@ -7,6 +7,7 @@ import pytest
 from keyspan.plans import events_jobs as E
 from keyspan.plans import join_jobs as J
 from keyspan.plans import log_jobs as L
+from keyspan.plans import order_jobs as O
 from keyspan.plans import topic_dedupe as T
 from tests.sqlcheck import compare, duck
 
@@ -38,6 +39,9 @@ JOBS = {
     "offset_gaps": (L.offset_gaps_job, L.OFFSET_GAPS_SQL),
     "publish_atomic": (L.publish_atomic_job, L.DISTINCT_RECORDS_SQL),
     "write_idempotent": (L.write_idempotent_job, L.DISTINCT_RECORDS_SQL),
+    "compact_topic": (L.compact_topic, L.COMPACTED_SQL),
+    "daily_order_totals": (O.daily_order_totals, O.DAILY_ORDER_TOTALS_SQL),
+    "reconcile_orders": (O.reconcile_orders, O.RECONCILED_ORDERS_SQL),
     "window_join": (J.window_join_job, J.WINDOW_JOIN_SQL),
     "joined_counts_by_key": (J.joined_counts_by_key, J.JOINED_COUNTS_SQL),
     "dedupe_then_join": (J.dedupe_then_join, J.DEDUPED_JOIN_SQL),
