@@ -29,7 +29,8 @@ the previous cell as its right neighbour) and every record once as a query row
 keyed by ``cell(lo)``. One shuffle on (scope, id, cell) and two running
 ``min`` windows (each a single incremental pass, unlike a sliding range frame)
 answer all queries in place, so the wide record columns cross the network once
-and are never joined back. A hot id is split by time cell, so no task holds
+and are never joined back. Text ids are compared by their SHA-256 digests, so a
+long text crosses it once, too. A hot id is split by time cell, so no task holds
 more than two cells of one id.
 
 Retention can only raise ``lo``. When the raised interval ends inside
@@ -53,10 +54,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BinaryType, DataType, IntegralType, NumericType, StringType
 
 from keyspan.functions.columns import col, epoch_ms, floor_div
-from keyspan.operators.running import DEFAULT_CHUNK_SPAN, chunk_of, prior_max
+from keyspan.operators.running import DEFAULT_CHUNK_SPAN, chunk_of, join_on_keys, prior_max
 
 DEFAULT_DURATION_MS = 300_000
 # the late-by-about-the-retention queries are broadcast to the sightings scan only
@@ -72,6 +73,7 @@ _SEQ = "__ks_seq"
 _PHASE = "__ks_phase"
 _CHUNK = "__ks_chunk"
 _S = "__ks_stream_time"
+_NEWEST = "__ks_newest"
 _LO = "__ks_lo"
 _HI = "__ks_hi"
 _K = "__ks_cell"
@@ -96,13 +98,17 @@ def _resolve_ts(df: DataFrame, ts: str | Column) -> Column:
     return epoch_ms(col(ts), dtype)
 
 
+def _compact(id: Column, dtype: DataType) -> Column:
+    """The id as it is compared: of text, which can be long, the SHA-256 digest."""
+    return F.unhex(F.sha2(id.cast("binary"), 256)) if isinstance(dtype, (StringType, BinaryType)) else id
+
+
 def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
                     order: Sequence[str | Column], duration_ms: int = DEFAULT_DURATION_MS,
                     scope: Sequence[str] = (), retention_ms: int | None = None,
                     context: DataFrame | None = None, out: str = "is_duplicate",
                     chunk_span: int = DEFAULT_CHUNK_SPAN,
-                    stream_time_of_all: bool = False, stage_dir: str | None = None,
-                    exact_repeats: bool = False) -> DataFrame:
+                    stage_dir: str | None = None, exact_repeats: bool = False) -> DataFrame:
     """Add a boolean column ``out``: is the record a duplicate under the dedupe rule?
 
     Parameters
@@ -121,8 +127,6 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         as arriving before every record of ``df``, such as a restored ledger.
     chunk_span: width of the chunks of the first order column used to compute
         stream time without putting a whole scope in one task.
-    stream_time_of_all: take stream time over every earlier record with a
-        time, not only those with a non-null id.
     stage_dir: with a retention, a folder (in the shared checkpoint area) where
         the records with their stream time are written once, so the main pass
         and the exact pass for the few records late by about the retention
@@ -142,12 +146,14 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     raw = df
     if exact_repeats:
         df = df.distinct()
-    # an id that is one of the columns travels once, as the partition key
-    id_col = id if isinstance(id, str) and id in user_cols else None
+    id_type = df.select(col(id)).schema[0].dataType
+    compared = _compact(col(id), id_type)
+    # an id column that is compared as it is travels once, as the partition key
+    id_col = id if isinstance(id, str) and not isinstance(id_type, (StringType, BinaryType)) else None
 
     with_ctx = context is not None
     seq_fields = ([F.col(_PHASE)] if with_ctx else []) + list(order_cols)
-    base = df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, col(id))
+    base = df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, compared)
     if with_ctx:
         base = base.withColumn(_PHASE, F.lit(1))
     if len(seq_fields) == 1:
@@ -162,7 +168,7 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
     ctx = None
     if with_ctx:
         null_order = [F.lit(None).cast(df.select(o).schema[0].dataType) for o in order_cols]
-        ctx = (context.select(*scope, F.col("id").alias(_ID), F.col("t").cast("long").alias(_T))
+        ctx = (context.select(*scope, _compact(F.col("id"), context.schema["id"].dataType).alias(_ID), F.col("t").cast("long").alias(_T))
                .where(F.col(_ID).isNotNull() & F.col(_T).isNotNull())
                .withColumn(_SEQ, F.struct(F.lit(0).alias("s0"),
                                           *[c.alias(f"s{i + 1}") for i, c in enumerate(null_order)])))
@@ -172,23 +178,25 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         first = df.select(order_cols[0]).schema[0].dataType
         if not isinstance(first, NumericType):
             raise ValueError("retention needs a numeric first arrival-order column")
-        rec = (base.withColumn(_ROLE, F.lit(_QUERY))
-               .withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span)))
-        if with_ctx:
-            # restored sightings sort before every record of the batch
-            rec = rec.unionByName(ctx.withColumn(_ROLE, F.lit(_LEFT)).withColumn(_CHUNK, F.lit(_MIN_LONG)),
-                                  allowMissingColumns=True)
+        chunk = chunk_of(order_cols[0], chunk_span)
         # stream time: running max over non-null-id records strictly before each record;
         # chunk maxima do not change with repeats, so they come from the raw input
         summary = None
-        if exact_repeats and not with_ctx:
-            summary = (raw.withColumn(_T, _resolve_ts(raw, ts)).withColumn(_ID, col(id))
-                       .withColumn(_CHUNK, chunk_of(order_cols[0], chunk_span)))
-        rec = rec.repartition(*scope, _CHUNK)
-        counted = F.lit(True) if stream_time_of_all else F.col(_ID).isNotNull()
-        rec = prior_max(rec, scope, _CHUNK, [F.col(_SEQ)], F.when(counted, F.col(_T)), _S,
-                        summary_from=summary)
-        records = rec.where(F.col(_ROLE) == _QUERY).drop(_ROLE, _CHUNK)
+        if exact_repeats:
+            summary = raw.withColumn(_T, _resolve_ts(raw, ts)).withColumn(_ID, col(id)).withColumn(_CHUNK, chunk)
+        # records that share a position are not earlier than one another
+        single = len(order_cols) == 1 and isinstance(first, IntegralType)
+        records = prior_max(base.withColumn(_CHUNK, chunk).repartition(*scope, _CHUNK), scope, _CHUNK,
+                            [order_cols[0].cast("long")] if single else order_cols,
+                            F.when(F.col(_ID).isNotNull(), F.col(_T)), _S, summary_from=summary,
+                            ties=single).drop(_CHUNK)
+        if with_ctx:
+            # every record comes after the restored sightings, so stream time starts at their newest,
+            # and those further behind it than the retention never count
+            newest = ctx.groupBy(*scope).agg(F.max(_T).alias(_NEWEST))
+            ctx = join_on_keys(ctx, newest, scope).where(F.col(_T) >= F.col(_NEWEST) - retention_ms).drop(_NEWEST)
+            records = (join_on_keys(records, newest, scope)
+                       .withColumn(_S, F.greatest(_S, _NEWEST)).drop(_NEWEST))
         lo = F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms)))
     else:
         lo = F.col(_T) - look_back
@@ -328,8 +336,9 @@ def _answer_narrow(queries: DataFrame, records: DataFrame, ctx: DataFrame | None
     for kc in keys:
         cond = cond & kc
     cond = cond & F.col("__ks_ht").between(F.col(_LO), F.col(_HI)) & (F.col("__ks_hseq") < F.col(_SEQ))
-    qkey = [*scope, _ID, _SEQ]
-    q_side = q.select(*qkey, _LO, _HI, "__ks_qk")
+    # records that share an id and a position can differ in time
+    qkey = [*scope, _ID, _SEQ, _LO, _HI]
+    q_side = q.select(*qkey, "__ks_qk")
     if broadcast_queries:
         q_side = F.broadcast(q_side)
     matched = (hits.join(q_side, cond, "inner")
@@ -350,13 +359,12 @@ def _left_hits(q: DataFrame, matched: DataFrame, qkey: list[str]) -> DataFrame:
 def dedupe(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[str | Column],
            duration_ms: int = DEFAULT_DURATION_MS, scope: Sequence[str] = (),
            retention_ms: int | None = None, context: DataFrame | None = None,
-           chunk_span: int = DEFAULT_CHUNK_SPAN, stream_time_of_all: bool = False,
+           chunk_span: int = DEFAULT_CHUNK_SPAN,
            stage_dir: str | None = None, exact_repeats: bool = False) -> DataFrame:
     """Keep the records that are not duplicates (see :func:`flag_duplicates`)."""
     flagged = flag_duplicates(df, id, ts, order, duration_ms, scope, retention_ms, context,
                               out="__ks_dup", chunk_span=chunk_span,
-                              stream_time_of_all=stream_time_of_all, stage_dir=stage_dir,
-                              exact_repeats=exact_repeats)
+                              stage_dir=stage_dir, exact_repeats=exact_repeats)
     return flagged.where(~F.col("__ks_dup")).drop("__ks_dup")
 
 

@@ -29,10 +29,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     """
     renamed = right.select(*[F.col(k).alias(f"__ks_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
-    cond = None
+    cond = F.lit(True)
     for k in keys:
-        eq = F.col(k).eqNullSafe(F.col(f"__ks_r_{k}"))
-        cond = eq if cond is None else cond & eq
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__ks_r_{k}"))
     return left.join(renamed, cond, "left").drop(*[f"__ks_r_{k}" for k in keys])
 
 
@@ -41,7 +40,8 @@ def chunk_of(seq: Column, span: int) -> Column:
 
 
 def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[Column],
-              value: Column, out: str, summary_from: DataFrame | None = None) -> DataFrame:
+              value: Column, out: str, summary_from: DataFrame | None = None,
+              ties: bool = False) -> DataFrame:
     """Add ``out`` = max(value) over rows strictly earlier in ``order`` in the group.
 
     ``chunk`` must be a column of ``df`` that is non-decreasing along ``order``
@@ -49,6 +49,8 @@ def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[C
     earlier row has a value. ``summary_from`` may supply the chunk maxima from
     a cheaper source with the same rows up to exact repeats (a maximum does
     not change with repeats), such as the input before repeats are removed.
+    Rows that are equal in ``order`` count as earlier in an arbitrary order,
+    or with ``ties``, which needs one BIGINT order column, not at all.
     """
     v = "__ks_pm_v"
     carry = "__ks_pm_carry"
@@ -59,7 +61,8 @@ def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[C
     w_chunks = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_chunk.select(*group, chunk, F.max(cmax).over(w_chunks).alias(carry))
     joined = join_on_keys(df, carried, [*group, chunk])
-    w_rows = Window.partitionBy(*group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_rows = Window.partitionBy(*group, chunk).orderBy(*order)
+    w_rows = (w_rows.rangeBetween if ties else w_rows.rowsBetween)(Window.unboundedPreceding, -1)
     within = F.max(v).over(w_rows)
     return joined.withColumn(out, F.greatest(F.col(carry), within)).drop(v, carry)
 

@@ -62,7 +62,7 @@ def dedupe_events_scoped_delayed(spark: SparkSession, folder: str,
     df = events(spark, folder, distinct=False).withColumn("scope", F.col("user_id") % 12)
     stage = f"{new_run_dir(spark, 'dedupe_events_scoped_delayed')}/stage" if retention_ms is not None else None
     kept = _dedupe(df, F.col("event_type"), delayed_seq(), scope=["scope"], retention_ms=retention_ms,
-                   chunk_span=1 << 40, stream_time_of_all=True, stage_dir=stage)
+                   chunk_span=1 << 40, stage_dir=stage)
     return kept.select("event_id", "seq", "scope", "id", "t")
 
 
@@ -84,8 +84,8 @@ def join_events_view_click(spark: SparkSession, folder: str) -> DataFrame:
 _EVENTS_RULE = """
 WITH e AS (SELECT DISTINCT * FROM events),
 r AS (SELECT event_id, {seq} AS seq, {id} AS id, (epoch_us(ts) // 1000) AS t, {scope} AS scope FROM e),
-s AS (SELECT r.*, max(t) OVER (PARTITION BY scope ORDER BY seq
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st FROM r)
+s AS (SELECT r.*, max(CASE WHEN id IS NOT NULL THEN t END) OVER (PARTITION BY scope ORDER BY seq
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st FROM r)
 SELECT {cols} FROM s a
 WHERE a.id IS NULL OR NOT EXISTS (
   SELECT 1 FROM s b WHERE b.id = a.id AND b.scope IS NOT DISTINCT FROM a.scope AND b.seq < a.seq

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyspan.functions.columns import epoch_ms, payload_event_id, utc_hour
 from keyspan.operators.dedupe import dedupe, flag_duplicates, stream_time, window_bounds
 from keyspan.operators.ledger import merge_ledger, next_batch_id, prune_ledger, sightings
+from keyspan.operators.nearest import nearest_sightings
 from keyspan.plans.common import DURATION_MS, RETENTION_MS, input_topic, table
 from keyspan.sources.records import RECORD_SCHEMA
 from keyspan.sources.topics import fan_out, new_run_dir, publish_atomic, read_topic_folder
@@ -135,6 +136,51 @@ def top_duplicate_ids(spark: SparkSession, folder: str, n: int = 100) -> DataFra
     return top.select(rank.cast("int").alias("rank"), "id", "records", "dropped")
 
 
+def compare_dedupe_durations(spark: SparkSession, folder: str,
+                             minutes: tuple[int, ...] = (1, 2, 5, 10, 20, 30, 60)) -> DataFrame:
+    """How many repeats the dedupe drops, and how many it lets through, at each duration.
+
+    Every record's distance to its nearest earlier copies is measured once and
+    then held against all durations.
+    """
+    records = input_topic(spark, folder, distinct=False)
+    durations = [m * 60_000 for m in minutes]
+    near = nearest_sightings(records, "value", "timestamp", "offset", ["partition"],
+                             max(window_bounds(max(durations))), RETENTION_MS)
+    dropped = []
+    for d in durations:
+        look_back, look_ahead = window_bounds(d)
+        hit = (F.col("back_ms") <= look_back) | (F.col("ahead_ms") <= look_ahead)
+        dropped.append(F.struct(F.lit(d).cast("long").alias("duration_ms"), F.count_if(hit).alias("dropped")))
+    ids = (records.where(F.col("value").isNotNull()).select("partition", "offset", F.sha2("value", 256).alias("id"))
+           .distinct().groupBy("partition", "id").agg((F.count(F.lit(1)) - 1).alias("repeats")))
+    repeats = ids.select(F.coalesce(F.sum("repeats"), F.lit(0))).scalar()
+    return (near.agg(F.array(*dropped).alias("row")).select(F.inline("row"))
+            .withColumn("repeats_kept", repeats - F.col("dropped")))
+
+
+def dedupe_delay_profile(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS) -> DataFrame:
+    """Per partition and UTC hour, how far dropped copies are from the sighting that suppresses them.
+
+    The suppressing sighting is the nearest in time. Delays are whole
+    milliseconds within the window, so a group's exact percentiles need no
+    more memory than the window has values.
+    """
+    look_back, look_ahead = window_bounds(duration_ms)
+    near = nearest_sightings(input_topic(spark, folder, distinct=False), "value", "timestamp", "offset",
+                             ["partition"], max(look_back, look_ahead), RETENTION_MS)
+    delay = F.least(F.when(F.col("back_ms") <= look_back, F.col("back_ms")),
+                    F.when(F.col("ahead_ms") <= look_ahead, F.col("ahead_ms")))
+
+    def share(p):
+        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY delay)").cast("long")
+
+    return (near.withColumn("delay", delay).where(F.col("delay").isNotNull())
+            .groupBy("partition", utc_hour(F.timestamp_millis("t")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("dropped"), share(0.5).alias("p50_ms"), share(0.95).alias("p95_ms"),
+                 F.max("delay").alias("max_ms")))
+
+
 def resends_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Per account key: distinct records, how many the dedupe drops, and the dropped share.
 
@@ -293,6 +339,27 @@ FROM (SELECT value AS id, count(*) AS records, count(*) FILTER (WHERE is_duplica
 WHERE dropped >= 1 ORDER BY dropped DESC, id LIMIT 100
 """)
 
+COMPARED_DURATIONS_SQL = (_PARTITION_RULE_INPUT.format(src="topic_records") + """,
+d AS (SELECT unnest([1, 2, 5, 10, 20, 30, 60]) * 60000 AS duration_ms),
+near AS (
+  SELECT s."partition", s."offset", min(abs(b.t - s.t)) AS delay FROM s JOIN s b
+    ON b."partition" = s."partition" AND b.value = s.value AND b."offset" < s."offset"
+  WHERE b.t >= s.st - 3600000 GROUP BY 1, 2),
+total AS (SELECT count(*) - count(DISTINCT ("partition", value)) AS repeats FROM r WHERE value IS NOT NULL)
+SELECT duration_ms, count(delay) AS dropped, any_value(repeats) - count(delay) AS repeats_kept
+FROM d CROSS JOIN total LEFT JOIN near ON delay <= duration_ms / 2 GROUP BY 1
+""")
+
+DELAY_PROFILE_SQL = (_PARTITION_RULE_INPUT.format(src="topic_records") + """,
+near AS (
+  SELECT s."partition", s."offset", date_trunc('hour', any_value(s."timestamp")) AS hour,
+         min(abs(b.t - s.t)) AS delay FROM s JOIN s b
+    ON b."partition" = s."partition" AND b.value = s.value AND b."offset" < s."offset"
+  WHERE b.t >= s.st - 3600000 AND abs(b.t - s.t) <= 150000 GROUP BY 1, 2)
+SELECT "partition", hour, count(*) AS dropped, quantile_disc(delay, 0.5), quantile_disc(delay, 0.95), max(delay)
+FROM near GROUP BY 1, 2
+""")
+
 RESENDS_BY_ACCOUNT_SQL = (_PARTITION_RULE_INPUT.format(src="topic_records") + """
 SELECT key, count(*) AS records, count(*) FILTER (WHERE is_duplicate) AS dropped,
        count(*) FILTER (WHERE is_duplicate) / count(*) AS dropped_share

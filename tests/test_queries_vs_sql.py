@@ -23,6 +23,8 @@ JOBS = {
     "top_duplicate_ids": (T.top_duplicate_ids, T.TOP_DUPLICATE_IDS_SQL),
     "kept_count_by_value": (T.kept_count_by_value, T.KEPT_COUNT_BY_VALUE_SQL),
     "resends_by_account": (T.resends_by_account, T.RESENDS_BY_ACCOUNT_SQL),
+    "compare_dedupe_durations": (T.compare_dedupe_durations, T.COMPARED_DURATIONS_SQL),
+    "dedupe_delay_profile": (T.dedupe_delay_profile, T.DELAY_PROFILE_SQL),
     "dedupe_incremental": (T.dedupe_incremental, T.INCREMENTAL_DEDUPE_SQL),
     "merge_sightings_ledger": (T.merge_sightings_ledger, T.MERGED_LEDGER_SQL),
     "prune_sightings_ledger": (T.prune_sightings_ledger, T.PRUNED_LEDGER_SQL),
@@ -74,6 +76,12 @@ def test_events_row_counts(spark, data_dir, name, counts):
         assert JOBS[name][0](spark, os.path.join(data_dir, sf)).count() == n
 
 
+def test_events_row_counts_of_the_largest_tables(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    assert E.dedupe_events_by_type(spark, folder).count() == 31_335
+    assert E.dedupe_events_scoped_delayed(spark, folder).count() == 92_514
+
+
 def test_scoped_delayed_without_retention(spark, data_dir):
     out = E.dedupe_events_scoped_delayed(spark, os.path.join(data_dir, "sf0.01"), retention_ms=None)
     assert out.count() == 9879
