@@ -1,0 +1,59 @@
+"""The dedupe job between any source and any sink.
+
+One definition serves files and a message broker, as a batch or continuously::
+
+    records = read_kafka(spark, servers, "shop.orders.v1", streaming=True, text=False)
+    run_dedupe(records, lambda rows, batch: write_kafka(rows, servers), run_dir, continuous=True)
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from keyspan.plans.common import DURATION_MS, RETENTION_MS
+from keyspan.plans.topic_dedupe import project_dedupe
+from keyspan.sources.topics import batch_dir, publish_atomic
+from keyspan.streaming.dedupe_stream import IncrementalDedupe
+from keyspan.streaming.runner import start_batches
+from keyspan.streaming.state import HighWater
+
+OUTPUT_TOPICS = ("rekeyed-topic", "topic-output")
+
+
+def addressed(kept: DataFrame, topics: Sequence[str] = OUTPUT_TOPICS) -> DataFrame:
+    """One row per kept record and output topic; key and value stay as they are."""
+    return kept.select(F.explode(F.array(*map(F.lit, topics))).alias("topic"), "key", "value",
+                       F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+
+
+def run_dedupe(records: DataFrame, send: Callable[[DataFrame, int], object], run_dir: str,
+               topics: Sequence[str] = OUTPUT_TOPICS, continuous: bool = False) -> StreamingQuery | None:
+    """Dedupe ``records``, a table or a stream, and hand what is kept to ``send(rows, batch_id)``.
+
+    Kept records are written to ``run_dir`` before they are sent, so a retry
+    sends the same rows under the same batch id. A sink that cannot tell a
+    retry, such as a broker, may then receive a batch twice. Returns the
+    started query of a stream.
+    """
+    folder = f"{run_dir}/kept"
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        send(addressed(batch.sparkSession.read.schema(records.schema).parquet(batch_dir(folder, batch_id)), topics),
+             batch_id)
+
+    if not records.isStreaming:
+        publish_atomic(project_dedupe(records, stage_dir=f"{run_dir}/stage"), folder)
+        forward(records, 0)
+        return None
+    judge = IncrementalDedupe([folder], f"{run_dir}/state", "value", "timestamp", ["offset"],
+                              HighWater(["topic", "partition"], "offset"), ["partition"], DURATION_MS, RETENTION_MS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judge(batch, batch_id)
+        forward(batch, batch_id)
+
+    return start_batches(records, handle, f"{run_dir}/checkpoint", continuous)

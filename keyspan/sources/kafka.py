@@ -1,9 +1,7 @@
 """Record topics on a Kafka cluster, through Spark's Kafka connector.
 
-A thin option next to the Parquet topic folders: it maps Spark's Kafka source
-and sink onto the same record envelope. The connector package
-(``spark-sql-kafka``) must be on the classpath; this module is not exercised
-by the test suite, which runs without a broker.
+The connector package (``spark-sql-kafka``) must be on the classpath. What
+reaches it are the options below, which can be looked at without a broker.
 """
 
 from __future__ import annotations
@@ -11,28 +9,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
+def source_options(servers: str, topic: str, read_committed: bool = False) -> dict[str, str]:
+    """Options that read ``topic`` from its earliest record."""
+    if not servers or not topic:
+        raise ValueError("a broker address and a topic are required")
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest",
+            "kafka.isolation.level": "read_committed" if read_committed else "read_uncommitted"}
 
-def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, streaming: bool = False,
-               read_committed: bool = False) -> DataFrame:
-    """A topic from its earliest record, with key and value decoded as text."""
+
+def sink_options(servers: str) -> dict[str, str]:
+    """Options that write with an idempotent producer; each row names its topic."""
+    if not servers:
+        raise ValueError("a broker address is required")
+    return {"kafka.bootstrap.servers": servers, "kafka.enable.idempotence": "true", "kafka.acks": "all"}
+
+
+def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = False,
+               read_committed: bool = False, text: bool = True) -> DataFrame:
+    """A topic from its earliest record; key and value as text, or else as the bytes they are."""
     reader = spark.readStream if streaming else spark.read
-    df = (reader.format("kafka")
-          .option("kafka.bootstrap.servers", bootstrap_servers)
-          .option("subscribe", topic)
-          .option("startingOffsets", "earliest")
-          .option("kafka.isolation.level", "read_committed" if read_committed else "read_uncommitted")
-          .load())
-    return df.select("topic", "partition", "offset", "timestamp",
-                     F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
-
-
-def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Append records (``key`` and ``value`` as text) to a topic with an idempotent producer."""
-    (df.select(F.col("key").cast("string"), F.col("value").cast("string"))
-     .write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers)
-     .option("kafka.enable.idempotence", "true")
-     .option("topic", topic)
-     .save())
+    df = reader.format("kafka").options(**source_options(servers, topic, read_committed)).load()
+    kind = "string" if text else "binary"
+    return df.select("topic", "partition", "offset", "timestamp", F.col("key").cast(kind).alias("key"),
+                     F.col("value").cast(kind).alias("value"))
+
+
+def write_kafka(rows: DataFrame, servers: str) -> None:
+    """Append rows of ``topic``, ``key`` and ``value`` (text or bytes) to the topics that they name."""
+    rows.select("topic", "key", "value").write.format("kafka").options(**sink_options(servers)).save()
