@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyspan.llm.columns import named
+from keyspan.llm.near_duplicates import near_duplicates
+from keyspan.llm.storage import settle
 
 #: Relative standard deviation of the sketches, and how many of it an estimate may be off before it is trusted.
 DEVIATION, MARGIN = 0.1, 4
@@ -44,30 +46,52 @@ def widespread_lines(docs: DataFrame, text: str = "text", site: str = "source",
     return sure.unionAll(exact)
 
 
+def _without_found(text: Column) -> Column:
+    """The lines of a text but for those whose hashes are in ``_found``."""
+    return F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains("_found", _line_hash(line)), F.lit(False)))
+
+
+def _copied_texts(docs: DataFrame, held: DataFrame, key: str, text: str, most: float) -> DataFrame:
+    """``_copied_key, _copied``: digests of the texts that are boilerplate for over ``most`` and have a near copy.
+
+    Only such texts are compared, by SimHash. Rows that share key and text are one document.
+    """
+    body = F.col("_text")
+    mostly = (docs.select(named(key).alias("_id"), named(text).cast("string").alias("_text"))
+              .join(held, F.col("_id").eqNullSafe(F.col("_key")))
+              .filter(F.length(F.array_join(_without_found(body), "\n")) < (1 - most) * F.length(body))
+              .select(F.struct("_key", F.xxhash64(body).alias("digest")).alias("_row"), "_text"))
+    linked = near_duplicates(mostly, "_row", "_text").filter(F.col("_row") != F.col("component_id"))
+    return (linked.select(F.explode(F.array("_row", "component_id")).alias("_row"))
+            .groupBy(F.col("_row._key").alias("_copied_key")).agg(F.collect_set("_row.digest").alias("_copied")))
+
+
 def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
                             min_sites: int = 10, most: float = 0.5) -> DataFrame:
     """``docs`` with their boilerplate lines removed, and with ``n_lines`` and ``n_removed``.
 
-    A document of which boilerplate would be more than the share ``most`` of
-    its characters is a copy of a whole text rather than a text with
-    boilerplate around it; it stays as it is, for a step that compares
-    documents. Every row stays, a null text stays null with no lines, and the
-    order of lines is kept.
+    The lines of a text that was copied to many sites are widespread too, and
+    removing them would leave no copy of it. So a document stays as it is, for
+    a step that compares documents, if boilerplate is more than the share
+    ``most`` of its characters and another such document is a near copy of it.
+    Every row stays, a null text stays null with no lines, and the order of
+    lines is kept.
     """
     boilerplate = widespread_lines(docs, text, site, min_sites)
-    held = (docs.select(named(key).alias("_key"), F.explode(F.array_distinct(F.transform(
+    held = settle(docs.select(named(key).alias("_key"), F.explode(F.array_distinct(F.transform(
         _lines(named(text).cast("string")), _line_hash))).alias("line_hash"))
         .join(boilerplate, "line_hash").groupBy("_key").agg(F.collect_set("line_hash").alias("_found")))
-    lines, found = _lines(named(text).cast("string")), F.col("_found")
+    copied = _copied_texts(docs, held, key, text, most)
+    held = held.join(copied, F.col("_key").eqNullSafe(F.col("_copied_key")), "left").drop("_copied_key")
 
     # Keys may repeat: a row may meet the lines of another row of its key, which are boilerplate all the same.
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(found, _line_hash(line)), F.lit(False)))
+    body = named(text).cast("string")
+    whole = F.coalesce(F.array_contains("_copied", F.xxhash64(body)), F.lit(False))
     joined = (docs.join(held, named(key).eqNullSafe(F.col("_key")), "left")
-              .withColumn("_kept", F.when(found.isNotNull(), kept)))
-    shorter = F.array_join("_kept", "\n")
-    trimmed = F.col("_kept").isNotNull() & (F.length(shorter) >= (1 - most) * F.length(named(text)))
-    columns = [F.when(trimmed, shorter).otherwise(named(text)).alias(c) if c == text else named(c) for c in docs.columns
-               if c.lower() not in ("n_lines", "n_removed")]
-    total = F.coalesce(F.size(lines), F.lit(0)).cast("long")
+              .withColumn("_kept", F.when(F.col("_found").isNotNull() & ~whole, _without_found(body))))
+    trimmed = F.col("_kept").isNotNull()
+    columns = [F.when(trimmed, F.array_join("_kept", "\n")).otherwise(named(text)).alias(c) if c == text else named(c)
+               for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
+    total = F.coalesce(F.size(_lines(body)), F.lit(0)).cast("long")
     return joined.select(*columns, F.when(named(text).isNull(), 0).otherwise(total).cast("long").alias("n_lines"),
-                         F.when(trimmed, F.size(lines) - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"))
+                         F.when(trimmed, total - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"))
