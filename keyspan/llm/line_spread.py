@@ -1,8 +1,8 @@
 """Remove boilerplate lines: lines that stand on many different sites.
 
 A HyperLogLog sketch per line estimates the number of sites. Sketches merge in
-the aggregation, so a line on every page moves one sketch per task. Only lines
-whose estimate is too near the threshold to tell get an exact distinct count.
+the aggregation, so a line on every page moves one sketch per task. Lines
+whose estimate does not settle the matter get an exact distinct count.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from keyspan.llm.columns import named
 from keyspan.llm.near_duplicates import near_duplicates
 from keyspan.llm.storage import settle
 
-#: Relative standard deviation of the sketches, and how many of it an estimate may be off before it is trusted.
+#: Relative standard deviation of the sketches, and how many of it an estimate may be too high before it is trusted.
 DEVIATION, MARGIN = 0.1, 4
 
 
@@ -37,7 +37,8 @@ def widespread_lines(docs: DataFrame, text: str = "text", site: str = "source",
              .select("site", _line_hash(F.col("line")).alias("line_hash"))
              .filter(F.col("line_hash").isNotNull() & F.col("site").isNotNull()))
     spread = lines.groupBy("line_hash").agg(F.approx_count_distinct("site", DEVIATION).alias("sites"))
-    low, high = min_sites / (1 + MARGIN * DEVIATION), min_sites / (1 - MARGIN * DEVIATION)
+    # Sites may share registers: of ten, an estimate under 8 comes once in 400 lines, and under 5 once in 100 million.
+    low, high = min_sites / 2, min_sites / (1 - MARGIN * DEVIATION)
     likely = spread.filter(F.col("sites") >= low)
     sure = likely.filter(F.col("sites") > high).select("line_hash")
     unsure = likely.filter(F.col("sites") <= high).select("line_hash")
