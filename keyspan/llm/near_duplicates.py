@@ -51,12 +51,12 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataFrame:
-    """``docs`` with ``fingerprint``, the SimHash of the lower-cased text's word shingles."""
+def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3, name: str = "fingerprint") -> DataFrame:
+    """``docs`` with the column ``name``, the SimHash of the lower-cased text's word shingles."""
     def prepare():
         return lambda texts: [[fingerprint(raw, shingle) for raw in as_bytes(texts)]]
 
-    return add_columns(docs, "fingerprint bigint", prepare, named(text).cast("string"))
+    return add_columns(docs, f"{name} bigint", prepare, named(text).cast("string"))
 
 
 def join_matches(count: int, left: np.ndarray, right: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
@@ -170,8 +170,12 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Rows that share key and text count as one document. A document without a
     key stays, since no other can be named in its place.
     """
-    others = (near_duplicates(docs, key, text, shingle, radius)
-              .filter(named(key) != F.col("component_id")).select(named(key).alias("_dropped")).distinct())
-    kept = docs.join(others, named(key) == F.col("_dropped"), "left_anti")
-    repeated = not docs.groupBy(named(key)).count().filter("count > 1").isEmpty()
-    return kept.dropDuplicates([key, text]) if repeated else kept
+    others = (near_duplicates(docs, key, text, shingle, radius).filter(named(key) != F.col("component_id"))
+              .select(named(key).alias("_dropped"), F.col("fingerprint").alias("_dropped_print")).distinct())
+    same_key = named(key) == F.col("_dropped")
+    if docs.groupBy(named(key)).count().filter("count > 1").isEmpty():
+        return docs.join(others, same_key, "left_anti")
+    # Different texts may share a key, and only the near copy among them goes.
+    prints = with_fingerprints(docs, text, shingle, "_print")
+    kept = prints.join(others, same_key & (F.col("_print") == F.col("_dropped_print")), "left_anti")
+    return kept.select(*[named(c) for c in docs.columns]).dropDuplicates([key, text])
