@@ -71,9 +71,9 @@ def linked_parts(text: str, single: list[tuple[int, int, str]], reach: int) -> l
     """
     identifiers = [s for s in single if s[2] == "access"]
     secrets = [s for s in single if s[2] == "assign"]
-    if not identifiers and not secrets:
-        return []
     endpoints = [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    if not identifiers and not endpoints:
+        return []
     taken = _Places([*single, *endpoints])
     partners, owners = _Places([*identifiers, *endpoints]), _Places([*identifiers, *secrets])
     weak = [(*m.span(), "candidate") for m in _CANDIDATE.finditer(text)
