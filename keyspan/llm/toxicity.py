@@ -2,16 +2,15 @@
 
 Both models count after how many different words an expression stands in texts
 of their label, so copies of a text add nothing. Word pairs back off to words,
-and words to counts over all documents of the corpus, which the models share:
-where neither label has seen an expression, both give it the same chance
-and it does not sway the score. Toxic remarks are
-short, so the log-likelihoods are compared per word of each passage, and
+and words to counts over all documents of the corpus, which the models share.
+For a word that no training text has, the shared chance is a factor of both
+models and cancels out, so only the counts of the training texts' words are
+kept, and the sum of all others. Toxic remarks are short, so the log-likelihoods are compared per word of each passage, and
 the most suspicious passages count beside the whole text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -27,11 +26,9 @@ from keyspan.llm.words import plain_words
 #: What may be taken off each expression's count; expressions with no more than that are left to the shared
 #: counts. Small samples need a small discount, and large ones, where chance brings higher counts, a larger one.
 DISCOUNTS = (0.75, 2, 4, 8, 16, 32)
-#: Training texts that a word must be in to be told from others.
-LEAST_TEXTS = 3
 #: Lengths of passages in words.
 PASSAGES = (1, 4, 12)
-#: Bits of a hash that tells preceding words apart.
+#: Bits of a hash that tells preceding words apart, at most; a very large vocabulary leaves fewer of a code's 63.
 CONTEXT_BITS = 24
 #: Parts of the training rows; each is scored by models of the others to fit the final score.
 FOLDS = 3
@@ -70,7 +67,8 @@ class TrainingText:
     def __init__(self, words: list[bytes], vocabulary: dict[bytes, int]):
         size = len(vocabulary) + 1
         self.ids = numbered(words, vocabulary)
-        before = np.fromiter((crc32(w) & ((1 << CONTEXT_BITS) - 1) for w in words), np.int64, len(words))
+        mask = (1 << min(CONTEXT_BITS, 63 - 2 * size.bit_length())) - 1
+        before = np.fromiter((crc32(w) & mask for w in words), np.int64, len(words))
         before = np.append([0, 0], before)
         self.words = np.unique(before[1:-1] * size + self.ids) if len(words) else self.ids
         self.pairs = np.unique((before[1:-2] * size + self.ids[:-1]) * size + self.ids[1:]) if len(words) else self.ids
@@ -173,14 +171,17 @@ def numbered(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
 
 
 def document_counts(docs: DataFrame, vocabulary: dict[bytes, int], text: str) -> np.ndarray:
-    """In how many of all documents each word of the vocabulary, or any other word, occurs."""
+    """In how many of all documents each word of the vocabulary occurs, and last the sum of that over all other words."""
     size = len(vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for raw in as_bytes(batch.column(0)):
-                counts[np.unique(word_numbers(raw, vocabulary))] += 1
+                different = set(plain_words(raw))
+                known = [vocabulary[w] for w in different if w in vocabulary]
+                counts[known] += 1
+                counts[-1] += len(different) - len(known)
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["word", "n"])
 
@@ -216,8 +217,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return ToxicityModel({}, None, None, base)
 
     texts = [r["text"].encode() for r in rows]
-    seen = Counter(word for raw in texts for word in set(plain_words(raw)))
-    vocabulary = {word: i for i, word in enumerate(sorted(w for w, n in seen.items() if n >= LEAST_TEXTS))}
+    vocabulary = {word: i for i, word in enumerate(sorted({word for raw in texts for word in plain_words(raw)}))}
     counts = document_counts(docs, vocabulary, text) + 0.5
     shared = counts / counts.sum()
 

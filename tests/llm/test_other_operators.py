@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keyspan.llm.packing import BestFit, cut, default_tokenizer, pack_documents
-from keyspan.llm.toxicity import score_toxicity, train
+from keyspan.llm.toxicity import document_counts, score_toxicity, train
 from keyspan.llm.url_rules import Rule, judge_urls, prune
 from keyspan.llm.vector_search import integer_vectors, top_inner_products
 from keyspan.llm.warc import derivatives, sha1_digest, write_warc
@@ -108,6 +108,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.toxicity for r in score_toxicity(frame, none).collect()} == {0.0}
 
 
+def test_document_counts_cover_every_word(spark):
+    frame = spark.createDataFrame([("a b b c",), ("a d",), (None,), ("e f a",)], "text string")
+    assert document_counts(frame, {b"a": 0, b"b": 1}, "text").tolist() == [3, 1, 4]
+
+
+def test_rare_words_of_training_texts_sway_the_score(spark):
+    # "blorg" is an invented insult, which stands in two of the made-up texts.
+    rnd = random.Random(4)
+    rows = [(i, " ".join(rnd.choices([f"w{j}" for j in range(40)], k=20) + ["snarf snarf"] * (i % 2)), i % 2)
+            for i in range(200)]
+    rows += [(1001, "w1 blorg w2 snarf", 1), (1003, "w3 blorg w4 snarf", 1)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert model.score(b"w5 blorg w6") > model.score(b"w5 unseen w6")
+
+
 def test_archive_records_refer_to_their_response(spark, scratch):
     page = "<title>A &amp; B</title><p>One<br>two</p><script>no()</script>"
     block = f"HTTP/1.1 200 OK\r\nServer: test\r\nContent-Type: text/html\r\n\r\n{page}".encode()
