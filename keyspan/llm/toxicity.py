@@ -17,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyspan.llm.columns import add_columns, as_bytes, named
@@ -192,6 +192,13 @@ def document_counts(docs: DataFrame, vocabulary: dict[bytes, int], text: str) ->
     return counts
 
 
+def label_sample(labelled: DataFrame, sample: int) -> DataFrame:
+    """At most ``sample`` rows of each label, by a hash of ``key``; a task sends on no more than that."""
+    first, second = (labelled.filter(F.col("toxic") == value).orderBy(F.xxhash64("key"), "key").limit(sample)
+                     for value in (0, 1))
+    return first.unionAll(second)
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           sample: int = 3000) -> ToxicityModel:
     """A model from the documents that ``labels`` (``key``, ``label`` 0 or 1) covers.
@@ -201,14 +208,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     The share of each label among all labels sets how likely it is beforehand.
     Rows with a null key, label or text are not learned from.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
     labelled = (labels.select(named(key).alias("key"), named(label).cast("int").alias("toxic"))
                 .filter("key IS NOT NULL AND toxic IN (0, 1)").distinct())
     total = dict(labelled.groupBy("toxic").count().collect())
-    chosen = (labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample)
-              .select("key", "toxic"))
     rows = (docs.select(named(key).alias("key"), named(text).cast("string").alias("text"))
-            .filter("text IS NOT NULL").join(F.broadcast(chosen), "key")  # twice ``sample`` rows at most
+            .filter("text IS NOT NULL").join(F.broadcast(label_sample(labelled, sample)), "key")  # twice ``sample`` rows at most
             .select("key", "text", "toxic").collect())
     rows.sort(key=lambda r: (r["key"], r["text"], r["toxic"]))
     toxic = np.array([r["toxic"] for r in rows], bool)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keyspan.llm.packing import BestFit, cut, default_tokenizer, pack_documents
-from keyspan.llm.toxicity import document_counts, score_toxicity, train
+from keyspan.llm.toxicity import document_counts, label_sample, score_toxicity, train
 from keyspan.llm.url_rules import Rule, judge_urls, prune
 from keyspan.llm.vector_search import integer_vectors, top_inner_products
 from keyspan.llm.warc import derivatives, sha1_digest, write_warc
@@ -113,6 +113,14 @@ def test_document_counts_cover_every_word(spark):
     assert document_counts(frame, {b"a": 0, b"b": 1}, "text").tolist() == [3, 1, 4]
 
 
+def test_label_sample_sorts_no_whole_label(spark):
+    labelled = spark.range(9000).select(F.col("id").alias("key"), (F.col("id") % 3 == 0).cast("int").alias("toxic"))
+    found = label_sample(labelled, 2000)
+    assert dict(found.groupBy("toxic").count().collect()) == {0: 2000, 1: 2000}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 2 and "Window" not in plan
+
+
 def test_rare_words_of_training_texts_sway_the_score(spark):
     # "blorg" is an invented insult, which stands in two of the made-up texts.
     rnd = random.Random(4)
