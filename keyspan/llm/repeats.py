@@ -1,10 +1,9 @@
-"""Remove word sequences that already stand in an earlier document, by partitioned suffix trees.
+"""Remove word sequences that already stand in an earlier document, by sorted hashes of word runs.
 
-The suffixes of all documents, cut at the repeat length, are split by their
-first words. A group of suffixes that is too large for memory is split by a
-longer prefix. Each group is then one subtree: sorting its suffixes puts those
-under one deep node, a repeated sequence, side by side. Every suffix there but
-those of the least document starts a repeat.
+The runs of the repeat length of all documents are split by their first
+words. A group of runs that is too large for memory is split by a hash of all
+their words. Sorting the hashes of a group puts equal runs side by side. Every
+run there but those of the least document is a repeat.
 
 A suffix travels as a 64-bit label of its words and not as text. Copies within
 a task are settled there, so a passage of very many documents sends one
