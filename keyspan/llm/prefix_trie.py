@@ -31,7 +31,8 @@ def _digest(*parts: Column) -> Column:
     return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
 
 
-ROOT = F.unhex(F.lit("00" * 16))
+def root_name() -> Column:
+    return F.unhex(F.lit("00" * 16))
 
 
 def number_turns(rows: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -76,7 +77,7 @@ def prefix_names(turns: DataFrame, levels: int = LEVELS) -> DataFrame:
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cuts = runs.select(*turns.columns, *[F.last(f"_run_{k}", ignorenulls=True).over(so_far).alias(f"_run_{k}")
                                          for k in range(levels)])
-    top = first = ROOT
+    top = first = root_name()
     if not turns.filter(at + 1 >= size).isEmpty():
         stretches = settle(runs.filter(F.col(f"_run_{levels}").isNotNull()).select(
             "conversation", F.floor(at / size).alias("at"), F.col(f"_run_{levels}").alias("content")))
@@ -84,7 +85,7 @@ def prefix_names(turns: DataFrame, levels: int = LEVELS) -> DataFrame:
         for name, whole in (("_top", F.floor((at + 1) / size)), ("_first", F.floor(at / size))):
             cuts = cuts.withColumn("_whole", whole).join(tops.withColumnRenamed("name", name), ["conversation", "_whole"],
                                                          "left").drop("_whole")
-        top, first = F.coalesce("_top", ROOT), F.coalesce("_first", ROOT)
+        top, first = F.coalesce("_top", root_name()), F.coalesce("_first", root_name())
     cuts = cuts.withColumn("name", top).withColumn("_first", first)
     for k in reversed(range(levels)):
         below = (at + 1).bitwiseAND(1 << k) != 0
@@ -115,7 +116,7 @@ def subtree_totals(nodes: DataFrame, places: DataFrame, values: list[str]) -> Da
         nodes = settle(nodes.join(grafted, "name", "left").select(
             "name", "above", "depth", "member", *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values]))
         span *= 2
-    root = nodes.filter("depth = 1").agg(*sums).select(ROOT.alias("name"), *[F.coalesce(v, F.lit(0)).alias(v) for v in values])
+    root = nodes.filter("depth = 1").agg(*sums).select(root_name().alias("name"), *[F.coalesce(v, F.lit(0)).alias(v) for v in values])
     return nodes.select("name", *values).unionAll(root)
 
 
@@ -143,7 +144,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     places = settle(prefix_names(sequences).select("conversation", (F.col("at") + 1).alias("depth"), "name", "above", "chars"))
 
     everyone = ids.agg(F.min("conversation").alias("member"), F.count("*").alias("n_convs")).filter("n_convs > 0").select(
-        ROOT.alias("name"), F.lit(None).cast("binary").alias("above"), F.lit(0).cast("long").alias("depth"), "member",
+        root_name().alias("name"), F.lit(None).cast("binary").alias("above"), F.lit(0).cast("long").alias("depth"), "member",
         "n_convs", F.lit(0).alias("chars"))
     nodes = settle(places.groupBy("name").agg(
         F.first("above").alias("above"), F.first("depth").alias("depth"), F.min("conversation").alias("member"),
@@ -159,7 +160,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     totals = subtree_totals(settle(shared), places.select("conversation", "depth", "name"), ["leaves", "saved"])
 
     last = places.groupBy("conversation").agg(F.max_by("name", "depth").alias("name"))
-    ends = settle(ids.join(last, "conversation", "left").select(F.coalesce("name", ROOT).alias("name"),
+    ends = settle(ids.join(last, "conversation", "left").select(F.coalesce("name", root_name()).alias("name"),
                                                                 F.col("conversation").alias("number")))
     parents = nodes.select(F.col("name").alias("above"), F.col("member").alias("parent_conv_id"))
     own_leaves = F.when(F.col("depth") == 0, F.col("leaves")).otherwise(0)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyspan.llm.alignment import align_and_score
 from keyspan.llm.credentials import find_credentials
 from keyspan.llm.decontaminate import find_passages
 from keyspan.llm.line_spread import remove_widespread_lines
@@ -100,3 +103,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pack_documents(docs, default_tokenizer(), size=2048, end=0)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how the tokens of two public tokenizers meet and how common its linked ids are in the corpus."""
+    files = os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return align_and_score(docs, f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
