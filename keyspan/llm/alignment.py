@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -60,10 +61,16 @@ def _loaded(byte_level: str, pieces: str):
     return first, first_bytes, second, second_bytes, {}, {}
 
 
-def common_groups(first: Sequence[bytes], second: Sequence[bytes]) -> list[tuple[int, int]]:
-    """Up to which token of each the texts can be cut, for all places where tokens of both end."""
-    _, a, b = np.intersect1d(np.cumsum([len(t) for t in first]), np.cumsum([len(t) for t in second]), return_indices=True)
-    return [*zip((a + 1).tolist(), (b + 1).tolist(), strict=True)]
+def common_cuts(first: Sequence[bytes], second: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+    """After how many tokens of each both end at the same byte."""
+    end, other_end, j = 0, 0, 0
+    for i, token in enumerate(first, 1):
+        end += len(token)
+        while other_end < end:
+            other_end += len(second[j])
+            j += 1
+        if other_end == end:
+            yield i, j
 
 
 class Aligner:
@@ -108,20 +115,20 @@ class Aligner:
         whole = b" " + part.encode()
         if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
             return None
-        if len(a) == 1 or len(b) == 1:
-            cuts = [(len(a), len(b))]
-        else:
-            cuts = common_groups(a_bytes, b_bytes)
-        groups, links, n_links, i, j = [], [], 0, 0, 0
-        for to_a, to_b in cuts:
+        groups, links, n_links, i, j = [], array("q"), 0, 0, 0
+        for to_a, to_b in common_cuts(a_bytes, b_bytes):
             left, right = a[i:to_a], b[j:to_b]
-            groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
+            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
             n_links += len(left) * len(right)
-            right = Counter(right)
-            links += [(x * self.size + y, n * m) for x, n in Counter(left).items() for y, m in right.items()]
+            if len(left) > 1 and len(right) > 1:
+                times = Counter(right)
+                links.extend(v for x, n in Counter(left).items() for y, m in times.items() for v in (x * self.size + y, n * m))
+            else:
+                for x in left:
+                    for y in right:
+                        links.extend((x * self.size + y, 1))
             i, j = to_a, to_b
-        return (";".join(groups), np.array([len(a), len(b), len(cuts), n_links], np.int64).tobytes(),
-                np.array(links, np.int64).tobytes())
+        return ";".join(groups), array("q", (len(a), len(b), len(groups), n_links)).tobytes(), links.tobytes()
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
