@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from keyspan.functions.columns import epoch_ms, payload_event_id, utc_hour
 from keyspan.operators.dedupe import dedupe, flag_duplicates, stream_time, window_bounds
-from keyspan.operators.ledger import merge_ledger, next_batch_id, prune_ledger, sightings
+from keyspan.operators.ledger import prune_ledger, sightings
 from keyspan.operators.nearest import nearest_sightings
 from keyspan.plans.common import DURATION_MS, RETENTION_MS, input_topic, table
 from keyspan.sources.records import RECORD_SCHEMA
-from keyspan.sources.topics import fan_out, new_run_dir, publish_atomic, read_topic_folder
+from keyspan.sources.topics import new_run_dir, publish_atomic, read_topic_folder
+from keyspan.sources.versions import VersionedTables
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 LEDGER_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("id", StringType()),
@@ -47,16 +48,23 @@ def project_dedupe(records: DataFrame, duration_ms: int = DURATION_MS,
 
 
 def dedupe_topic(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
-                 retention_ms: int = RETENTION_MS) -> DataFrame:
-    """The dedupe job: kept records go to an output topic folder and an intermediate
-    topic folder; every sighting goes to the ledger. Returns the committed output."""
+                 retention_ms: int = RETENTION_MS, output: str | None = None) -> DataFrame:
+    """The dedupe job: kept records go to the output topic and an intermediate topic,
+    every sighting to the ledger. Returns the committed output.
+
+    The three are the tables ``topic-output``, ``rekeyed-topic`` and ``sightings`` in
+    ``output`` (:class:`keyspan.sources.versions.VersionedTables`), by default a new folder. They
+    are committed together. Running the job again into an ``output`` that has
+    them adds no copy.
+    """
     window_bounds(duration_ms)
-    raw = input_topic(spark, folder, distinct=False)
     run = new_run_dir(spark, "dedupe_topic")
-    kept = project_dedupe(raw, duration_ms, retention_ms, stage_dir=f"{run}/stage")
-    fan_out(kept, [f"{run}/topic-output", f"{run}/rekeyed-topic"])
-    publish_atomic(sightings(raw), f"{run}/sightings")
-    return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
+    tables = VersionedTables(spark, output or f"{run}/output")
+    if not tables.has(0):
+        raw = input_topic(spark, folder, distinct=False)
+        kept = project_dedupe(raw, duration_ms, retention_ms, stage_dir=f"{run}/stage")
+        tables.commit(0, add={"topic-output": kept, "rekeyed-topic": "topic-output", "sightings": sightings(raw)})
+    return tables.read("topic-output", RECORD_SCHEMA, version=0)
 
 
 def flag_topic_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,45 +218,6 @@ def approx_distinct_ids(spark: SparkSession, folder: str, rsd: float = 0.01) ->
             .agg(F.approx_count_distinct("value", rsd).cast("long").alias("distinct_ids")))
 
 
-def restored_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (partition, id, t) sightings of the earlier run, t in ms, batch ids ignored."""
-    prior = table(spark, folder, "prior_sightings")
-    return prior.select("partition", "id", epoch_ms("t").alias("t")).distinct()
-
-
-def dedupe_incremental(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
-                       retention_ms: int = RETENTION_MS) -> DataFrame:
-    """Dedupe the topic against itself and the earlier run's ledger.
-
-    The batch's own sightings are appended to a ledger folder under the next
-    batch id, and the restored ledger is read only from the earlier run, so a
-    retried batch never sees its own sightings.
-    """
-    raw = input_topic(spark, folder, distinct=False)
-    prior = table(spark, folder, "prior_sightings")
-    context = restored_ledger(spark, folder)
-    run = new_run_dir(spark, "dedupe_incremental")
-    kept = dedupe(raw, "value", "timestamp", ["offset"], duration_ms, scope=["partition"],
-                  retention_ms=retention_ms, context=context, stage_dir=f"{run}/stage", exact_repeats=True)
-    publish_atomic(kept, f"{run}/topic-output")
-    batch = prior.agg(F.max("batch_id")).first()[0]
-    batch = 0 if batch is None else int(batch) + 1
-    new = sightings(raw).select("partition", "id", "t")
-    publish_atomic(new, f"{run}/sightings", batch_id=batch)
-    return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
-
-
-def merge_sightings_ledger(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The next ledger: earlier sightings plus this topic's, each triple with its first batch id."""
-    prior = table(spark, folder, "prior_sightings")
-    new = sightings(input_topic(spark, folder, distinct=False))
-    b = F.lit(int(batch_id)).cast("long") if batch_id is not None else next_batch_id(prior)
-    merged = merge_ledger(prior, new, b)
-    run = new_run_dir(spark, "merge_sightings_ledger")
-    publish_atomic(merged, f"{run}/ledger")
-    return spark.read.parquet(f"{run}/ledger").select("partition", "id", "t", "batch_id")
-
-
 def prune_sightings_ledger(spark: SparkSession, folder: str, retention_ms: int = RETENTION_MS) -> DataFrame:
     """The earlier run's ledger cut to the retention behind each partition's newest sighting."""
     return prune_ledger(table(spark, folder, "prior_sightings"), retention_ms).select(
@@ -371,35 +340,6 @@ SELECT value, count(*) AS kept FROM f WHERE NOT is_duplicate AND value IS NOT NU
 GROUP BY 1 HAVING count(*) >= 2
 """)
 
-INCREMENTAL_DEDUPE_SQL = """
-WITH r AS (SELECT DISTINCT * FROM topic_records),
-l AS (SELECT DISTINCT "partition", id, epoch_ms(t) AS t FROM prior_sightings),
-lm AS (SELECT "partition", max(t) AS lt FROM l GROUP BY 1),
-s AS (
-  SELECT r.*, epoch_ms(r."timestamp") AS t,
-         greatest(lm.lt, max(CASE WHEN r.value IS NOT NULL THEN epoch_ms(r."timestamp") END) OVER (
-           PARTITION BY r."partition" ORDER BY r."offset"
-           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS st
-  FROM r LEFT JOIN lm ON lm."partition" = r."partition")
-SELECT topic, "partition", "offset", "timestamp", key, value, producer_id FROM s a
-WHERE a.value IS NULL OR NOT (
-  EXISTS (SELECT 1 FROM s b WHERE b."partition" = a."partition" AND b.value = a.value
-          AND b."offset" < a."offset" AND b.t BETWEEN a.t - 150000 AND a.t + 150000
-          AND (a.st IS NULL OR b.t >= a.st - 3600000))
-  OR EXISTS (SELECT 1 FROM l b WHERE b."partition" = a."partition" AND b.id = a.value
-          AND b.t BETWEEN a.t - 150000 AND a.t + 150000
-          AND (a.st IS NULL OR b.t >= a.st - 3600000)))
-"""
-
-MERGED_LEDGER_SQL = """
-WITH b AS (SELECT max(batch_id) + 1 AS b FROM prior_sightings),
-n AS (SELECT DISTINCT "partition", value AS id, "timestamp" AS t FROM topic_records WHERE value IS NOT NULL)
-SELECT "partition", id, t, min(batch_id) AS batch_id FROM (
-  SELECT "partition", id, t, batch_id FROM prior_sightings
-  UNION ALL SELECT n."partition", n.id, n.t, b.b FROM n, b) u
-GROUP BY 1, 2, 3
-"""
-
 PRUNED_LEDGER_SQL = """
 WITH m AS (SELECT "partition", max(epoch_ms(t)) AS mt FROM prior_sightings GROUP BY 1)
 SELECT p."partition", p.id, p.t, min(p.batch_id) AS batch_id

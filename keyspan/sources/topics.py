@@ -90,6 +90,11 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(path)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    return _Fs(spark, path).children(path)
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the caller created earlier in the same run."""
     fs = _Fs(spark, path)

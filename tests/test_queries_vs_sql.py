@@ -6,6 +6,7 @@ import pytest
 
 from keyspan.plans import events_jobs as E
 from keyspan.plans import join_jobs as J
+from keyspan.plans import ledger_jobs
 from keyspan.plans import log_jobs as L
 from keyspan.plans import order_jobs as O
 from keyspan.plans import topic_dedupe as T
@@ -25,8 +26,8 @@ JOBS = {
     "resends_by_account": (T.resends_by_account, T.RESENDS_BY_ACCOUNT_SQL),
     "compare_dedupe_durations": (T.compare_dedupe_durations, T.COMPARED_DURATIONS_SQL),
     "dedupe_delay_profile": (T.dedupe_delay_profile, T.DELAY_PROFILE_SQL),
-    "dedupe_incremental": (T.dedupe_incremental, T.INCREMENTAL_DEDUPE_SQL),
-    "merge_sightings_ledger": (T.merge_sightings_ledger, T.MERGED_LEDGER_SQL),
+    "dedupe_incremental": (ledger_jobs.dedupe_incremental, ledger_jobs.INCREMENTAL_DEDUPE_SQL),
+    "merge_sightings_ledger": (ledger_jobs.merge_sightings_ledger, ledger_jobs.MERGED_LEDGER_SQL),
     "prune_sightings_ledger": (T.prune_sightings_ledger, T.PRUNED_LEDGER_SQL),
     "read_topic_records": (L.read_topic_records, L.DISTINCT_RECORDS_SQL),
     "inspect_records": (L.inspect_records, L.INSPECT_SQL),
