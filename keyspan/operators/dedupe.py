@@ -17,35 +17,31 @@ form needs no iteration and no user-defined function.
 
 How it runs
 -----------
+Records of one id and one millisecond look at the same stretch of time, so the
+earliest arrival in it is found once for all of them. Sightings are first
+reduced to one narrow row for each (scope, id, millisecond), combined before they
+are shuffled. However many copies an id has, a window group then holds no more
+rows than the duration has milliseconds.
+
 Time is cut into cells of ``G = D + 1`` ms. The look-up interval
-``[lo, hi] = [r.t - L, r.t + R]`` (``G`` points) always ends at or after the
+``[lo, hi] = [t - L, t + R]`` (``G`` points) always ends at or after the
 last point of ``cell(lo)`` and never reaches past ``cell(lo) + 1``, so
 
     min arrival among b in [lo, hi] = min(suffix-min of cell(lo) from lo,
                                           prefix-min of cell(lo)+1 up to hi).
 
-Every sighting is emitted twice as a narrow row (into its own cell, and into
-the previous cell as its right neighbour) and every record once as a query row
-keyed by ``cell(lo)``. One shuffle on (scope, id, cell) and two running
-``min`` windows (each a single incremental pass, unlike a sliding range frame)
-answer all queries in place, so the wide record columns cross the network once
-and are never joined back. Text ids are compared by their SHA-256 digests, so a
-long text crosses it once, too. A hot id is split by time cell, so no task holds
-more than two cells of one id.
-
-Retention can only raise ``lo``. When the raised interval ends inside
-``cell(lo)`` (records between ``RET - L`` and ``RET + R`` behind stream time)
-the two-window answer is not exact; those few records are resolved by a band
-join against the sightings of the same (scope, id, cell). With a stage folder
-the stream-time stage is written once, the exact pass reads it, and the
-records needing it are measured first: none skips the pass, a set estimated
-under 64 MiB is broadcast to the sightings scan, a larger one shuffles. Records more than ``RET + R`` behind
-stream time find no counted sighting and pass without comparison.
-
-When the arrival order starts with the event time itself, every earlier
-arrival is also earlier in time, so only the previous arrival of the id
-matters: that case runs as a ``lag`` over wide time cells (see
-:func:`_flag_time_ordered`).
+Two running ``min`` windows over (scope, id, cell) give it. Only where it is
+earlier than some record of that millisecond is it joined back to the records, so
+most records have no partner, and a small set of repeats is broadcast by adaptive
+execution without moving the records at all. Text ids are compared by their
+SHA-256 digests.
+
+Retention raises ``lo`` for records that come late by about the retention. Their
+intervals can have any length up to ``G``, so each is put together from blocks of
+1, 2, 4, ... ms whose earliest arrivals are aggregated beforehand
+(:func:`_earliest_between`). Records further behind stream time find no counted
+sighting and pass without comparison. With a stage folder the records are written
+once with their stream time, and all steps read that table.
 """
 
 from __future__ import annotations
@@ -60,12 +56,7 @@ from keyspan.functions.columns import col, epoch_ms, floor_div
 from keyspan.operators.running import DEFAULT_CHUNK_SPAN, chunk_of, join_on_keys, prior_max
 
 DEFAULT_DURATION_MS = 300_000
-# the late-by-about-the-retention queries are broadcast to the sightings scan only
-# when their ids plus fixed-width columns are estimated below this many bytes
-BROADCAST_QUERY_BYTES = 64 * 1024 * 1024
-QUERY_ROW_BYTES = 64
 DEFAULT_RETENTION_MS = 3_600_000
-_MIN_LONG = -(1 << 63)
 
 _T = "__ks_t"
 _ID = "__ks_id"
@@ -80,7 +71,12 @@ _K = "__ks_cell"
 _ROLE = "__ks_role"
 _PA = "__ks_pa"
 _PB = "__ks_pb"
-_FB = "__ks_fallback"
+_FIRST = "__ks_first"
+_LAST = "__ks_last"
+_EARLIEST = "__ks_earliest"
+_PROBE = "__ks_probe"
+_LATE = "__ks_late"
+_SPREAD = "__ks_spread"
 
 _LEFT, _RIGHT, _QUERY = 1, 2, 3
 
@@ -148,23 +144,18 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         df = df.distinct()
     id_type = df.select(col(id)).schema[0].dataType
     compared = _compact(col(id), id_type)
-    # an id column that is compared as it is travels once, as the partition key
-    id_col = id if isinstance(id, str) and not isinstance(id_type, (StringType, BinaryType)) else None
-
     with_ctx = context is not None
     seq_fields = ([F.col(_PHASE)] if with_ctx else []) + list(order_cols)
-    base = df.withColumn(_T, _resolve_ts(df, ts)).withColumn(_ID, compared)
-    if with_ctx:
-        base = base.withColumn(_PHASE, F.lit(1))
-    if len(seq_fields) == 1:
-        base = base.withColumn(_SEQ, seq_fields[0])
-    else:
-        base = base.withColumn(_SEQ, F.struct(*[c.alias(f"s{i}") for i, c in enumerate(seq_fields)]))
 
-    if (retention_ms is None and not with_ctx and isinstance(ts, str) and isinstance(order[0], str)
-            and order[0] == ts):
-        return _flag_time_ordered(base, scope, user_cols, id_col, look_back, cell, out)
+    def prepared(frame: DataFrame) -> DataFrame:
+        frame = frame.withColumn(_T, _resolve_ts(frame, ts)).withColumn(_ID, compared)
+        if with_ctx:
+            frame = frame.withColumn(_PHASE, F.lit(1))
+        if len(seq_fields) == 1:
+            return frame.withColumn(_SEQ, seq_fields[0])
+        return frame.withColumn(_SEQ, F.struct(*[c.alias(f"s{i}") for i, c in enumerate(seq_fields)]))
 
+    base = prepared(df)
     ctx = None
     if with_ctx:
         null_order = [F.lit(None).cast(df.select(o).schema[0].dataType) for o in order_cols]
@@ -197,163 +188,107 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
             ctx = join_on_keys(ctx, newest, scope).where(F.col(_T) >= F.col(_NEWEST) - retention_ms).drop(_NEWEST)
             records = (join_on_keys(records, newest, scope)
                        .withColumn(_S, F.greatest(_S, _NEWEST)).drop(_NEWEST))
-        lo = F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms)))
-    else:
-        lo = F.col(_T) - look_back
-    probe = (F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
-             & (F.col(_LO) <= F.col(_HI)))
-    records = (records.withColumn(_LO, lo).withColumn(_HI, F.col(_T) + look_ahead)
-               .withColumn("__ks_probe", F.coalesce(probe, F.lit(False))))
-    narrow = None
-    if retention_ms is not None:
-        # the raised interval ends inside cell(lo): the two windows cannot answer it
-        narrow = F.col("__ks_probe") & (F.col(_HI) < (floor_div(F.col(_LO), cell) + 1) * F.lit(cell) - 1)
-        records = records.withColumn(_FB, narrow)
+        records = records.withColumn(_LO, F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms))))
         if stage_dir is not None:
             records.write.mode("errorifexists").parquet(stage_dir)
             records = df.sparkSession.read.parquet(stage_dir)
-
-    answered = _answer_by_windows(records, ctx, scope, user_cols, id_col, cell)
-    found = F.least(F.col("__ks_suf"), F.col("__ks_pre")) < F.col(_SEQ)
-    verdict = F.col("__ks_probe") & F.coalesce(found, F.lit(False))
-    restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
+        sighted = records
+    else:
+        records = records.withColumn(_LO, F.col(_T) - look_back)
+        # repeats change neither the first nor the last arrival
+        sighted = prepared(raw).withColumn(_LO, F.col(_T) - look_back)
+    records = records.withColumn(_HI, F.col(_T) + look_ahead)
+    known = F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
+    late = F.coalesce(F.col(_LO) > F.col(_T) - look_back, F.lit(False))
+
+    seen = sighted.where(known).select(*scope, _ID, _T, _SEQ, F.when(~late, F.col(_SEQ)).alias(_LAST))
+    if with_ctx:
+        seen = seen.unionByName(ctx.select(*scope, _ID, _T, _SEQ), allowMissingColumns=True)
+    seen = seen.groupBy(*scope, _ID, _T).agg(F.min(_SEQ).alias(_FIRST), F.max(_LAST).alias(_LAST))
+    repeated = (_earliest_around(seen, scope, look_back, look_ahead, cell).where(F.col(_EARLIEST) < F.col(_LAST))
+                .select(*scope, _ID, _T, _EARLIEST))
+    usual = records if retention_ms is None else records.where(~late)
+    flagged = _compared(usual, repeated, [*scope, _T], user_cols, out)
     if retention_ms is None:
-        return answered.select(*restored, verdict.alias(out))
-
-    main = answered.where(~F.col(_FB)).select(*restored, verdict.alias(out))
-    broadcast_queries = False
-    if stage_dir is not None:
-        # on the staged table the size of the exact pass is a cheap filtered aggregate
-        size = records.where(F.col(_FB)).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.octet_length(F.col(_ID).cast("string"))).alias("id_bytes")).first()
-        if size["rows"] == 0:
-            return main
-        est_bytes = int(size["id_bytes"] or 0) + QUERY_ROW_BYTES * int(size["rows"])
-        broadcast_queries = est_bytes <= BROADCAST_QUERY_BYTES
-    exact = _answer_narrow(records.where(F.col(_FB)), records, ctx, scope, cell, broadcast_queries)
-    return main.unionByName(exact.select(*user_cols, F.col("__ks_hit").alias(out)))
-
-
-TIME_ORDERED_CELLS = 8
-
-
-def _flag_time_ordered(base: DataFrame, scope: list[str], user_cols: list[str], id_col: str | None,
-                       look_back: int, cell: int, out: str) -> DataFrame:
-    """The rule when arrival order starts with the event time itself.
-
-    Every earlier arrival then has an earlier or equal time, so the look-ahead
-    never applies and a record is a duplicate exactly when the previous
-    arrival with its id lies within the look-back: a ``lag`` instead of a
-    range search. Time is cut into wide cells (``TIME_ORDERED_CELLS`` window
-    widths) so a hot id still spreads over tasks; the sightings in the last
-    look-back of a cell are copied into the next cell as context only, which
-    adds a small fraction of narrow rows.
+        return flagged
+    late_records = records.where(late)
+    if stage_dir is not None and late_records.isEmpty():
+        return flagged
+    asked = late_records.where(known & (F.col(_LO) <= F.col(_HI))).select(*scope, _ID, _LO, _HI).distinct()
+    return flagged.unionByName(_compared(late_records, _earliest_between(asked, seen, scope, cell), [*scope, _LO, _HI],
+                                         user_cols, out))
+
+
+def _compared(records: DataFrame, earliest: DataFrame, keys: list[str], user_cols: list[str], out: str) -> DataFrame:
+    """``records`` with the verdict: is the earliest arrival found for their id and ``keys`` before their own?
+
+    Records without an id have no partner; a hash of their position spreads them over the tasks.
+    """
+    spread = F.xxhash64(_ID, *keys)
+    found = earliest.select(spread.alias("__ks_f_spread"), *[F.col(c).alias(f"__ks_f_{c}") for c in [_ID, *keys]], _EARLIEST)
+    same = (F.col(_SPREAD) == F.col("__ks_f_spread")) & (F.col(_ID) == F.col(f"__ks_f_{_ID}"))
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"__ks_f_{c}"))
+    joined = records.withColumn(_SPREAD, F.when(F.col(_ID).isNull(), F.xxhash64(_SEQ)).otherwise(spread)).join(found, same, "left")
+    return joined.select(*user_cols, F.coalesce(F.col(_EARLIEST) < F.col(_SEQ), F.lit(False)).alias(out))
+
+
+def _earliest_around(seen: DataFrame, scope: list[str], look_back: int, look_ahead: int, cell: int) -> DataFrame:
+    """``seen`` with the earliest arrival among the sightings of its id in ``[t - look_back, t + look_ahead]``.
+
+    Every row asks in the cell of its interval's start, and is a sighting in its own
+    cell and, as the right neighbour, in the one before.
     """
-    wide = cell * TIME_ORDERED_CELLS
-    eligible = F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
-    spread = F.lit(_MIN_LONG) + F.pmod(F.xxhash64(F.col(_SEQ)), F.lit(1 << 16))
-    k = floor_div(F.col(_T), wide)
-    scope_cols = {c: f"__ks_scope_{c}" for c in scope}
-    near_end = F.col(_T) - k * F.lit(wide) >= F.lit(wide - look_back)
-    roles = F.when(eligible & near_end, F.array(F.lit(_QUERY), F.lit(_LEFT))).otherwise(F.array(F.lit(_QUERY)))
-    exploded = base.withColumn("__ks_probe", F.coalesce(eligible, F.lit(False))).withColumn(_ROLE, F.explode(roles))
-    is_q = F.col(_ROLE) == _QUERY
-    key = F.when(is_q, F.when(F.col("__ks_probe"), k).otherwise(spread)).otherwise(k + 1)
-    carried = [F.when(is_q & F.lit(c != id_col), F.col(c)).alias(c) for c in user_cols]
-    rows = exploded.select(*carried, *[F.col(c).alias(scope_cols[c]) for c in scope], _ID, _SEQ, _T,
-                           _ROLE, key.alias(_K), "__ks_probe")
-    part = [*scope_cols.values(), _ID, _K]
-    u = rows.repartition(*part)
-    prev = F.lag(_T).over(Window.partitionBy(*part).orderBy(F.col(_SEQ), F.col(_ROLE).desc()))
-    verdict = F.col("__ks_probe") & F.coalesce(prev >= F.col(_T) - look_back, F.lit(False))
-    restored = [F.col(_ID).alias(c) if c == id_col else F.col(c) for c in user_cols]
-    return u.withColumn("__ks_dup", verdict).where(is_q).select(*restored, F.col("__ks_dup").alias(out))
-
-
-def _answer_by_windows(records: DataFrame, ctx: DataFrame | None, scope: list[str], user_cols: list[str],
-                       id_col: str | None, cell: int) -> DataFrame:
-    """Query rows with ``__ks_suf`` / ``__ks_pre``: the earliest arrival among sightings in
-    [lo, end of cell(lo)] and in [start of cell(lo) + 1, hi]."""
-    # records with nothing to look up ride along under spread keys, so a null id
-    # never gathers in one task; their verdict is always false
-    spread = F.lit(_MIN_LONG) + F.pmod(F.xxhash64(F.col(_SEQ)), F.lit(1 << 16))
-    # Every record becomes its query row plus, when it is a sighting, a left and
-    # a right data row: one linear pipeline, with the wide record columns
-    # carried only on the query row.
-    eligible = F.col(_ID).isNotNull() & F.col(_T).isNotNull() & F.col(_SEQ).isNotNull()
-    roles = F.when(eligible, F.array(F.lit(_QUERY), F.lit(_LEFT), F.lit(_RIGHT))).otherwise(
-        F.array(F.lit(_QUERY)))
-    cell_t = floor_div(F.col(_T), cell)
-    exploded = records.withColumn(_ROLE, F.explode(roles))
-    is_q = F.col(_ROLE) == _QUERY
-    k = (F.when(is_q, F.when(F.col("__ks_probe"), floor_div(F.col(_LO), cell)).otherwise(spread))
-         .when(F.col(_ROLE) == _LEFT, cell_t).otherwise(cell_t - 1))
-    pa = F.when(is_q, F.col(_LO)).when(F.col(_ROLE) == _LEFT, F.col(_T))
-    pb = F.when(is_q, F.col(_HI)).when(F.col(_ROLE) == _RIGHT, F.col(_T))
-    carried = [F.when(is_q & F.lit(c != id_col), F.col(c)).alias(c) for c in user_cols]
-    scope_cols = {c: f"__ks_scope_{c}" for c in scope}
-    extra = [_FB] if _FB in records.columns else []
-    rows = exploded.select(*carried, *[F.col(c).alias(scope_cols[c]) for c in scope], _ID, _SEQ,
-                           _ROLE, k.alias(_K), pa.alias(_PA), pb.alias(_PB), "__ks_probe", *extra)
-    if ctx is not None:
-        ctx_rows = (ctx.withColumn(_ROLE, F.explode(F.array(F.lit(_LEFT), F.lit(_RIGHT))))
-                    .select(*[F.col(c).alias(scope_cols[c]) for c in scope], _ID, _SEQ, _ROLE,
-                            F.when(F.col(_ROLE) == _LEFT, floor_div(F.col(_T), cell))
-                            .otherwise(floor_div(F.col(_T), cell) - 1).alias(_K),
-                            F.when(F.col(_ROLE) == _LEFT, F.col(_T)).alias(_PA),
-                            F.when(F.col(_ROLE) == _RIGHT, F.col(_T)).alias(_PB)))
-        rows = rows.unionByName(ctx_rows, allowMissingColumns=True)
-    part = [*scope_cols.values(), _ID, _K]
-    suffix = (Window.partitionBy(*part).orderBy(F.col(_PA).desc_nulls_last(), F.col(_ROLE).asc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prefix = (Window.partitionBy(*part).orderBy(F.col(_PB).asc_nulls_first(), F.col(_ROLE).asc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w = (rows.withColumn("__ks_suf", F.min(F.when(F.col(_ROLE) == _LEFT, F.col(_SEQ))).over(suffix))
-             .withColumn("__ks_pre", F.min(F.when(F.col(_ROLE) == _RIGHT, F.col(_SEQ))).over(prefix)))
-    return w.where(F.col(_ROLE) == _QUERY)
-
-
-def _answer_narrow(queries: DataFrame, records: DataFrame, ctx: DataFrame | None, scope: list[str],
-                   cell: int, broadcast_queries: bool = False) -> DataFrame:
-    """Exact verdicts (``__ks_hit``) for query records whose interval lies inside one cell.
-
-    A band join of those queries with the sightings of the same scope, id and
-    cell, reduced to the set of query positions that hit. When the queries were
-    measured and are small (``broadcast_queries``), they are broadcast and the
-    sightings are scanned without a shuffle; otherwise both sides shuffle on
-    (scope, id, cell).
+    data = [F.lit(_LEFT), F.lit(_RIGHT)]
+    roles = F.when(F.col(_LAST).isNotNull(), F.array(F.lit(_QUERY), *data)).otherwise(F.array(*data))
+    is_q, t = F.col(_ROLE) == _QUERY, F.col(_T)
+    own = floor_div(t, cell)
+    rows = (seen.withColumn(_ROLE, F.explode(roles))
+            .withColumn(_K, F.when(is_q, floor_div(t - look_back, cell)).when(F.col(_ROLE) == _LEFT, own).otherwise(own - 1))
+            .withColumn(_PA, F.when(is_q, t - look_back).when(F.col(_ROLE) == _LEFT, t))
+            .withColumn(_PB, F.when(is_q, t + look_ahead).when(F.col(_ROLE) == _RIGHT, t)))
+    group = Window.partitionBy(*scope, _ID, _K)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    suffix = group.orderBy(F.col(_PA).desc_nulls_last(), F.col(_ROLE).asc()).rowsBetween(*so_far)
+    prefix = group.orderBy(F.col(_PB).asc_nulls_first(), F.col(_ROLE).asc()).rowsBetween(*so_far)
+    return (rows.withColumn("__ks_suf", F.min(F.when(F.col(_ROLE) == _LEFT, F.col(_FIRST))).over(suffix))
+            .withColumn("__ks_pre", F.min(F.when(F.col(_ROLE) == _RIGHT, F.col(_FIRST))).over(prefix))
+            .where(is_q).withColumn(_EARLIEST, F.least("__ks_suf", "__ks_pre")))
+
+
+def _earliest_between(asked: DataFrame, seen: DataFrame, scope: list[str], longest: int) -> DataFrame:
+    """``asked`` (scope, id, ``lo``, ``hi``) with the earliest arrival among the sightings of the id in ``[lo, hi]``.
+
+    An interval of up to ``longest`` ms falls into at most two blocks of each
+    power of two, aligned to it. Sightings of the ids asked for are aggregated by
+    block, and each interval takes the least of its blocks.
     """
-    sight = records.where(F.col(_ID).isNotNull() & F.col(_T).isNotNull()).select(*scope, _ID, _T, _SEQ)
-    if ctx is not None:
-        sight = sight.unionByName(ctx.select(*scope, _ID, _T, _SEQ))
-    hits = sight.select(*[F.col(c).alias(f"__ks_hs_{c}") for c in scope], F.col(_ID).alias("__ks_hid"),
-                        floor_div(F.col(_T), cell).alias("__ks_hk"), F.col(_T).alias("__ks_ht"),
-                        F.col(_SEQ).alias("__ks_hseq"))
-    q = queries.withColumn("__ks_qk", floor_div(F.col(_LO), cell))
-    keys = [F.col(c).eqNullSafe(F.col(f"__ks_hs_{c}")) for c in scope]
-    cond = (F.col(_ID) == F.col("__ks_hid")) & (F.col("__ks_qk") == F.col("__ks_hk"))
-    for kc in keys:
-        cond = cond & kc
-    cond = cond & F.col("__ks_ht").between(F.col(_LO), F.col(_HI)) & (F.col("__ks_hseq") < F.col(_SEQ))
-    # records that share an id and a position can differ in time
-    qkey = [*scope, _ID, _SEQ, _LO, _HI]
-    q_side = q.select(*qkey, "__ks_qk")
-    if broadcast_queries:
-        q_side = F.broadcast(q_side)
-    matched = (hits.join(q_side, cond, "inner")
-               .select(*[F.col(c) for c in qkey]).distinct().withColumn("__ks_hit", F.lit(True)))
-    return _left_hits(q, matched, qkey)
-
-
-def _left_hits(q: DataFrame, matched: DataFrame, qkey: list[str]) -> DataFrame:
-    renamed = matched.select(*[F.col(c).alias(f"__ks_m_{c}") for c in qkey], "__ks_hit")
-    cond = None
-    for c in qkey:
-        eq = F.col(c).eqNullSafe(F.col(f"__ks_m_{c}"))
-        cond = eq if cond is None else cond & eq
-    joined = q.join(renamed, cond, "left")
-    return joined.withColumn("__ks_hit", F.coalesce(F.col("__ks_hit"), F.lit(False)))
+    levels = range(longest.bit_length())
+    pieces = []
+    for k in levels:
+        begin, end = -F.shiftright(-F.col(_LO), k), F.shiftright(F.col(_HI) + 1, k)
+        for odd, block in ((begin, begin), (end, end - 1)):
+            pieces.append(F.when((begin < end) & (F.pmod(odd, F.lit(2)) == 1),
+                                 F.struct(F.lit(k).alias("size"), block.alias("block"))))
+    ids = [*scope, _ID]
+
+    def renamed(frame: DataFrame) -> list[Column]:
+        return [F.col(c).alias(f"__ks_b_{c}") for c in ids]
+
+    def same() -> Column:
+        found = F.lit(True)
+        for c in ids:
+            found = found & F.col(c).eqNullSafe(F.col(f"__ks_b_{c}"))
+        return found
+
+    theirs = seen.join(asked.select(*renamed(asked)).distinct(), same(), "left_semi")
+    sizes = [F.struct(F.lit(k).alias("size"), F.shiftright(F.col(_T), k).alias("block")) for k in levels]
+    blocks = (theirs.select(*ids, _FIRST, F.inline(F.array(*sizes))).groupBy(*ids, "size", "block")
+              .agg(F.min(_FIRST).alias(_EARLIEST)))
+    blocks = blocks.select(*renamed(blocks), F.col("size").alias("__ks_size"), F.col("block").alias("__ks_block"), _EARLIEST)
+    wanted = asked.select(*ids, _LO, _HI, F.inline(F.array_compact(F.array(*pieces))))
+    at = same() & (F.col("size") == F.col("__ks_size")) & (F.col("block") == F.col("__ks_block"))
+    return wanted.join(blocks, at).groupBy(*ids, _LO, _HI).agg(F.min(_EARLIEST).alias(_EARLIEST))
 
 
 def dedupe(df: DataFrame, id: str | Column, ts: str | Column, order: Sequence[str | Column],

@@ -30,3 +30,14 @@ def scratch(spark):
 def data_dir():
     root = os.environ["TEST_DATA_DIR"]
     return root
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

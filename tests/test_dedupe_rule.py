@@ -159,10 +159,8 @@ def test_time_first_order_against_model(spark, seed, repeats):
         assert kept_seqs(out) == _model(model_rows, duration)
 
 
-def test_staged_exact_pass_without_broadcast(spark, scratch, monkeypatch):
-    # force the shuffled form of the exact pass for the late-by-retention records
-    import keyspan.operators.dedupe as dedupe_module
-    monkeypatch.setattr(dedupe_module, "BROADCAST_QUERY_BYTES", 0)
+def test_staged_pass_with_shuffled_joins(spark, scratch, no_broadcasts):
+    # neither repeats nor late records are small enough to be broadcast
     rnd = random.Random(9)
     rows = [(rnd.randrange(0, 10_000) * 1000 + i, rnd.choice(["a", "b", None]), rnd.randrange(0, 200), 0)
             for i in range(300)]
@@ -171,3 +169,20 @@ def test_staged_exact_pass_without_broadcast(spark, scratch, monkeypatch):
     out = dedupe(df, "id", "ts", ["seq"], duration_ms=11, scope=["part"], retention_ms=30,
                  stage_dir=f"{scratch}/stage")
     assert kept_seqs(out) == _model(rows, 11, 30)
+
+
+@pytest.mark.parametrize("retention", [None, 3_600_000])
+def test_busy_id_within_one_window(spark, no_broadcasts, retention):
+    # a third of all records are one id, hundreds of them in each of a few milliseconds
+    busy = [(i, "busy", (i * 7919) % 300_000 // 1000 * 1000) for i in range(0, 60_000, 3)]
+    others = [(i, f"id-{i // 4}", i % 300_000) for i in range(60_000) if i % 3]
+    df = spark.createDataFrame(busy + others, "seq long, id string, t long").withColumn(
+        "ts", F.timestamp_millis("t"))
+    seen, kept = {}, []
+    for seq, ident, t in sorted(busy + others):
+        earlier = seen.setdefault(ident, set())
+        if not any(t - 150_000 <= b <= t + 150_000 for b in earlier):
+            kept.append(seq)
+        earlier.add(t)
+    out = dedupe(df, "id", "ts", ["seq"], retention_ms=retention)
+    assert kept_seqs(out) == kept

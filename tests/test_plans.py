@@ -13,14 +13,15 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_dedupe_plan_is_jvm_only_with_one_wide_exchange(spark, data_dir):
+def test_dedupe_windows_see_one_row_for_each_millisecond(spark, data_dir):
     df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "topic_records.parquet")).distinct()
     flagged = flag_duplicates(df, "value", "timestamp", ["timestamp", "partition", "offset"])
     plan = plan_of(flagged)
     for word in FORBIDDEN:
         assert word not in plan
-    # the repeat removal and the single repartition on (scope, id, cell)
-    assert plan.count("Exchange hashpartitioning") == 2
+    # sightings are combined before they are shuffled, and again before the windows
+    windows = plan[plan.rindex("Window"):]
+    assert "partial_min(__ks_seq" in windows and windows.index("partial_min(__ks_seq") > windows.index("Exchange hashpartitioning")
 
 
 def test_table_jobs_use_no_python_or_cartesian(spark, data_dir):
