@@ -2,10 +2,11 @@
 
 Both models count after how many different words an expression stands in texts
 of their label, so copies of a text add nothing. Word pairs back off to words,
-and words to counts over all documents of the corpus, which the models share.
-For a word that no training text has, the shared chance is a factor of both
-models and cancels out, so only the counts of the training texts' words are
-kept, and the sum of all others. Toxic remarks are short, so the log-likelihoods are compared per word of each passage, and
+words to all words that begin alike, so that inflected and compound forms which
+no training text has still count, and these to counts over all documents of
+the corpus, which the models share. For a word with an unknown beginning, the
+shared chance is a factor of both models and cancels out, so only the counts of
+the training texts' words and beginnings are kept, and the sum of all others. Toxic remarks are short, so the log-likelihoods are compared per word of each passage, and
 the most suspicious passages count beside the whole text.
 """
 
@@ -28,6 +29,8 @@ from keyspan.llm.words import plain_words
 DISCOUNTS = (0.75, 2, 4, 8, 16, 32)
 #: Lengths of passages in words.
 PASSAGES = (1, 4, 12)
+#: Bytes of a word that make its beginning.
+BEGINNING = 6
 #: Bits of a hash that tells preceding words apart, at most; a very large vocabulary leaves fewer of a code's 63.
 CONTEXT_BITS = 24
 #: Parts of the training rows; each is scored by models of the others to fit the final score.
@@ -66,7 +69,7 @@ class TrainingText:
 
     def __init__(self, words: list[bytes], vocabulary: dict[bytes, int]):
         size = len(vocabulary) + 1
-        self.ids = numbered(words, vocabulary)
+        self.ids = numbered(words, vocabulary).astype(np.int32)
         mask = (1 << min(CONTEXT_BITS, 63 - 2 * size.bit_length())) - 1
         before = np.fromiter((crc32(w) & mask for w in words), np.int64, len(words))
         before = np.append([0, 0], before)
@@ -76,8 +79,16 @@ class TrainingText:
 
 def _continuations(codes: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each expression and after how many different words it stands."""
-    different = np.unique(np.concatenate(codes)) if codes else np.empty(0, np.int64)
-    return np.unique(different % size, return_counts=True)
+    found, _ = _runs(np.concatenate(codes) if codes else np.empty(0, np.int64))
+    found %= size
+    return _runs(found)
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values and how often each occurs; sorts ``values`` in place, as they can be many."""
+    values.sort()
+    begins = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
+    return values[begins], np.diff(np.append(begins, len(values)))
 
 
 class LabelCounts:
@@ -91,13 +102,17 @@ class LabelCounts:
         self.after = np.bincount(self.pairs // size, weights=self.pair_counts, minlength=size)
 
 
-def compare(toxic: LabelCounts, ordinary: LabelCounts, shared: np.ndarray, discount: float) -> PairModel:
-    """The models of both labels; ``shared`` is the chance of each word in the corpus."""
+def compare(toxic: LabelCounts, ordinary: LabelCounts, shared: np.ndarray, alike: np.ndarray,
+            discount: float) -> PairModel:
+    """The models of both labels; ``shared`` is the chance of each word in the corpus, ``alike`` numbers its beginning."""
     size = len(shared)
+    within = shared / np.bincount(alike, weights=shared)[alike]  # a word's share of all words that begin alike
     counted, words, weights = [], [], []
     for label in (toxic, ordinary):
-        own = np.maximum(label.words - discount, 0) / max(int(label.words.sum()), 1)
-        words.append(own + (1 - own.sum()) * shared)
+        total = max(int(label.words.sum()), 1)
+        own = np.maximum(label.words - discount, 0) / total
+        begun = np.maximum(np.bincount(alike, weights=label.words) - discount, 0) / total
+        words.append(own + (1 - own.sum()) * (begun[alike] * within + (1 - begun.sum()) * shared))
         often = label.pair_counts > discount
         pairs = label.pairs[often]
         chances = (label.pair_counts[often] - discount) / label.after[pairs // size]
@@ -161,37 +176,52 @@ class ToxicityModel:
 
 
 def word_numbers(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """The text's words as numbers; all unknown words share the last."""
+    """The text's words as numbers; unknown words share one for each known beginning, and the last."""
     return numbered(plain_words(text), vocabulary)
 
 
 def numbered(words: list[bytes], vocabulary: dict[bytes, int]) -> np.ndarray:
     unknown = len(vocabulary)
-    return np.fromiter((vocabulary.get(w, unknown) for w in words), np.int64, len(words))
+    return np.fromiter((vocabulary[w] if w in vocabulary else vocabulary.get(_beginning(w), unknown) for w in words),
+                       np.int64, len(words))
+
+
+def _beginning(word: bytes) -> bytes:
+    """What stands in the vocabulary for all unknown words that begin like this one."""
+    return word[:BEGINNING] + b"*"
+
+
+def make_vocabulary(words: set[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
+    """Numbers for ``words`` and their beginnings, and by number, with one more for all else, which begin alike."""
+    entries = sorted(words | {_beginning(w) for w in words})
+    beginnings = {b: i for i, b in enumerate(e for e in entries if e[-1:] == b"*")}
+    alike = [beginnings[e if e[-1:] == b"*" else _beginning(e)] for e in entries]
+    return {e: i for i, e in enumerate(entries)}, np.array([*alike, len(beginnings)])
 
 
 def document_counts(docs: DataFrame, vocabulary: dict[bytes, int], text: str) -> np.ndarray:
-    """In how many of all documents each word of the vocabulary occurs, and last the sum of that over all other words."""
+    """In how many of all documents each word of the vocabulary occurs; entries for several words have the sum of theirs."""
     size = len(vocabulary) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for raw in as_bytes(batch.column(0)):
-                different = set(plain_words(raw))
-                known = [vocabulary[w] for w in different if w in vocabulary]
-                counts[known] += 1
-                counts[-1] += len(different) - len(known)
+                np.add.at(counts, numbered([*set(plain_words(raw))], vocabulary), 1)
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["word", "n"])
 
     summed = docs.select(named(text).cast("string")).mapInArrow(count, "word bigint, n bigint").groupBy("word").sum("n")
     counts = np.zeros(size, np.int64)  # the vocabulary comes from a bounded sample, and so does this
-    for word, n in summed.collect():
-        counts[word] = n
+    found = summed.toArrow()
+    counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
     return counts
 
 
+def _each(texts: pa.ChunkedArray) -> Iterator[bytes]:
+    return (raw for chunk in texts.chunks for raw in as_bytes(chunk))
+
+
 def label_sample(labelled: DataFrame, sample: int) -> DataFrame:
     """At most ``sample`` rows of each label, by a hash of ``key``; a task sends on no more than that."""
     first, second = (labelled.filter(F.col("toxic") == value).orderBy(F.xxhash64("key"), "key").limit(sample)
@@ -213,37 +243,38 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     total = dict(labelled.groupBy("toxic").count().collect())
     rows = (docs.select(named(key).alias("key"), named(text).cast("string").alias("text"))
             .filter("text IS NOT NULL").join(F.broadcast(label_sample(labelled, sample)), "key")  # twice ``sample`` rows at most
-            .select("key", "text", "toxic").collect())
-    rows.sort(key=lambda r: (r["key"], r["text"], r["toxic"]))
-    toxic = np.array([r["toxic"] for r in rows], bool)
+            .select("key", "text", "toxic").toArrow().sort_by([("key", "ascending"), ("text", "ascending"), ("toxic", "ascending")]))
+    toxic = rows.column("toxic").to_numpy() == 1
     base = total.get(1, 0) / max(sum(total.values()), 1)
     if not toxic.any() or toxic.all():
         return ToxicityModel({}, None, None, base)
 
-    texts = [r["text"].encode() for r in rows]
-    vocabulary = {word: i for i, word in enumerate(sorted({word for raw in texts for word in plain_words(raw)}))}
+    texts = rows.column("text")
+    vocabulary, alike = make_vocabulary({word for raw in _each(texts) for word in plain_words(raw)})
     counts = document_counts(docs, vocabulary, text) + 0.5
     shared = counts / counts.sum()
 
     size = len(shared)
-    numbers = [TrainingText(plain_words(raw), vocabulary) for raw in texts]
+    numbers = [TrainingText(plain_words(raw), vocabulary) for raw in _each(texts)]
+    # Copies of a text go to one fold, or a text would be scored by models that know it.
+    fold = np.array([crc32(raw) % FOLDS for raw in _each(texts)])
+    del rows, texts
+    pa.default_memory_pool().release_unused()
 
     def counts(wanted: np.ndarray) -> tuple[LabelCounts, LabelCounts]:
         return tuple(LabelCounts([numbers[i] for i in np.flatnonzero(wanted & (toxic == label))], size)
                      for label in (True, False))
 
-    # Copies of a text go to one fold, or a text would be scored by models that know it.
-    fold = np.array([crc32(raw) % FOLDS for raw in texts])
-    inputs = np.zeros((len(DISCOUNTS), len(rows), len(PASSAGES) + 1))
+    inputs = np.zeros((len(DISCOUNTS), len(toxic), len(PASSAGES) + 1))
     for k in range(FOLDS):
         both = counts(fold != k)
         for found, discount in zip(inputs, DISCOUNTS, strict=True):
-            model = compare(*both, shared, discount)
+            model = compare(*both, shared, alike, discount)
             for i in np.flatnonzero(fold == k):
                 found[i] = features(model.ratios(numbers[i].ids))
     fitted = [fit_logistic(found, toxic.astype(float)) for found in inputs]
     best = int(np.argmin([_loss(found, weights, toxic) for found, weights in zip(inputs, fitted, strict=True)]))
-    weights, model = fitted[best], compare(*counts(np.ones(len(rows), bool)), shared, DISCOUNTS[best])
+    weights, model = fitted[best], compare(*counts(np.ones(len(toxic), bool)), shared, alike, DISCOUNTS[best])
     weights[-1] += np.log(total[1] / total[0]) - np.log(toxic.sum() / (~toxic).sum())
     return ToxicityModel(vocabulary, model, weights, base)
 

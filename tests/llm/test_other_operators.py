@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keyspan.llm.packing import BestFit, cut, default_tokenizer, pack_documents
-from keyspan.llm.toxicity import document_counts, label_sample, score_toxicity, train
+from keyspan.llm.toxicity import document_counts, label_sample, make_vocabulary, numbered, score_toxicity, train
 from keyspan.llm.url_rules import Rule, judge_urls, prune
 from keyspan.llm.vector_search import integer_vectors, top_inner_products
 from keyspan.llm.warc import derivatives, sha1_digest, write_warc
@@ -160,3 +160,10 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_dir, folder):
         assert left.columns == docs.columns and 0.7 * docs.count() < left.count() <= docs.count()
         assert stage(spark, docs.limit(0), path).collect() == []
     assert corpus_pipeline.run(spark, path).select("doc_id").distinct().count() > 0.6 * docs.count()
+
+
+def test_inflected_forms_count_by_their_beginning():
+    vocabulary, alike = make_vocabulary({b"schlecht", b"schlechter", b"gut"})
+    known, unknown, new = numbered([b"schlecht", b"schlechtestes", b"other"], vocabulary)
+    assert alike[known] == alike[unknown] and known != unknown
+    assert new == len(vocabulary) == len(alike) - 1 and alike[new] not in alike[:-1]
