@@ -33,7 +33,9 @@ from keyspan.llm.storage import fresh_folder
 #: A single space between two visible characters; tokens of neither tokenizer reach across it.
 _CUT = re.compile(r"(?<=[^\s\u180e\u200b\ufeff]) (?=[^\s\u180e\u200b\ufeff])")
 #: Stretches between cuts whose alignment a worker keeps, in each of two generations.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
+#: Documents tokenized together.
+TOGETHER = 256
 #: Documents in a block, and (document, pair) entries after which a block ends.
 BLOCK_DOCS, BLOCK_ENTRIES = 1 << 16, 1 << 21
 
@@ -61,81 +63,86 @@ def _loaded(byte_level: str, pieces: str):
     return first, first_bytes, second, second_bytes, {}, {}
 
 
-def common_cuts(first: Sequence[bytes], second: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-    """After how many tokens of each both end at the same byte."""
-    end, other_end, j = 0, 0, 0
-    for i, token in enumerate(first, 1):
-        end += len(token)
-        while other_end < end:
-            other_end += len(second[j])
-            j += 1
-        if other_end == end:
-            yield i, j
-
-
 class Aligner:
     """Aligns texts; remembers the stretches between single spaces, which repeat a lot."""
 
     def __init__(self, byte_level: str, pieces: str):
         self.first, self.first_bytes, self.second, self.second_bytes, self.known, self.older = _loaded(byte_level, pieces)
         self.size = len(self.second_bytes)
+        self.first_lengths = {i: len(b) for i, b in self.first_bytes.items()}
+        self.second_lengths = [len(b) for b in self.second_bytes]
 
-    def stretches(self, text: str | None) -> list[tuple[str, bytes, bytes]]:
-        """The alignment of each stretch: groups as text, sizes and links; nothing if the tokens don't give the text back.
+    def stretches(self, texts: Sequence[str | None]) -> Iterator[list[tuple[str, bytes, bytes]]]:
+        """For each text the alignment of its stretches: groups as text, sizes and links; nothing if the tokens don't give it back.
 
         Sizes are the tokens of both, groups and links. Links are pairs of a
-        number for the two ids and how often they are linked.
+        number for the two ids and how often they are linked. The texts are tokenized together.
         """
-        if not text:
-            return []
-        parts = _CUT.split(text)
-        known = self.known
-        try:
-            found = [known[p] for p in parts]
-        except KeyError:
-            self._learn({p for p in parts if p not in known}, parts)
+        split = [_CUT.split(t) if t else [] for t in texts]
+        new = {p for parts in split for p in parts if p not in self.known}
+        if new:
+            self._learn(new, split)
+        for parts in split:
             found = [self.known[p] for p in parts]
-        return [] if None in found else found
+            yield [] if None in found else found
 
-    def _learn(self, new: set[str], parts: list[str]) -> None:
+    def _learn(self, new: set[str], split: list[list[str]]) -> None:
         known, older = self.known, self.older
         if len(known) + len(new) > REMEMBERED:
             older.clear()
             older.update(known)
             known.clear()
-            new = set(parts)
+            new = {p for parts in split for p in parts}
         known.update((p, older[p]) for p in new if p in older)
         new = [p for p in new if p not in known]
-        first = self.first.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
+        first = [e.ids for e in self.first.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
         second = self.second.encode(new, num_threads=1)
-        known.update((p, self._aligned(p, a.ids, b)) for p, a, b in zip(new, first, second, strict=True))
-
-    def _aligned(self, part: str, a: list[int], b: list[int]) -> tuple[str, bytes, bytes] | None:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        whole = b" " + part.encode()
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        groups, links, n_links, i, j = [], array("q"), 0, 0, 0
-        for to_a, to_b in common_cuts(a_bytes, b_bytes):
+        if self._give_back(new, first, second):
+            known.update(zip(new, map(self._aligned, first, second), strict=True))
+        else:
+            known.update((p, self._aligned(a, b) if self._give_back([p], [a], [b]) else None)
+                         for p, a, b in zip(new, first, second, strict=True))
+
+    def _give_back(self, parts: list[str], first: list[list[int]], second: list[list[int]]) -> bool:
+        """Whether the tokens of both, put together, are the parts' bytes, each after a space."""
+        whole = "".join(" " + p for p in parts).encode()
+        return (b"".join(self.first_bytes[i] for ids in first for i in ids) == whole
+                and b"".join(self.second_bytes[i] for ids in second for i in ids) == whole)
+
+    def _aligned(self, a: list[int], b: list[int]) -> tuple[str, bytes, bytes]:
+        if len(a) == 1 or len(b) == 1:
+            links = array("q", [v for x in a for y in b for v in (x * self.size + y, 1)])
+            return f"{_listed(a)}|{_listed(b)}", array("q", (len(a), len(b), 1, len(a) * len(b))).tobytes(), links.tobytes()
+        groups, links, n_links, i, j, to_b, end, other_end = [], [], 0, 0, 0, 0, 0, 0
+        for to_a, token in enumerate(a, 1):
+            end += self.first_lengths[token]
+            while other_end < end:
+                other_end += self.second_lengths[b[to_b]]
+                to_b += 1
+            if end != other_end:
+                continue
             left, right = a[i:to_a], b[j:to_b]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+            groups.append(f"{_listed(left)}|{_listed(right)}")
             n_links += len(left) * len(right)
             if len(left) > 1 and len(right) > 1:
                 times = Counter(right)
-                links.extend(v for x, n in Counter(left).items() for y, m in times.items() for v in (x * self.size + y, n * m))
+                links += [v for x, n in Counter(left).items() for y, m in times.items() for v in (x * self.size + y, n * m)]
             else:
-                for x in left:
-                    for y in right:
-                        links.extend((x * self.size + y, 1))
+                links += [v for x in left for y in right for v in (x * self.size + y, 1)]
             i, j = to_a, to_b
-        return ";".join(groups), array("q", (len(a), len(b), len(groups), n_links)).tobytes(), links.tobytes()
+        return (";".join(groups), array("q", (len(a), len(b), len(groups), n_links)).tobytes(),
+                array("q", links).tobytes())
+
+
+def _listed(ids: list[int]) -> str:
+    return str(ids[0]) if len(ids) == 1 else ",".join(map(str, ids))
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
     """``docs`` with ``groups``: the ids of both tokenizers as ``a1,a2|b1;a3|b2,b3``, empty where a text has no tokens."""
     def prepare():
         aligner = Aligner(byte_level, pieces)
-        return lambda texts: [[";".join(s[0] for s in aligner.stretches(t)) for t in texts.to_pylist()]]
+        return lambda texts: [[";".join(s[0] for s in found) for found in aligner.stretches(texts.to_pylist())]]
 
     return add_columns(docs, "groups string", prepare, named(text).cast("string"))
 
@@ -229,9 +236,10 @@ def index_links(docs: DataFrame, byte_level: str, pieces: str, key: str = "doc_i
             yield rows(block=np.full(len(pairs), number), pair=pairs, bitmaps=bitmaps,
                        width=np.full(len(pairs), bitmap_bytes(len(block.docs))))
 
-        for batch in batches:
-            for doc, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                block.add(doc, aligner.stretches(words.as_py()))
+        parts = (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER))
+        for part in parts:
+            for doc, found in zip(part.column(0).to_pylist(), aligner.stretches(part.column(1).to_pylist()), strict=True):
+                block.add(doc, found)
                 if block.full():
                     yield from written(block, number)
                     block, number = _Block(), number + 1
