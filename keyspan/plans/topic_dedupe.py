@@ -24,6 +24,8 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 LEDGER_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("id", StringType()),
                             StructField("t", TimestampType())])
+#: Hours with fewer estimated ids are counted exactly.
+EXACT_BELOW = 1000
 COLUMNS = RECORD_SCHEMA.fieldNames()
 
 
@@ -212,10 +214,18 @@ def kept_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_ids(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ids per partition and UTC hour (HyperLogLog++, mergeable map-side)."""
-    records = input_topic(spark, folder, distinct=False)
-    return (records.groupBy("partition", utc_hour("timestamp").alias("hour"))
-            .agg(F.approx_count_distinct("value", rsd).cast("long").alias("distinct_ids")))
+    """Estimated distinct ids per partition and UTC hour (HyperLogLog++, mergeable map-side).
+
+    Hours with few ids, where being off by two is a lot, are counted exactly.
+    """
+    records = input_topic(spark, folder, distinct=False).select("partition", utc_hour("timestamp").alias("hour"), "value")
+    estimates = records.groupBy("partition", "hour").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("estimate"))
+    few = estimates.where(F.col("estimate") < EXACT_BELOW).select("partition", "hour")
+    exact = (records.join(few, ["partition", "hour"], "left_semi").groupBy("partition", "hour")
+             .agg(F.count_distinct("value").alias("exact")))
+    return estimates.join(exact, ["partition", "hour"], "left").select(
+        "partition", "hour", F.coalesce("exact", "estimate").alias("distinct_ids"))
 
 
 def prune_sightings_ledger(spark: SparkSession, folder: str, retention_ms: int = RETENTION_MS) -> DataFrame:

@@ -97,4 +97,4 @@ def test_approx_distinct_within_tolerance(spark, data_dir):
     assert len(got) == len(exact)
     for p, h, n in exact:
         key = (p, h.replace(tzinfo=None))
-        assert abs(got[key] - n) <= max(1, 0.05 * n)
+        assert abs(got[key] - n) <= (0.05 * n if n >= 900 else 0)
