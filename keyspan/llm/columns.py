@@ -22,6 +22,14 @@ def without(frame: DataFrame, names: Sequence[str]) -> list[Column]:
     return [named(c) for c in frame.columns if c.lower() not in taken]
 
 
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores added where a column of ``frame`` has one of them in any case."""
+    taken, end = {c.lower() for c in frame.columns}, ""
+    while any((n + end).lower() in taken for n in names):
+        end += "_"
+    return [n + end for n in names]
+
+
 def add_columns(frame: DataFrame, fields: str, prepare: Callable[[], Callable[..., Sequence]],
                 *inputs: Column) -> DataFrame:
     """``frame`` with the columns ``fields`` (DDL), computed from ``inputs``.
@@ -33,7 +41,8 @@ def add_columns(frame: DataFrame, fields: str, prepare: Callable[[], Callable[..
     added = StructType.fromDDL(fields)
     kept = frame.select(*without(frame, added.names))
     width = len(kept.columns)
-    given = frame.select(*without(frame, added.names), *[c.alias(f"_given_{i}") for i, c in enumerate(inputs)])
+    names = unused(kept, *[f"_given_{i}" for i in range(len(inputs))])
+    given = frame.select(*without(frame, added.names), *[c.alias(n) for c, n in zip(inputs, names, strict=True)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(added)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyspan.llm.columns import named
+from keyspan.llm.columns import named, unused
 from keyspan.llm.near_duplicates import near_duplicates
 from keyspan.llm.storage import settle
 
@@ -47,9 +47,9 @@ def widespread_lines(docs: DataFrame, text: str = "text", site: str = "source",
     return sure.unionAll(exact)
 
 
-def _without_found(text: Column) -> Column:
-    """The lines of a text but for those whose hashes are in ``_found``."""
-    return F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains("_found", _line_hash(line)), F.lit(False)))
+def _without_found(text: Column, found: str = "_found") -> Column:
+    """The lines of a text but for those whose hashes are in the column ``found``."""
+    return F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains(found, _line_hash(line)), F.lit(False)))
 
 
 def _copied_texts(docs: DataFrame, held: DataFrame, key: str, text: str, most: float) -> DataFrame:
@@ -83,16 +83,18 @@ def remove_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
         _lines(named(text).cast("string")), _line_hash))).alias("line_hash"))
         .join(boilerplate, "line_hash").groupBy("_key").agg(F.collect_set("line_hash").alias("_found")))
     copied = _copied_texts(docs, held, key, text, most)
-    held = held.join(copied, F.col("_key").eqNullSafe(F.col("_copied_key")), "left").drop("_copied_key")
+    row_key, found, copies, kept = unused(docs, "_key", "_found", "_copied", "_kept")
+    held = (held.join(copied, F.col("_key").eqNullSafe(F.col("_copied_key")), "left")
+            .select(F.col("_key").alias(row_key), F.col("_found").alias(found), F.col("_copied").alias(copies)))
 
     # Keys may repeat: a row may meet the lines of another row of its key, which are boilerplate all the same.
     body = named(text).cast("string")
-    whole = F.coalesce(F.array_contains("_copied", F.xxhash64(body)), F.lit(False))
-    joined = (docs.join(held, named(key).eqNullSafe(F.col("_key")), "left")
-              .withColumn("_kept", F.when(F.col("_found").isNotNull() & ~whole, _without_found(body))))
-    trimmed = F.col("_kept").isNotNull()
-    columns = [F.when(trimmed, F.array_join("_kept", "\n")).otherwise(named(text)).alias(c) if c == text else named(c)
+    whole = F.coalesce(F.array_contains(copies, F.xxhash64(body)), F.lit(False))
+    joined = (docs.join(held, named(key).eqNullSafe(F.col(row_key)), "left")
+              .withColumn(kept, F.when(F.col(found).isNotNull() & ~whole, _without_found(body, found))))
+    trimmed = F.col(kept).isNotNull()
+    columns = [F.when(trimmed, F.array_join(kept, "\n")).otherwise(named(text)).alias(c) if c == text else named(c)
                for c in docs.columns if c.lower() not in ("n_lines", "n_removed")]
     total = F.coalesce(F.size(_lines(body)), F.lit(0)).cast("long")
     return joined.select(*columns, F.when(named(text).isNull(), 0).otherwise(total).cast("long").alias("n_lines"),
-                         F.when(trimmed, total - F.size("_kept")).otherwise(0).cast("long").alias("n_removed"))
+                         F.when(trimmed, total - F.size(kept)).otherwise(0).cast("long").alias("n_removed"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyspan.llm.columns import add_columns, as_bytes, named
+from keyspan.llm.columns import add_columns, as_bytes, named, unused
 from keyspan.llm.components import connected_components
 from keyspan.llm.storage import settle
 from keyspan.llm.words import spaced_words
@@ -170,12 +170,13 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Rows that share key and text count as one document. A document without a
     key stays, since no other can be named in its place.
     """
+    dropped, dropped_print, own_print = unused(docs, "_dropped", "_dropped_print", "_print")
     others = (near_duplicates(docs, key, text, shingle, radius).filter(named(key) != F.col("component_id"))
-              .select(named(key).alias("_dropped"), F.col("fingerprint").alias("_dropped_print")).distinct())
-    same_key = named(key) == F.col("_dropped")
+              .select(named(key).alias(dropped), F.col("fingerprint").alias(dropped_print)).distinct())
+    same_key = named(key) == F.col(dropped)
     if docs.groupBy(named(key)).count().filter("count > 1").isEmpty():
         return docs.join(others, same_key, "left_anti")
     # Different texts may share a key, and only the near copy among them goes.
-    prints = with_fingerprints(docs, text, shingle, "_print")
-    kept = prints.join(others, same_key & (F.col("_print") == F.col("_dropped_print")), "left_anti")
+    prints = with_fingerprints(docs, text, shingle, own_print)
+    kept = prints.join(others, same_key & (F.col(own_print) == F.col(dropped_print)), "left_anti")
     return kept.select(*[named(c) for c in docs.columns]).dropDuplicates([key, text])

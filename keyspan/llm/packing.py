@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyspan.llm.columns import named
+from keyspan.llm.columns import named, unused
 from keyspan.llm.storage import settle
 from keyspan.llm.tokens import TokenCache
 
@@ -88,8 +88,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", size: in
     taken = {text.lower(), *(n.lower() for n in pieces.names)}
     kept = docs.select(*[named(c) for c in docs.columns if c.lower() not in taken])
     width = len(kept.columns)
-    given = docs.select(*[named(c) for c in kept.columns], named(text).cast("string").alias("_text"),
-                        F.spark_partition_id().cast("bigint").alias("_task"))
+    body, task_id, old, new, at = unused(kept, "_text", "_task", "_from", "_to", "_at")
+    given = docs.select(*[named(c) for c in kept.columns], named(text).cast("string").alias(body),
+                        F.spark_partition_id().cast("bigint").alias(task_id))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = TokenCache(tokenizer).encode
@@ -112,10 +113,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", size: in
                 yield _rows(batch, width, owners, rows, pieces)
 
     placed = settle(given.mapInArrow(pack, StructType([*kept.schema.fields, *pieces.fields])))
-    moved = _pack_again(placed.groupBy("sequence_id").agg(F.sum("length").alias("filled")), size, open_bins)
-    target = F.coalesce("_to", "sequence_id").alias("sequence_id")
-    offset = (F.col("offset") + F.coalesce("_at", F.lit(0))).alias("offset")
-    return placed.join(moved, F.col("sequence_id") == F.col("_from"), "left").select(
+    moved = _pack_again(placed.groupBy("sequence_id").agg(F.sum("length").alias("filled")), size, open_bins).toDF(old, new, at)
+    target = F.coalesce(new, "sequence_id").alias("sequence_id")
+    offset = (F.col("offset") + F.coalesce(at, F.lit(0))).alias("offset")
+    return placed.join(moved, F.col("sequence_id") == F.col(old), "left").select(
         *[named(c) for c in kept.columns], "piece", "start", "length", "ids_crc32", target, offset)
 
 

@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the credentials found in it: counts by pattern, a digest of these and a list of all."""
+    """Per document, the credentials found in it: counts by pattern, a digest of these, all, and the linked ones."""
     found = find_credentials(_table(spark, folder, "documents").select("doc_id", "text"))
     proven = F.filter("credentials", lambda c: c["kind"].isin("assign", "access", "hex"))
 
@@ -89,7 +89,9 @@ def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(proven).cast("binary"), 256).alias("base_sha256"),
-                        listed(F.col("credentials")).alias("spans"))
+                        listed(F.col("credentials")).alias("spans"),
+                        F.array_join(F.transform(F.filter("credentials", lambda c: c["link"].isNotNull()), lambda c: F.concat_ws(
+                            ":", c["link"], c["start"], c["end"])), ",").alias("links"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

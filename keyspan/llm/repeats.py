@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyspan.llm.columns import add_columns, as_bytes, named
+from keyspan.llm.columns import add_columns, as_bytes, named, unused
 from keyspan.llm.words import spaced_words
 
 #: Words of the short prefix, and the number of groups its hash tells apart.
@@ -32,21 +32,22 @@ GROUP, CHUNK = 3_000_000, 1_000_000
 WITHIN, SPREAD = -1, 1024
 NO_KEY = np.iinfo(np.int64).max
 
-_BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: Words whose numbers a task remembers.
+REMEMBERED = 1_000_000
 
 
-@cache
-def _bytes_table() -> np.ndarray:
-    return np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
+class _Numbers(dict):
+    """Words and their numbers, which are 64 bits of a cryptographic digest."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        number = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return number
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The powers of an odd number and of its inverse, modulo 2**64."""
-    inverse = pow(_BASE, -1, 1 << 64)
-    return tuple(np.concatenate([[np.uint64(1)], np.cumprod(np.full(size - 1, base, dtype=np.uint64))])
-                 for base in (_BASE, inverse))
+
+_numbers = _Numbers()
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -54,24 +55,27 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def suffix_labels(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of ``width`` words its 64-bit label and the code of its first words.
+def _joined(labels: np.ndarray, step: int) -> np.ndarray:
+    """Labels of the runs that begin with one labelled run and end with that ``step`` words later."""
+    return _mixed(_mixed(labels[:len(labels) - step]) + labels[step:])
 
-    The hash of a run is the difference of two running sums over the bytes, so
-    the cost does not depend on ``width``.
-    """
+
+def run_labels(numbers: np.ndarray, width: int) -> np.ndarray:
+    """The label of each run of ``width`` words, from labels of runs of 1, 2, 4 and more words."""
+    labels, size = numbers, 1
+    while size < width:
+        step = min(size, width - size)
+        labels, size = _joined(labels, step), size + step
+    return labels
+
+
+def suffix_labels(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of ``width`` words its 64-bit label and the code of its first words."""
     if len(words) < width:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    text = np.frombuffer(b" ".join(words), np.uint8)
-    powers, inverses = _powers(1 << max(16, len(text).bit_length()))
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_bytes_table()[text] * powers[:len(text)], out=sums[1:])
-    ends = np.append(np.flatnonzero(text == 0x20), len(text))
-    starts = np.append(0, ends[:-1] + 1)[:len(words) - width + 1]
-    from_start, scale = sums[starts], inverses[starts]
-    labels = _mixed((sums[ends[width - 1:]] - from_start) * scale)
-    short = min(PREFIX, width)
-    codes = _mixed((sums[ends[short - 1:short - 1 + len(starts)]] - from_start) * scale)
+    numbers = np.fromiter(map(_numbers.__getitem__, words), np.uint64, len(words))
+    labels = run_labels(numbers, width)
+    codes = _mixed(run_labels(numbers, min(PREFIX, width))[:len(labels)])
     return labels, (codes >> np.uint64(64 - CODES.bit_length() + 1)).astype(np.int64)
 
 
@@ -289,8 +293,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     flags = (_send(slim, parts, width).groupBy("part").applyInArrow(settle_part, SETTLED)
              .groupBy("bucket").applyInArrow(_gather, FLAGS))
-    joined = docs.join(flags, (F.coalesce(named(key).cast("bigint"), F.lit(NO_KEY)) == F.col("_key"))
-                       & (F.crc32(named(text).cast("string")) == F.col("_crc")), "left")
+    row_key, crc, found = unused(docs, "_key", "_crc", "_flags")
+    joined = docs.join(flags.toDF(row_key, crc, found),
+                       (F.coalesce(named(key).cast("bigint"), F.lit(NO_KEY)) == F.col(row_key))
+                       & (F.crc32(named(text).cast("string")) == F.col(crc)), "left")
 
     def prepare():
         def compute(texts, found):
@@ -308,4 +314,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         return compute
 
     return add_columns(joined, "n_words bigint, n_removed bigint, kept string", prepare,
-                       named(text).cast("string"), F.col("_flags")).drop("_key", "_crc", "_flags")
+                       named(text).cast("string"), F.col(found)).drop(row_key, crc, found)

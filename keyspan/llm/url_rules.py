@@ -16,12 +16,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyspan.llm.columns import add_columns, named, without
+from keyspan.llm.columns import add_columns, named, unused, without
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _VERDICT = "verdict:"
-#: Host labels from the right and path folders from the left that count as tokens of a URL.
-LABELS, FOLDERS = 4, 3
 
 
 class Rule(NamedTuple):
@@ -58,16 +56,16 @@ def policy_rule(host: Column, path: Column, policy: Sequence[tuple[str, str]]) -
 
 
 def url_tokens(host: str, path: str) -> set[str]:
-    """The last host labels and the first folders; numbers in folders stand for any number."""
-    folders = [re.sub(r"\d+", "0", p) for p in path.split("/") if p][:FOLDERS]
-    return {*(f"host:{x}" for x in host.split(".")[-LABELS:] if x), *(f"path:{x}" for x in folders)}
+    """All host labels and folders; numbers in folders stand for any number."""
+    folders = {re.sub(r"\d+", "0", p) for p in path.split("/") if p}
+    return {*(f"host:{x}" for x in host.split(".") if x), *(f"path:{x}" for x in folders)}
 
 
 def mine_rules(judged: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9) -> list[Rule]:
     """Rules from ``host, path, verdict``, best first.
 
-    A URL has at most seven tokens and a verdict, so at most ``256 / min_support``
-    combinations are frequent enough, whatever the number of URLs.
+    Tokens of less than ``min_support`` drop out first, so few of a long URL's
+    take part in combinations, and the number of rules does not grow with that of URLs.
     """
     with_tokens = add_columns(
         judged.select("host", "path", "verdict").distinct(), "items array<string>",
@@ -123,8 +121,10 @@ def judge_urls(pages: DataFrame, policy: Sequence[tuple[str, str]], url: str = "
     rest = without(pages, ["host", "path", "rule", "verdict"])
     address = named(url).cast("string")
     parsed = pages.select(*rest, host_of(address).alias("host"), path_of(address).alias("path"))
-    ruled = parsed.withColumn("_fit", policy_rule(F.col("host"), F.col("path"), policy))
-    decided = ruled.filter(F.col("_fit").isNotNull()).select("host", "path", F.col("_fit.verdict").alias("verdict"))
+    (name,) = unused(parsed, "_fit")
+    fit = F.col(name)
+    ruled = parsed.withColumn(name, policy_rule(F.col("host"), F.col("path"), policy))
+    decided = ruled.filter(fit.isNotNull()).select("host", "path", fit["verdict"].alias("verdict"))
     rules = mine_rules(decided, min_support, min_confidence)
 
     def prepare():
@@ -138,5 +138,5 @@ def judge_urls(pages: DataFrame, policy: Sequence[tuple[str, str]], url: str = "
 
         return lambda *columns: [[verdict(*row) for row in zip(*(c.to_pylist() for c in columns), strict=True)]]
 
-    judged = add_columns(ruled, "verdict string", prepare, F.col("host"), F.col("path"), F.col("_fit.verdict"))
-    return judged.select(*[named(c) for c in parsed.columns], F.col("_fit.pattern").alias("rule"), "verdict")
+    judged = add_columns(ruled, "verdict string", prepare, F.col("host"), F.col("path"), fit["verdict"])
+    return judged.select(*[named(c) for c in parsed.columns], fit["pattern"].alias("rule"), "verdict")

@@ -1,8 +1,8 @@
 """Derive metadata and plain-text records from the response records of a web archive.
 
 Records are rows: ``headers``, a map of the WARC header fields, and ``block``,
-the record's content. Each response gives a ``conversion`` record with its
-text and a ``metadata`` record about both. They name the response in
+the record's content. Each response gives a ``metadata`` record and, if it
+holds text, a ``conversion`` record with that text. They name the response in
 ``WARC-Refers-To`` and each other in ``WARC-Concurrent-To``. Identifiers follow from
 the response's, so a repeated run makes the same records.
 """
@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,10 +27,16 @@ RECORDS = "headers map<string,string>, block binary"
 FIELD_ORDER = ("WARC-Type", "WARC-Record-ID", "WARC-Target-URI", "WARC-Date", "WARC-Refers-To", "WARC-Concurrent-To",
                "WARC-Payload-Digest", "WARC-Block-Digest", "Content-Type", "Content-Length")
 
-_UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>")
-_BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|title|blockquote|pre)\b[^>]*>")
-_TAG = re.compile(r"<[^>]*>")
-_TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title\s*>")
+#: Comments, elements that are not shown, and tags. One that never ends takes the rest, so a page is read once.
+_MARKUP = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)"
+                     r"|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)")
+#: Elements that begin and end a line.
+_BLOCKS = frozenset("p div br li ul ol tr table h1 h2 h3 h4 h5 h6 section article header footer nav title blockquote pre".split())
+_TITLE = re.compile(r"(?is)<title\b[^>]*(?:>|\Z)(.*?)(</title\s*>|\Z)")
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+_TEXT_TYPE = re.compile(r"text/.+|(?:application|image)/(?:.+\+)?xml|application/(?:.+\+)?json|application/(?:x-)?javascript")
+#: Packed bytes that are unpacked at a time; a fault loses no more than what these would give.
+STEP = 4096
 _CHARSET = re.compile(r"(?i)charset=[\"']?([\w.:-]+)")
 
 
@@ -50,6 +57,55 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(n.strip(), v.strip()) for n, colon, v in (x.partition(":") for x in lines) if colon], payload
 
 
+def _without_chunks(payload: bytes) -> bytes:
+    """The content of a chunked body, up to a fault; a body that does not begin with a chunk is left as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(payload, at):
+        length = int(size[1], 16)
+        parts.append(payload[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if at else payload
+
+
+def _unpacked(payload: bytes, bits: int) -> bytes:
+    """What can be unpacked before the end or a fault."""
+    parts = []
+    while payload:
+        stream = zlib.decompressobj(bits)
+        try:
+            for at in range(0, len(payload), STEP):
+                parts.append(stream.decompress(payload[at:at + STEP]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        payload = stream.unused_data + payload[at + STEP:] if stream.eof else b""
+    return b"".join(parts)
+
+
+def decode_body(payload: bytes, encodings: str) -> bytes | None:
+    """``payload`` without its content encodings; null if one of them is unknown.
+
+    Archives may hold bodies that were unpacked and kept their header. Those stay as they are.
+    """
+    for name in reversed([e.strip().lower() for e in encodings.split(",") if e.strip()]):
+        if name in ("gzip", "x-gzip"):
+            payload = _unpacked(payload, 31) if payload.startswith(b"\x1f\x8b") else payload
+        elif name == "deflate":
+            payload = _unpacked(payload, 15) or _unpacked(payload, -15) or payload
+        elif name != "identity":
+            return None
+    return payload
+
+
+def holds_text(payload: bytes, content_type: str) -> bool:
+    """Whether the type is one of text; without a type, whether the payload has no zero byte."""
+    mime = content_type.partition(";")[0].strip().lower()
+    return bool(_TEXT_TYPE.fullmatch(mime)) if mime else b"\0" not in payload
+
+
 def decode_payload(payload: bytes, content_type: str) -> str:
     """The payload as text, by the charset that the header or the page's head names, else as UTF-8."""
     named = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
@@ -59,42 +115,62 @@ def decode_payload(payload: bytes, content_type: str) -> str:
         return payload.decode("utf-8", "replace")
 
 
+def _blank(markup: re.Match) -> str:
+    """What stands in the text for a piece of markup."""
+    if markup[2]:
+        return "\n" if markup[2].lower() in _BLOCKS else ""
+    return " " if markup[1] or markup[0].startswith("<!--") else ""
+
+
+def page_title(page: str) -> str:
+    found = _TITLE.search(page)
+    return " ".join(html.unescape(_MARKUP.sub("", found[1])).split()) if found and found[2] else ""
+
+
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block of it."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _UNSEEN.sub(" ", page))))
+    text = html.unescape(_MARKUP.sub(_blank, page))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
 
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str], bytes]]:
-    """The conversion and the metadata record of a response record."""
+    """The metadata record of a response record, after a conversion record if the response holds text."""
     status, fields, payload = split_response(block)
-    content_type = next((v for n, v in fields if n.lower() == "content-type"), "")
-    page = decode_payload(payload, content_type)
-    source = headers.get("WARC-Record-ID") or record_id(headers.get("WARC-Target-URI", ""), sha1_digest(block))
-    text = plain_text(page).encode()
-    title = _TITLE.search(page)
+    given = {n.lower(): v for n, v in reversed(fields)}
+    if "chunked" in given.get("transfer-encoding", "").lower():
+        payload = _without_chunks(payload)
+    content_type = given.get("content-type", "")
+    body = decode_body(payload, given.get("content-encoding", ""))
+    source = headers.get("WARC-Record-ID") or record_id(headers.get("WARC-Target-URI") or "", sha1_digest(block))
     own = {kind: record_id(source, kind) for kind in ("conversion", "metadata")}
     digest = headers.get("WARC-Payload-Digest") or sha1_digest(payload)
-    about = [("source-payload-digest", digest), ("source-block-digest", headers.get("WARC-Block-Digest") or sha1_digest(block)),
-             ("conversion-block-digest", sha1_digest(text)), ("http-status", status),
-             ("title", " ".join(html.unescape(_TAG.sub("", title[1])).split()) if title else ""),
-             *((f"http-header-{n.lower()}", v) for n, v in fields)]
-    metadata = "".join(f"{n}: {v}\r\n" for n, v in about if v).encode()
+    about = [("source-payload-digest", digest), ("source-block-digest", headers.get("WARC-Block-Digest") or sha1_digest(block))]
+    contents = []
+    if body is not None and holds_text(body, content_type):
+        page = decode_payload(body, content_type)
+        marked_up = "html" in content_type.lower() or "xml" in content_type.lower() or not content_type
+        text = (plain_text(page) if marked_up else page).encode()
+        about += [("conversion-block-digest", sha1_digest(text)), ("title", page_title(page) if marked_up else "")]
+        contents.append(("conversion", text, "text/plain; charset=utf-8"))
+    about += [("http-status", status), *((f"http-header-{n.lower()}", v) for n, v in fields)]
+    contents.append(("metadata", "".join(f"{n}: {v}\r\n" for n, v in about if v).encode(), "application/warc-fields"))
     made = []
-    for kind, content, mime in (("conversion", text, "text/plain; charset=utf-8"),
-                                ("metadata", metadata, "application/warc-fields")):
+    for kind, content, mime in contents:
         kept = {n: headers[n] for n in ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address") if headers.get(n)}
-        other = own["metadata" if kind == "conversion" else "conversion"]
+        if len(contents) > 1:
+            kept["WARC-Concurrent-To"] = own["metadata" if kind == "conversion" else "conversion"]
         made.append(({**kept, "WARC-Type": kind, "WARC-Record-ID": own[kind], "WARC-Refers-To": source,
-                      "WARC-Concurrent-To": other, "WARC-Block-Digest": sha1_digest(content), "Content-Type": mime,
+                      "WARC-Block-Digest": sha1_digest(content), "Content-Type": mime,
                       "Content-Length": str(len(content))}, content))
     return made
 
 
 def derivatives(records: DataFrame) -> DataFrame:
-    """``headers, block``: a conversion and a metadata record for each response record.
+    """``headers, block``: a metadata record for each response record, and a conversion record if it holds text.
 
+    Chunked, gzip and deflate bodies are decoded first, up to a fault if they
+    have one. Types other than text, and unknown encodings, give no conversion.
     Records of other types give none. A response without an identifier gets one
     from its address and content; one without a digest has it computed. A null
     block counts as empty, a null header map as a record that is no response.

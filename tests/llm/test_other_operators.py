@@ -1,8 +1,10 @@
 """Packing, vector search, URL rules, toxicity, archive records and the pipeline, on small rows made up for the tests."""
 
+import gzip
 import math
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -16,7 +18,7 @@ from keyspan.llm.packing import BestFit, cut, default_tokenizer, pack_documents
 from keyspan.llm.toxicity import document_counts, label_sample, make_vocabulary, numbered, score_toxicity, train
 from keyspan.llm.url_rules import Rule, judge_urls, prune
 from keyspan.llm.vector_search import integer_vectors, top_inner_products
-from keyspan.llm.warc import derivatives, sha1_digest, write_warc
+from keyspan.llm.warc import derivatives, derive, sha1_digest, write_warc
 
 
 def test_packing_round_trip(spark):
@@ -152,6 +154,44 @@ def test_archive_records_refer_to_their_response(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
+def response(body, *fields):
+    return "\r\n".join(["HTTP/1.1 200 OK", *fields, "", ""]).encode() + body
+
+
+def conversion(block):
+    return next((b.decode() for h, b in derive({}, block) if h["WARC-Type"] == "conversion"), None)
+
+
+def test_encoded_bodies_are_decoded():
+    page = "<p>Grüße</p>".encode() * 2000
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (page[:9], page[9:])) + b"0\r\n\r\n"
+    text = "\n".join(["Grüße"] * 2000)
+    packed = gzip.compress(page)
+    assert conversion(response(chunked, "Transfer-Encoding: chunked")) == text
+    assert conversion(response(page, "Transfer-Encoding: chunked")) == text
+    assert conversion(response(packed, "Content-Encoding: gzip", "Content-Type: text/html")) == text
+    assert conversion(response(packed + packed, "content-encoding: GZIP")) == f"{text}\n{text}"
+    assert conversion(response(page, "Content-Encoding: gzip")) == text
+    assert conversion(response(zlib.compress(page), "Content-Encoding: deflate")) == text
+    assert conversion(response(zlib.compress(page)[2:-4], "Content-Encoding: deflate")) == text
+    assert conversion(response(page, "Content-Encoding: br")) is None
+
+
+def test_only_text_is_converted():
+    assert conversion(response(b"\x89PNG\r\n", "Content-Type: image/png")) is None
+    assert conversion(response(b"\0\1")) is None
+    assert conversion(response(b"a <b> c", "Content-Type: text/plain")) == "a <b> c"
+    ((about, _),) = derive({}, response(b"", "Content-Type: image/png"))
+    assert about["WARC-Type"] == "metadata" and "WARC-Concurrent-To" not in about
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script>", "<title", "<title>", "<", "<p ", "</script ", "<?"])
+def test_time_follows_the_length_of_a_page_of_unclosed_markup(piece):
+    began = time.process_time()
+    derive({}, response(piece.encode() * 500_000))
+    assert time.process_time() - began < 10
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
     docs = spark.read.parquet(f"{path}/documents.parquet")
