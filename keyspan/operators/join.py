@@ -9,7 +9,9 @@ Instead the band condition becomes an equi-join on (key, time cell): the right
 side falls in the cell of its own time, the left side is copied into the (at
 most three) cells of width ``window_ms + 1`` that its band touches. Each pair
 meets in exactly one cell, so no pair is produced twice, and a hot key is
-spread over its time cells. The exact band test is a residual filter.
+spread over its time cells. The exact band test is a residual filter. A cell
+that is still too large for a task is split by adaptive execution, which
+gives each part a copy of the other side.
 """
 
 from __future__ import annotations
@@ -44,17 +46,21 @@ def window_join(left: DataFrame, right: DataFrame, key: str = "key", ts: str = "
         left, right = left.distinct(), right.distinct()
     lt = epoch_ms(col(ts), left.schema[ts].dataType)
     rt = epoch_ms(col(right_ts), right.schema[right_ts].dataType)
-    lside = (left.select(F.struct(*[F.col(c) for c in left.columns]).alias("l"),
+    # The rows become structs after the join, so columns that nobody reads are neither copied nor shuffled.
+    l_names, r_names = ({c: f"__ks_{side}{i}" for i, c in enumerate(df.columns)} for side, df in (("l", left), ("r", right)))
+    lside = (left.select(*[F.col(c).alias(n) for c, n in l_names.items()],
                          F.col(key).alias("__ks_jk"), lt.alias("l_t"))
              .where(F.col("__ks_jk").isNotNull() & F.col("l_t").isNotNull())
              .withColumn("__ks_jc", F.explode(F.sequence(floor_div(F.col("l_t") - w, cell),
                                                          floor_div(F.col("l_t") + w, cell)))))
-    rside = (right.select(F.struct(*[F.col(c) for c in right.columns]).alias("r"),
+    rside = (right.select(*[F.col(c).alias(n) for c, n in r_names.items()],
                           F.col(right_key).alias("__ks_jk"), rt.alias("r_t"))
              .where(F.col("__ks_jk").isNotNull() & F.col("r_t").isNotNull())
              .withColumn("__ks_jc", floor_div(F.col("r_t"), cell)))
     pairs = lside.join(rside, on=["__ks_jk", "__ks_jc"], how="inner")
-    return pairs.where(F.abs(F.col("l_t") - F.col("r_t")) <= w).drop("__ks_jk", "__ks_jc")
+    return pairs.where(F.abs(F.col("l_t") - F.col("r_t")) <= w).select(
+        F.struct(*[F.col(n).alias(c) for c, n in l_names.items()]).alias("l"), "l_t",
+        F.struct(*[F.col(n).alias(c) for c, n in r_names.items()]).alias("r"), "r_t")
 
 
 def unmatched(left: DataFrame, right: DataFrame, position: list[str], key: str = "key",

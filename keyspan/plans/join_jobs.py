@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyspan.functions.columns import join_values
 from keyspan.operators.join import joined_records, partner_counts, unmatched, window_join
 from keyspan.plans.common import DURATION_MS, JOIN_WINDOW_MS, RETENTION_MS, join_side
 from keyspan.plans.topic_dedupe import project_dedupe
 from keyspan.sources.records import PLAIN_RECORD_SCHEMA
-from keyspan.sources.topics import new_run_dir, publish_atomic, read_topic_folder
+from keyspan.sources.topics import new_run_dir, publish_once, read_topic_folder
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 JOINED_SCHEMA = StructType([
@@ -25,23 +28,27 @@ def _with_value(df: DataFrame) -> DataFrame:
 
 
 def checkout_payment_pairs(left: DataFrame, right: DataFrame, window_ms: int = JOIN_WINDOW_MS,
-                           exact_repeats: bool = False) -> DataFrame:
+                           exact_repeats: bool = False,
+                           joiner: Callable[[Column, Column], Column] = join_values) -> DataFrame:
     """Joined records of two record sets: equal non-null keys, non-null values, within the window.
 
     ``exact_repeats``: the inputs are dumps that may repeat a record as
     identical rows; each record then counts once.
     """
     return joined_records(window_join(_with_value(left), _with_value(right), "key", "timestamp", window_ms,
-                                      exact_repeats=exact_repeats))
+                                      exact_repeats=exact_repeats), joiner=joiner)
+
 
+def window_join_job(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS,
+                    output: str | None = None) -> DataFrame:
+    """The join job: pairs written to the topic folder ``joined`` in ``output``; returns the committed rows.
 
-def window_join_job(spark: SparkSession, folder: str, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
-    """The join job: pairs written to a joined topic folder; returns the committed rows."""
-    joined = checkout_payment_pairs(join_side(spark, folder, "left_records", distinct=False),
-                                    join_side(spark, folder, "right_records", distinct=False), window_ms,
-                                    exact_repeats=True)
-    run = new_run_dir(spark, "window_join")
-    publish_atomic(joined, f"{run}/joined")
+    Without an ``output`` a new folder is used. Run again into one that has the pairs, the job returns those.
+    """
+    run = output or new_run_dir(spark, "window_join")
+    publish_once(spark, f"{run}/joined", lambda: checkout_payment_pairs(
+        join_side(spark, folder, "left_records", distinct=False),
+        join_side(spark, folder, "right_records", distinct=False), window_ms, exact_repeats=True))
     return read_topic_folder(spark, f"{run}/joined", JOINED_SCHEMA)
 
 
@@ -65,17 +72,22 @@ def join_unmatched_checkouts(spark: SparkSession, folder: str, window_ms: int =
 
 
 def dedupe_then_join(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
-                     retention_ms: int = RETENTION_MS, window_ms: int = JOIN_WINDOW_MS) -> DataFrame:
-    """Dedupe each join input with the project's rule, persist both, then join them."""
-    run = new_run_dir(spark, "dedupe_then_join")
+                     retention_ms: int = RETENTION_MS, window_ms: int = JOIN_WINDOW_MS,
+                     output: str | None = None) -> DataFrame:
+    """Dedupe each join input with the project's rule, persist both, then join them.
+
+    The three topic folders are in ``output``, by default a new folder. A run that stopped goes on from what it
+    has committed there.
+    """
+    scratch = new_run_dir(spark, "dedupe_then_join")
+    run = output or scratch
     sides = {}
     for name in ("left_records", "right_records"):
-        kept = project_dedupe(join_side(spark, folder, name, distinct=False), duration_ms, retention_ms,
-                              stage_dir=f"{run}/{name}-stage")
-        publish_atomic(kept, f"{run}/{name}-deduped")
+        publish_once(spark, f"{run}/{name}-deduped", lambda name=name: project_dedupe(
+            join_side(spark, folder, name, distinct=False), duration_ms, retention_ms, stage_dir=f"{scratch}/{name}-stage"))
         sides[name] = read_topic_folder(spark, f"{run}/{name}-deduped", PLAIN_RECORD_SCHEMA)
-    joined = checkout_payment_pairs(sides["left_records"], sides["right_records"], window_ms)
-    publish_atomic(joined, f"{run}/joined")
+    publish_once(spark, f"{run}/joined",
+                 lambda: checkout_payment_pairs(sides["left_records"], sides["right_records"], window_ms))
     return read_topic_folder(spark, f"{run}/joined", JOINED_SCHEMA)
 
 

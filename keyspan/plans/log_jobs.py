@@ -12,7 +12,7 @@ from keyspan.plans.topic_dedupe import project_dedupe
 from keyspan.sources.offsets import consumer_lag, next_commits, offset_gaps, resume_from_commits
 from keyspan.sources.records import RECORD_SCHEMA, table_path, validated_records
 from keyspan.sources.topics import (PublishAborted, batch_dir, new_run_dir, next_batch, publish_atomic,
-                                    read_topic_folder, write_idempotent)
+                                    publish_once, read_topic_folder, write_idempotent)
 from keyspan.sources.transactions import read_committed, transaction_outcomes
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -41,20 +41,21 @@ def rekeyed(records: DataFrame) -> DataFrame:
         F.col("offset").alias("source_offset"))
 
 
-def rekey_topic(spark: SparkSession, folder: str, partitions: int = REKEY_PARTITIONS) -> DataFrame:
+def rekey_topic(spark: SparkSession, folder: str, partitions: int = REKEY_PARTITIONS,
+                output: str | None = None) -> DataFrame:
     """Re-key by value through an intermediate topic partitioned by the new key.
 
     The intermediate folder is laid out by log partition. Records of one key
     share a log partition, but adaptive execution splits a large partition
     over several writing tasks by its size, so neither a hot key nor the number
-    of log partitions limits the write.
+    of log partitions limits the write. Both topics are in ``output``, by
+    default a new folder; a run that stopped goes on from what is there.
     """
-    run = new_run_dir(spark, "rekey_topic")
-    staged = assign_partition(rekeyed(input_topic(spark, folder)), partitions)
-    staged = staged.hint("rebalance", F.col("partition"))
-    publish_atomic(staged, f"{run}/rekeyed-topic", partition_by=["partition"])
-    through = spark.read.parquet(f"{run}/rekeyed-topic").select(*REKEYED_SCHEMA.fieldNames())
-    publish_atomic(through, f"{run}/topic-output")
+    run = output or new_run_dir(spark, "rekey_topic")
+    publish_once(spark, f"{run}/rekeyed-topic", lambda: assign_partition(
+        rekeyed(input_topic(spark, folder)), partitions).hint("rebalance", F.col("partition")), ["partition"])
+    publish_once(spark, f"{run}/topic-output",
+                 lambda: spark.read.parquet(f"{run}/rekeyed-topic").select(*REKEYED_SCHEMA.fieldNames()))
     return read_topic_folder(spark, f"{run}/topic-output", REKEYED_SCHEMA)
 
 
@@ -85,16 +86,19 @@ def transaction_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
                                 exact_repeats=True)
 
 
-def dedupe_committed(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_committed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Drop aborted and open transactions, then apply the project's dedupe.
 
-    The visible records are written once, as the dedupe reads them more than once.
+    The visible records are written once, as the dedupe reads them more than once. They and the topic
+    ``topic-output`` are in ``output``, by default a new folder; a run that stopped goes on from what is there.
     """
-    run = new_run_dir(spark, "dedupe_committed")
-    publish_atomic(read_committed(input_topic(spark, folder, distinct=False), markers(spark, folder),
-                                  exact_repeats=True), f"{run}/visible")
+    scratch = new_run_dir(spark, "dedupe_committed")
+    run = output or scratch
+    publish_once(spark, f"{run}/visible", lambda: read_committed(
+        input_topic(spark, folder, distinct=False), markers(spark, folder), exact_repeats=True))
     visible = read_topic_folder(spark, f"{run}/visible", RECORD_SCHEMA)
-    publish_atomic(project_dedupe(visible, stage_dir=f"{run}/stage", exact_repeats=False), f"{run}/topic-output")
+    publish_once(spark, f"{run}/topic-output",
+                 lambda: project_dedupe(visible, stage_dir=f"{scratch}/stage", exact_repeats=False))
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
 
 

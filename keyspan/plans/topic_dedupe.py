@@ -18,7 +18,7 @@ from keyspan.operators.ledger import prune_ledger, sightings
 from keyspan.operators.nearest import nearest_sightings
 from keyspan.plans.common import DURATION_MS, RETENTION_MS, input_topic, table
 from keyspan.sources.records import RECORD_SCHEMA
-from keyspan.sources.topics import new_run_dir, publish_atomic, read_topic_folder
+from keyspan.sources.topics import new_run_dir, publish_atomic, publish_once, read_topic_folder
 from keyspan.sources.versions import VersionedTables
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -87,12 +87,15 @@ def sightings_ledger(spark: SparkSession, folder: str) -> DataFrame:
 GLOBAL_ORDER = ["timestamp", "partition", "offset"]
 
 
-def dedupe_global(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS) -> DataFrame:
-    """Dedupe across all partitions, arrival order (timestamp, partition, offset), no retention."""
-    kept = dedupe(input_topic(spark, folder, distinct=False), "value", "timestamp", GLOBAL_ORDER, duration_ms,
-                  exact_repeats=True)
-    run = new_run_dir(spark, "dedupe_global")
-    publish_atomic(kept, f"{run}/topic-output")
+def dedupe_global(spark: SparkSession, folder: str, duration_ms: int = DURATION_MS,
+                  output: str | None = None) -> DataFrame:
+    """Dedupe across all partitions, arrival order (timestamp, partition, offset), no retention.
+
+    The topic folder ``topic-output`` is in ``output``, by default a new folder, and written there once.
+    """
+    run = output or new_run_dir(spark, "dedupe_global")
+    publish_once(spark, f"{run}/topic-output", lambda: dedupe(
+        input_topic(spark, folder, distinct=False), "value", "timestamp", GLOBAL_ORDER, duration_ms, exact_repeats=True))
     return read_topic_folder(spark, f"{run}/topic-output", RECORD_SCHEMA)
 
 

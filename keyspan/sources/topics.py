@@ -17,6 +17,7 @@ atomic directory rename; on those, run the sinks on a store that has it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -149,6 +150,13 @@ def publish_atomic(df: DataFrame, folder: str, batch_id: int = 0, abort: bool =
             fs.delete_own(staging)
 
 
+def publish_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame],
+                 partition_by: list[str] | None = None) -> None:
+    """Publish ``make()`` as the only batch of ``folder``; where it is committed already, nothing is computed."""
+    if not is_committed(spark, folder, 0):
+        publish_atomic(make(), folder, partition_by=partition_by)
+
+
 def write_idempotent(df: DataFrame, folder: str, batch_id: int,
                      partition_by: list[str] | None = None) -> bool:
     """Write a batch so that a retry under the same batch id adds no second copy."""

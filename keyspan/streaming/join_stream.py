@@ -9,9 +9,12 @@ read at any relative pace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyspan.functions.columns import join_values
 from keyspan.operators.join import joined_records, window_join
 from keyspan.sources.topics import publish_atomic
 from keyspan.streaming.state import SeenRows, without
@@ -29,8 +32,10 @@ class JoinTopics:
     batch or of earlier batches, count once.
     """
 
-    def __init__(self, folder: str, state_dir: str, window_ms: int = 300_000):
+    def __init__(self, folder: str, state_dir: str, window_ms: int = 300_000,
+                 joiner: Callable[[Column, Column], Column] = join_values):
         self.folder = folder
+        self.joiner = joiner
         self.window_ms = int(window_ms)
         self.seen = SeenRows(f"{state_dir}/records", "timestamp", window_ms)
 
@@ -42,7 +47,7 @@ class JoinTopics:
         new = without(records, earlier, ["side", "topic", "partition", "offset"]).persist()
         try:
             pairs = self._pairs(new, earlier.unionByName(new)).unionByName(self._pairs(earlier, new))
-            publish_atomic(joined_records(pairs), self.folder, batch_id)
+            publish_atomic(joined_records(pairs, joiner=self.joiner), self.folder, batch_id)
             self.seen.add(new, batch_id)
         finally:
             new.unpersist()

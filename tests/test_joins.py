@@ -64,3 +64,26 @@ def test_partner_counts_equal_the_listed_pairs(spark):
         want = pairs.groupBy("l.key").agg(F.count("*"), F.count_distinct("l.n"), F.count_distinct("r.n"))
         got = partner_counts(left, right, window_ms=window)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_busy_cell_is_joined_by_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    busy, rare = "id < 6000", F.concat(F.lit("k"), F.col("id"))
+    frames = [spark.range(0, n, numPartitions=8).select(
+        F.when(F.expr(busy) & (F.col("id") % 3 != 0), "busy").otherwise(rare).alias("key"), F.col("id").alias("n"),
+        F.timestamp_millis(F.col("id") % 1000).alias("timestamp")) for n in (6000, 60)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = window_join(*frames).select("l.n", F.col("r.n").alias("m"))
+        rows = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert "skew=true" in plan
+    assert len(rows) == len(set(rows)) == 4000 * 40 + 20
