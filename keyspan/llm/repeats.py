@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from keyspan.llm.columns import add_columns, as_bytes, named, unused
 from keyspan.llm.words import spaced_words
@@ -33,21 +33,6 @@ WITHIN, SPREAD = -1, 1024
 NO_KEY = np.iinfo(np.int64).max
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-#: Words whose numbers a task remembers.
-REMEMBERED = 1_000_000
-
-
-class _Numbers(dict):
-    """Words and their numbers, which are 64 bits of a cryptographic digest."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        number = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return number
-
-
-_numbers = _Numbers()
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -57,7 +42,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 def _joined(labels: np.ndarray, step: int) -> np.ndarray:
     """Labels of the runs that begin with one labelled run and end with that ``step`` words later."""
-    return _mixed(_mixed(labels[:len(labels) - step]) + labels[step:])
+    return _mixed(labels[:len(labels) - step] * _MIX + labels[step:])
 
 
 def run_labels(numbers: np.ndarray, width: int) -> np.ndarray:
@@ -69,14 +54,22 @@ def run_labels(numbers: np.ndarray, width: int) -> np.ndarray:
     return labels
 
 
+def word_numbers(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def prefix_codes(numbers: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` words the code of its first ones."""
+    labels = _mixed(run_labels(numbers, min(PREFIX, width))[:max(0, len(numbers) - width + 1)])
+    return (labels >> np.uint64(64 - CODES.bit_length() + 1)).astype(np.int64)
+
+
 def suffix_labels(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each run of ``width`` words its 64-bit label and the code of its first words."""
     if len(words) < width:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    numbers = np.fromiter(map(_numbers.__getitem__, words), np.uint64, len(words))
-    labels = run_labels(numbers, width)
-    codes = _mixed(run_labels(numbers, min(PREFIX, width))[:len(labels)])
-    return labels, (codes >> np.uint64(64 - CODES.bit_length() + 1)).astype(np.int64)
+    numbers = word_numbers(words)
+    return run_labels(numbers, width), prefix_codes(numbers, width)
 
 
 class Parts:
@@ -123,7 +116,7 @@ def _prefix_counts(docs: DataFrame, width: int) -> np.ndarray:
         counts = np.zeros(CODES, np.int64)
         for batch in batches:
             for raw in as_bytes(batch.column(0)):
-                counts += np.bincount(suffix_labels(spaced_words(raw), width)[1], minlength=CODES)
+                counts += np.bincount(prefix_codes(word_numbers(spaced_words(raw)), width), minlength=CODES)
         codes = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[codes])], names=["code", "n"])
 
