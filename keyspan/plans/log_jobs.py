@@ -113,7 +113,11 @@ def resume_from_commits_job(spark: SparkSession, folder: str, group: str = "orde
     run = run_dir or new_run_dir(spark, "resume_from_commits")
     number = next_batch(spark, f"{run}/commits")
     given = table(spark, folder, "committed_offsets").dropDuplicates()
-    commits = given.unionByName(read_topic_folder(spark, f"{run}/commits", given.schema))
+    # The group's own commits only go forward. They replace the given ones, whatever the clocks say.
+    who = ["group_id", "topic", "partition"]
+    own = (read_topic_folder(spark, f"{run}/commits", given.schema).groupBy(*who)
+           .agg(F.max_by(F.struct(*given.columns), "committed_offset").alias("last")).select("last.*"))
+    commits = given.join(own, who, "left_anti").unionByName(own)
     # the position filter runs before repeats are removed, on fewer rows
     resumed = resume_from_commits(input_topic(spark, folder, distinct=False), commits, group, topic).distinct()
     publish_atomic(resumed, f"{run}/consumed", number)

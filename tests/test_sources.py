@@ -85,3 +85,36 @@ def test_a_group_goes_on_from_its_own_commits(spark, scratch, data_dir):
     sf, run = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "run")
     assert resume_from_commits_job(spark, sf, run_dir=run).count() > 0
     assert resume_from_commits_job(spark, sf, run_dir=run).count() == 0
+
+
+def test_commits_of_a_fast_clock_do_not_set_a_group_back(spark, scratch, data_dir):
+    from keyspan.plans.log_jobs import resume_from_commits_job
+    folder, run = f"{scratch}/in", f"{scratch}/run"
+    for name in ("topic_records", "committed_offsets"):
+        rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+        if name == "committed_offsets":
+            rows = rows.withColumn("commit_time", F.col("commit_time") + F.expr("INTERVAL 100 YEARS"))
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    assert resume_from_commits_job(spark, folder, run_dir=run).count() > 0
+    assert resume_from_commits_job(spark, folder, run_dir=run).count() == 0
+
+
+def test_stream_keeps_each_record_once_and_rejects_conflicts(spark, scratch):
+    from keyspan.streaming.validated import ValidRecords
+    first = [(0, 5, 1, "a"), (0, 6, 90_000_000, None), (1, 2, 2, "b")]
+    later = [(0, 6, 90_000_000, None), (0, 4, 3, "late"), (0, 7, 4, "c"), (0, 7, 4, "c")]
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "partition int, offset long, ms long, value string").select(
+            F.lit("t").alias("topic"), "partition", "offset", F.timestamp_millis("ms").alias("timestamp"), "value")
+
+    handler = ValidRecords(f"{scratch}/records", f"{scratch}/state")
+    handler(batch(first), 0)
+    handler(batch(later), 1)
+    handler(batch(later), 1)
+    stored = spark.read.parquet(f"{scratch}/records")
+    assert sorted((r.partition, r.offset) for r in stored.collect()) == [(0, 4), (0, 5), (0, 6), (0, 7), (1, 2)]
+    for wrong in ([(0, 6, 1, "other day and value")], [(2, 1, 1, "x"), (2, 1, 1, "y")]):
+        with pytest.raises(EnvelopeError):
+            handler(batch(wrong), 2)
+    assert spark.read.parquet(f"{scratch}/records").count() == 5
