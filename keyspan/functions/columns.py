@@ -38,6 +38,17 @@ def utc_hour(ts: str | Column) -> Column:
     return F.timestamp_millis(floor_div(F.unix_millis(col(ts)), 3_600_000) * 3_600_000)
 
 
+def text_field(parsed: str | Column, name: str) -> Column:
+    """A field of a parsed JSON object, null unless it is text."""
+    field = F.try_variant_get(col(parsed), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == F.lit("STRING"), F.try_variant_get(col(parsed), f"$.{name}", "string"))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), floor_div(F.unix_millis(col(ts)), 86_400_000).cast("int"))
+
+
 def payload_event_id(value: str | Column) -> Column:
     """The string ``event_id`` field of a JSON object value.
 
@@ -45,10 +56,7 @@ def payload_event_id(value: str | Column) -> Column:
     array, broken JSON) or when ``event_id`` is missing or not a string.
     Re-serialised copies with other spacing or field order give the same id.
     """
-    v = F.try_parse_json(col(value))
-    field = F.try_variant_get(v, "$.event_id", "variant")
-    return F.when(F.schema_of_variant(field) == F.lit("STRING"),
-                  F.try_variant_get(v, "$.event_id", "string"))
+    return text_field(F.try_parse_json(col(value)), "event_id")
 
 
 def join_values(left: Column, right: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keyspan.operators.rekey import assign_partition, count_by_key, select_key, with_share
 from keyspan.plans.common import REKEY_PARTITIONS, input_topic, join_side, markers, table
 from keyspan.plans.topic_dedupe import project_dedupe
-from keyspan.sources.offsets import consumer_lag, next_commits, offset_gaps, resume_from_commits
+from keyspan.sources.offsets import consumer_lag, next_commits, offset_gaps, replayed_stretches, resume_from_commits
 from keyspan.sources.records import RECORD_SCHEMA, table_path, validated_records
 from keyspan.sources.topics import (PublishAborted, batch_dir, new_run_dir, next_batch, publish_atomic,
                                     publish_once, read_topic_folder, write_idempotent)
@@ -133,6 +133,13 @@ def consumer_lag_job(spark: SparkSession, folder: str) -> DataFrame:
     return consumer_lag(table(spark, folder, "committed_offsets"), *logs)
 
 
+def replayed_stretches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where consumer groups moved back in a log, with the number of records that they read again."""
+    return replayed_stretches(table(spark, folder, "committed_offsets"), input_topic(spark, folder, distinct=False),
+                              join_side(spark, folder, "left_records", distinct=False),
+                              join_side(spark, folder, "right_records", distinct=False))
+
+
 def offset_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Missing stretches of the input topic's logs; marker offsets count as present."""
     records = input_topic(spark, folder, distinct=False).select("topic", "partition", "offset")
@@ -286,3 +293,20 @@ WHERE a.value IS NULL OR NOT EXISTS (
   SELECT 1 FROM s b WHERE b."partition" = a."partition" AND b.value = a.value AND b."offset" < a."offset"
     AND b.t BETWEEN a.t - 150000 AND a.t + 150000 AND (a.st IS NULL OR b.t >= a.st - 3600000))
 """
+
+ARCHIVED_SQL = """
+SELECT DISTINCT *, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day FROM topic_records
+"""
+
+REPLAYED_STRETCHES_SQL = """
+WITH commits AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM committed_offsets),
+moved AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                                ORDER BY commit_time, committed_offset) AS before FROM commits),
+logs AS (SELECT topic, "partition", "offset" FROM topic_records
+         UNION SELECT topic, "partition", "offset" FROM left_records
+         UNION SELECT topic, "partition", "offset" FROM right_records)
+SELECT group_id, topic, "partition", commit_time, committed_offset, before,
+       (SELECT count(*) FROM logs l WHERE l.topic = m.topic AND l."partition" = m."partition"
+          AND l."offset" >= m.committed_offset AND l."offset" < m.before)
+FROM moved m WHERE committed_offset < before
+"""

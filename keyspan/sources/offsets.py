@@ -7,9 +7,12 @@ when that commit moved back to replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyspan.functions.columns import floor_div
 from keyspan.operators.running import DEFAULT_CHUNK_SPAN, chunk_of
 
 _LOG = ["topic", "partition"]
@@ -79,3 +82,41 @@ def offset_gaps(occupied: DataFrame, chunk_span: int = DEFAULT_CHUNK_SPAN) -> Da
             .select(*_LOG, (F.col("offset") + 1).alias("first_missing"),
                     (F.col("__ks_next") - 1).alias("last_missing"),
                     (F.col("__ks_next") - F.col("offset") - 1).alias("missing")))
+
+
+#: Log positions that one bitmap covers.
+_BITMAP_SPAN = 32_768
+
+
+def _bits_below(bits: Column, end: Column) -> Column:
+    """How many of the first ``end`` positions a bitmap has."""
+    whole = floor_div(end, 8).cast("int")
+    next_byte = F.coalesce(F.conv(F.hex(F.substring(bits, whole + 1, F.lit(1))), 16, 10).cast("int"), F.lit(0))
+    below = F.bit_count(next_byte.bitwiseAND((F.pow(F.lit(2), F.pmod(end, F.lit(8))) - 1).cast("int")))
+    return F.bitmap_count(F.substring(bits, F.lit(1), whole)) + below
+
+
+def replayed_stretches(commits: DataFrame, *logs: DataFrame) -> DataFrame:
+    """Where a group's commit is lower than the one before it, and how many records it read again.
+
+    Log positions are gathered into bitmaps, so repeated rows count once, a
+    busy partition is combined before the shuffle, and a stretch meets one row
+    for each 32,768 positions instead of one for each record.
+    """
+    group = ["group_id", *_LOG]
+    before = F.lag("committed_offset").over(Window.partitionBy(*group).orderBy("commit_time", "committed_offset"))
+    moved = (commits.select(*group, "commit_time", "committed_offset").distinct().withColumn("to_offset", before)
+             .where(F.col("committed_offset") < F.col("to_offset"))
+             .select(*group, F.col("commit_time").alias("moved_at"), F.col("committed_offset").alias("from_offset"),
+                     "to_offset"))
+    every = reduce(DataFrame.unionByName, [df.select(*_LOG, "offset") for df in logs])
+    held = (every.groupBy(*_LOG, chunk_of(F.col("offset"), _BITMAP_SPAN).alias("__ks_chunk"))
+            .agg(F.bitmap_construct_agg(F.pmod("offset", F.lit(_BITMAP_SPAN))).alias("__ks_bits")))
+    first, last = (chunk_of(c, _BITMAP_SPAN) for c in (F.col("from_offset"), F.col("to_offset") - 1))
+    start = F.col("__ks_chunk") * _BITMAP_SPAN
+    low = F.greatest(F.col("from_offset") - start, F.lit(0))
+    high = F.least(F.col("to_offset") - start, F.lit(_BITMAP_SPAN))
+    within = _bits_below(F.col("__ks_bits"), high) - _bits_below(F.col("__ks_bits"), low)
+    return (moved.withColumn("__ks_chunk", F.explode(F.sequence(first, last)))
+            .join(held, [*_LOG, "__ks_chunk"], "left")
+            .groupBy(*moved.columns).agg(F.coalesce(F.sum(within), F.lit(0)).alias("records")))

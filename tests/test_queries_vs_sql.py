@@ -4,11 +4,13 @@ import os
 
 import pytest
 
+from keyspan.plans import account_jobs as A
 from keyspan.plans import events_jobs as E
 from keyspan.plans import join_jobs as J
 from keyspan.plans import ledger_jobs
 from keyspan.plans import log_jobs as L
 from keyspan.plans import order_jobs as O
+from keyspan.plans import order_load
 from keyspan.plans import topic_dedupe as T
 from tests.sqlcheck import compare, duck
 
@@ -45,6 +47,10 @@ JOBS = {
     "compact_topic": (L.compact_topic, L.COMPACTED_SQL),
     "daily_order_totals": (O.daily_order_totals, O.DAILY_ORDER_TOTALS_SQL),
     "reconcile_orders": (O.reconcile_orders, O.RECONCILED_ORDERS_SQL),
+    "load_order_events": (order_load.load_order_events, order_load.LOADED_ORDER_EVENTS_SQL),
+    "account_sessions": (A.account_sessions, A.ACCOUNT_SESSIONS_SQL),
+    "payments_with_last_event": (A.payments_with_last_event, A.PAYMENTS_WITH_LAST_EVENT_SQL),
+    "replayed_stretches": (L.replayed_stretches_job, L.REPLAYED_STRETCHES_SQL),
     "window_join": (J.window_join_job, J.WINDOW_JOIN_SQL),
     "joined_counts_by_key": (J.joined_counts_by_key, J.JOINED_COUNTS_SQL),
     "dedupe_then_join": (J.dedupe_then_join, J.DEDUPED_JOIN_SQL),
