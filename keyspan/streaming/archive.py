@@ -3,33 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keyspan.functions.columns import epoch_ms, floor_div, utc_date
+from keyspan.sources.growing import FAN_IN, GrowingTable
 from keyspan.sources.records import RECORD_SCHEMA
 from keyspan.sources.versions import DAY, VersionedTables
-from keyspan.streaming.state import DAY_MS, without
+from keyspan.streaming.state import DAY_MS, KEPT_VERSIONS, without
 
-#: Parts of one size that a day may have before they become one part of the next size.
-FAN_IN = 10
-#: Versions whose files stay for readers that have begun with them.
-KEPT_VERSIONS = 20
+
+def _records(tables: VersionedTables, fan_in: int = FAN_IN) -> GrowingTable:
+    return GrowingTable(tables, "records", RECORD_SCHEMA, floor_div(epoch_ms("timestamp"), DAY_MS), fan_in)
 
 
 class Archive:
     """``foreachBatch`` handler: every distinct record once, laid out by the UTC day of its timestamp.
 
-    New records go to a table of small parts. When a day has ``fan_in`` of
-    them, the next batch merges them into one part of the table for the next
-    size, and so on. A day thus keeps a number of parts that grows with the
-    logarithm of the batches, and a record is rewritten about as often. New
-    records and merges become visible in one commit, so readers never miss a
-    record or see it twice. A batch that is tried again is skipped.
+    New records and merged files become visible in one commit, so readers never
+    miss a record or see it twice. A batch that is tried again is skipped.
 
     A batch is compared with the archived records of its own days and offsets
     only; the files of other days, and blocks of other offsets, are not read.
@@ -37,7 +30,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str, fan_in: int = FAN_IN, kept_versions: int = KEPT_VERSIONS):
         self.tables = VersionedTables(spark, folder)
-        self.fan_in = fan_in
+        self.records = _records(self.tables, fan_in)
         self.kept_versions = kept_versions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,41 +38,19 @@ class Archive:
         newest = self.tables.newest()
         if batch_id <= newest:
             return
-        day = floor_div(epoch_ms("timestamp"), DAY_MS)
-        reach = batch.groupBy(day.alias(DAY)).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        reach = batch.groupBy(self.records.day.alias(DAY)).agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
         records = batch.distinct()
         if reach:
-            known = read_archive(self.tables, batch.schema, newest, [r.day for r in reach]).where(
+            known = self.records.read(newest, [r.day for r in reach]).where(
                 F.col("offset").between(min(r.low for r in reach), max(r.high for r in reach)))
             records = without(records, known, batch.columns)
-        add, drop = {_size(0): records}, {}
-        parts = Counter((p.name, p.day) for p in self.tables.parts(newest))
-        for size in range(len({name for name, _ in parts})):
-            full = [d for (name, d), n in parts.items() if name == _size(size) and n >= self.fan_in]
-            if full:
-                add[_size(size + 1)] = self.tables.read(_size(size), batch.schema, newest, full)
-                drop[_size(size)] = full
-        # one file for each day, or several where a day is large
-        add = {name: rows.withColumn(DAY, day).hint("rebalance", DAY) for name, rows in add.items()}
+        add, drop = self.records.changes(records, newest)
         self.tables.commit(batch_id, add=add, drop=drop)
         self.tables.remove_replaced(self.kept_versions)
 
 
-def _size(number: int) -> str:
-    return f"records-{number}"
-
-
-def read_archive(tables: VersionedTables, schema: StructType = RECORD_SCHEMA, version: int | None = None,
-                 days: Collection[int] | None = None) -> DataFrame:
-    """The archived records of one version, the newest by default; ``days`` counts from 1970 and opens only their files."""
-    version = tables.newest() if version is None else version
-    rows = tables.spark.createDataFrame([], schema)
-    for name in sorted({p.name for p in tables.parts(version)}):
-        rows = rows.unionByName(tables.read(name, schema, version, days))
-    return rows
-
-
 def archived_records(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
     """The records in an archive folder with their UTC ``day``, of one day or of all."""
+    tables = VersionedTables(spark, folder)
     days = None if day is None else [(day - dt.date(1970, 1, 1)).days]
-    return read_archive(VersionedTables(spark, folder), days=days).withColumn(DAY, utc_date("timestamp"))
+    return _records(tables).read(tables.newest(), days).withColumn(DAY, utc_date("timestamp"))

@@ -1,9 +1,9 @@
 """The dedupe rule on a stream, with late records forwarded as in the table job.
 
 :class:`IncrementalDedupe` serves logs that are read in arrival order and have
-a retention. Each micro-batch is deduped against itself and against a snapshot
-of the sightings within the retention of each scope's newest one
-(:func:`keyspan.operators.dedupe.flag_duplicates` with a ``context``).
+a retention. Each micro-batch is deduped against itself and against the stored
+sightings (:func:`keyspan.operators.dedupe.flag_duplicates` with a ``context``).
+It adds its own sightings to them; days that no longer count are dropped.
 
 :class:`RevisedDedupe` needs no order of delivery. A record may arrive after
 records that it precedes, and so turn one that was already written into a
@@ -18,12 +18,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from keyspan.functions.columns import col, epoch_ms
+from keyspan.functions.columns import col, epoch_ms, floor_div
 from keyspan.operators.dedupe import DEFAULT_DURATION_MS, DEFAULT_RETENTION_MS, flag_duplicates, window_bounds
-from keyspan.sources.topics import fan_out, is_committed, publish_atomic, read_topic_folder, remove_own_dir
-from keyspan.streaming.state import HighWater, SeenRows, previous_snapshot, publish_snapshot, without
+from keyspan.operators.running import join_on_keys
+from keyspan.sources.growing import GrowingTable
+from keyspan.sources.topics import fan_out, publish_atomic, read_topic_folder, remove_own_dir
+from keyspan.sources.versions import VersionedTables
+from keyspan.streaming.state import DAY_MS, KEPT_VERSIONS, HighWater, SeenRows, without
 
 
 class IncrementalDedupe:
@@ -31,8 +34,9 @@ class IncrementalDedupe:
 
     Parameters mirror :func:`flag_duplicates`; ``sinks`` are the topic folders
     that receive the kept records (the first is computed, the rest copied);
-    ``state_dir`` holds the per-batch state; identical rows within a batch
-    count once and ``high_water`` skips repeats delivered by earlier batches.
+    ``state_dir`` holds the sightings and delivered offsets, committed together;
+    identical rows within a batch count once and ``high_water`` skips repeats
+    delivered by earlier batches.
     """
 
     def __init__(self, sinks: Sequence[str], state_dir: str, id: Column | str, ts: str,
@@ -48,21 +52,28 @@ class IncrementalDedupe:
         self.duration_ms = duration_ms
         self.retention_ms = int(retention_ms)
         self.high_water = high_water
+        self.tables: VersionedTables | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sightings_dir = f"{self.state_dir}/sightings"
-        marks_dir = f"{self.state_dir}/high-water"
-        done_dir = f"{self.state_dir}/done"
-        if is_committed(spark, done_dir, batch_id):
+        self.tables = self.tables or VersionedTables(spark, self.state_dir)
+        self.tables.spark = spark
+        if self.tables.has(batch_id):
             return  # a retry of a batch whose outputs and state are committed
-        records = batch.withColumn("__ks_eid", col(self.id))
+        before = batch_id - 1
+        if batch_id > 0 and not self.tables.has(before):
+            raise FileNotFoundError(f"no state of batch {before} in {self.state_dir}")
+        id_type = batch.select(col(self.id)).schema[0].dataType
+        # text can be long; its digest is kept and compared instead
+        compared = F.unhex(F.sha2(col(self.id).cast("binary"), 256)) if isinstance(id_type, StringType) else col(self.id)
+        records = batch.withColumn("__ks_eid", compared)
         records = records.withColumn("__ks_t", epoch_ms(F.col(self.ts), records.schema[self.ts].dataType))
-        sight_schema = StructType(
+        sightings = GrowingTable(self.tables, "sightings", StructType(
             [records.schema[c] for c in self.scope]
-            + [StructField("id", records.schema["__ks_eid"].dataType), StructField("t", LongType())])
-        marks = previous_snapshot(spark, marks_dir, batch_id, self.high_water.schema(records))
-        context = previous_snapshot(spark, sightings_dir, batch_id, sight_schema)
+            + [StructField("id", records.schema["__ks_eid"].dataType), StructField("t", LongType())]),
+            floor_div(F.col("t"), DAY_MS))
+        marks = self.tables.read("high-water", self.high_water.schema(records), before)
+        context = sightings.read(before)
         records = self.high_water.unseen(records, marks).persist()
         stage = f"{self.state_dir}/_stage/{batch_id}-{uuid.uuid4().hex}"
         try:
@@ -72,22 +83,28 @@ class IncrementalDedupe:
             fan_out(flagged.where(~F.col("__ks_dup")).drop("__ks_dup", "__ks_eid"), self.sinks, batch_id)
             new = (records.where(F.col("__ks_eid").isNotNull() & F.col("__ks_t").isNotNull())
                    .select(*self.scope, F.col("__ks_eid").alias("id"), F.col("__ks_t").alias("t")).distinct())
-            publish_snapshot(self._pruned(context.unionByName(new).distinct()), sightings_dir, batch_id)
-            publish_snapshot(self.high_water.advance(marks, records), marks_dir, batch_id)
-            publish_atomic(spark.range(1), done_dir, batch_id)
+            add, drop = sightings.changes(new, before, self._expired(sightings, before), self._needed)
+            self.tables.commit(batch_id, add=add, drop=drop,
+                               replace={"high-water": self.high_water.advance(marks, records)})
+            self.tables.remove_replaced(KEPT_VERSIONS)
         finally:
             records.unpersist()
             remove_own_dir(spark, stage)
 
-    def _pruned(self, state: DataFrame) -> DataFrame:
-        """Sightings within the retention of their scope's newest one: the only ones that can count."""
-        newest = state.groupBy(*self.scope).agg(F.max("t").alias("__ks_newest"))
-        if self.scope:
-            state = state.join(newest, on=self.scope)
-        else:
-            state = state.withColumn("__ks_one", F.lit(1)).join(
-                F.broadcast(newest.withColumn("__ks_one", F.lit(1))), "__ks_one").drop("__ks_one")
-        return state.where(F.col("t") >= F.col("__ks_newest") - self.retention_ms).drop("__ks_newest")
+    def _expired(self, sightings: GrowingTable, version: int) -> list[int]:
+        """Days that lie further behind every scope's newest sighting than the retention."""
+        days = sightings.days(version)
+        if len(days) < 2:
+            return []
+        newest = sightings.read(version).groupBy(*self.scope).agg(F.max("t").alias("t"))
+        oldest = newest.agg(F.min(floor_div(F.col("t") - self.retention_ms, DAY_MS))).first()[0]
+        return [day for day in days if day < oldest]
+
+    def _needed(self, sightings: DataFrame) -> DataFrame:
+        """Without repeats and sightings further behind their scope's newest one than the retention."""
+        newest = sightings.groupBy(*self.scope).agg(F.max("t").alias("__ks_newest"))
+        kept = F.col("t") >= F.col("__ks_newest") - self.retention_ms
+        return join_on_keys(sightings.distinct(), newest, self.scope).where(kept).drop("__ks_newest")
 
 
 class RevisedDedupe:

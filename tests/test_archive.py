@@ -33,12 +33,12 @@ def test_batches_of_a_topic_add_up_to_its_distinct_records(spark, data_dir, scra
 
 
 def test_files_stay_few_and_every_record_is_there_once(spark, scratch):
-    archive, counts = Archive(spark, scratch, fan_in=3, kept_versions=2), []
-    for n in range(30):
+    archive, counts = Archive(spark, scratch, fan_in=2, kept_versions=2), []
+    for n in range(16):
         archive(batch(spark, n, n, max(n - 4, 0)), n)   # repeats within the batch and of an earlier one
         assert sorted(r.offset for r in archived_records(spark, scratch).collect()) == list(range(n + 1))
         counts.append(len(files(scratch)))
-    assert max(counts[15:]) <= max(counts[:15]) + 6
+    assert max(counts[8:]) <= max(counts[:8]) + 6
 
 
 def test_a_batch_that_is_tried_again_adds_nothing(spark, scratch):
