@@ -61,13 +61,13 @@ def watermarked_dedupe(records: DataFrame, lateness: str = "60 minutes",
                        duration_ms: int = DEFAULT_DURATION_MS) -> DataFrame:
     """Stream dedupe by value per partition with state bounded by a watermark on ``timestamp``.
 
-    Null values pass straight through. The output has the input's columns.
+    Records with a null value all pass, exact repeats within the lateness once. The output has the input's columns.
     """
     look_back, look_ahead = window_bounds(duration_ms)
     columns = records.columns
     schema = StructType(records.schema.fields)
     timed = records.withWatermark("timestamp", lateness)
-    nulls = timed.where(F.col("value").isNull()).select(*columns)
+    nulls = timed.where(F.col("value").isNull()).select(*columns).dropDuplicatesWithinWatermark(columns)
     grouped = (timed.where(F.col("value").isNotNull())
                .withColumn("__ks_t", F.unix_millis("timestamp"))
                .groupBy("partition", "value"))
