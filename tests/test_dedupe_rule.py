@@ -186,3 +186,17 @@ def test_busy_id_within_one_window(spark, no_broadcasts, retention):
         earlier.add(t)
     out = dedupe(df, "id", "ts", ["seq"], retention_ms=retention)
     assert kept_seqs(out) == kept
+
+
+def test_only_narrow_rows_are_staged(spark, scratch):
+    """Texts and other columns are joined to the verdict in the end; exact repeats of kept and dropped records count once."""
+    rows = [(0, 0, 1_000, "a", "x"), (0, 0, 1_000, "a", "x"), (0, 1, 2_000, "a", "y"), (0, 1, 2_000, "a", "y"),
+            (0, 2, 3_000, "b", None), (0, 3, 4_000, None, "z"), (0, 3, 4_000, None, "z")]
+    records = spark.createDataFrame(rows, "partition int, offset long, ms long, value string, note string")
+    records = records.withColumn("timestamp", F.timestamp_millis("ms"))
+    flags = flag_duplicates(records, "value", "timestamp", ["offset"], scope=["partition"], retention_ms=3_600_000,
+                            stage_dir=f"{scratch}/stage", exact_repeats=True)
+    assert sorted((r.offset, r.note, r.is_duplicate) for r in flags.where("note IS NOT NULL").collect()) == [
+        (0, "x", False), (1, "y", True), (3, "z", False)]
+    assert flags.count() == 4
+    assert not {"value", "note", "timestamp"} & set(spark.read.parquet(f"{scratch}/stage").columns)
