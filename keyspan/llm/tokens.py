@@ -6,11 +6,16 @@ import os
 import re
 from array import array
 from functools import cache
+from itertools import pairwise
+
+import numpy as np
 
 #: White space other than space, tab and line ends.
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 #: A space beside other white space, where a token may hold several.
 _RUNS = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ")
+#: How a byte-level vocabulary writes a space.
+_SPACE = "\u0120"
 #: Signs that often follow a word.
 _STOPS = ",."
 #: Words whose ids are kept, in each of two generations: some 100 MB in all.
@@ -28,7 +33,7 @@ class TokenCache:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known, self.older = _loaded(path)
+        self.tokenizer, self.spaced, self.known, self.older = _loaded(path)
 
     def encode(self, text: str) -> bytes:
         if any(run in text for run in _RUNS) or text[:1] == " " or text[-1:] == " " or _RARE_SPACE.search(text):
@@ -57,11 +62,19 @@ class TokenCache:
         # A stop after a letter is a token of its own, so the word is enough.
         stopped = {w for w in new if w[-1:] in _STOPS and w[-2:-1].isalpha()}
         plain = [*{w for w in (new - stopped) | {w[:-1] for w in stopped} if w not in known}]
-        known.update(zip(plain, self._ids([" " + w for w in plain]), strict=True))
+        if plain:
+            known.update(zip(plain, self._words(plain), strict=True))
         if stopped:
             stops = dict(zip(_STOPS, self._ids([*_STOPS]), strict=True))
             known.update((w, known[w[:-1]] + stops[w[-1]]) for w in stopped)
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space, from one text of them all: there, only a word's first token has a space."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        joined = ids.tobytes()
+        ends = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), len(joined)]
+        return [joined[start:end] for start, end in pairwise(ends)]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -72,4 +85,7 @@ def _loaded(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {}, {}
+    tokenizer = Tokenizer.from_file(path)
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
+    return tokenizer, spaced, {}, {}

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keyspan.llm.packing import BestFit, cut, default_tokenizer, pack_documents
+from keyspan.llm.tokens import TokenCache
 from keyspan.llm.toxicity import document_counts, label_sample, make_vocabulary, numbered, score_toxicity, train
 from keyspan.llm.url_rules import Rule, judge_urls, prune
 from keyspan.llm.vector_search import integer_vectors, top_inner_products
@@ -207,3 +208,19 @@ def test_inflected_forms_count_by_their_beginning():
     known, unknown, new = numbered([b"schlecht", b"schlechtestes", b"other"], vocabulary)
     assert alike[known] == alike[unknown] and known != unknown
     assert new == len(vocabulary) == len(alike) - 1 and alike[new] not in alike[:-1]
+
+
+def test_new_words_are_tokenized_as_one_text():
+    cache, given = TokenCache(default_tokenizer()), []
+    tokenizer = cache.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    cache.tokenizer = Watched()
+    text = "Start " + " ".join(f"qz{i}x%\nvé{i}" for i in range(500)) + " <|endoftext|> it's a\tb"
+    ids = np.frombuffer(cache.encode(text), np.uint32).tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < 10
