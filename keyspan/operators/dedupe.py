@@ -85,6 +85,8 @@ _COPIES = "__ks_copies"
 CELLS_TOGETHER = 8
 
 _LEFT, _RIGHT, _QUERY = 1, 2, 3
+#: Restored sightings precede every chunk of records.
+_CONTEXT_CHUNK = -(1 << 63)
 
 
 def window_bounds(duration_ms: int) -> tuple[int, int]:
@@ -181,29 +183,29 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         first = df.select(order_cols[0]).schema[0].dataType
         if not isinstance(first, NumericType):
             raise ValueError("retention needs a numeric first arrival-order column")
-        chunk = chunk_of(order_cols[0], chunk_span)
+
+        def chunk(position: Column) -> Column:
+            return F.coalesce(chunk_of(position, chunk_span), F.lit(_CONTEXT_CHUNK + 1))
+
         # stream time: running max over non-null-id records strictly before each record;
         # chunk maxima do not change with repeats, so they come from the raw input
-        summary = None
-        if exact_repeats:
-            summary = raw.withColumn(_T, _resolve_ts(raw, ts)).withColumn(_ID, col(id)).withColumn(_CHUNK, chunk)
-        # records that share a position are not earlier than one another
-        single = len(order_cols) == 1 and isinstance(first, IntegralType)
-        records = prior_max(base.withColumn(_CHUNK, chunk_of(places[0], chunk_span)).repartition(*scope, _CHUNK), scope,
-                            _CHUNK, [places[0].cast("long")] if single else places,
-                            F.when(F.col(_ID).isNotNull(), F.col(_T)), _S, summary_from=summary,
-                            ties=single).select(*narrow, _COPIES, _S)
+        summary = raw.select(*scope, _resolve_ts(raw, ts).alias(_T), F.when(col(id).isNotNull(), F.lit(True)).alias(_ID),
+                             chunk(order_cols[0]).alias(_CHUNK))
         if with_ctx:
             # every record comes after the restored sightings, so stream time starts at their newest,
             # and those further behind it than the retention never count
+            summary = summary.unionByName(ctx.select(*scope, _T, F.lit(True).alias(_ID), F.lit(_CONTEXT_CHUNK).alias(_CHUNK)))
             newest = ctx.groupBy(*scope).agg(F.max(_T).alias(_NEWEST))
             ctx = join_on_keys(ctx, newest, scope).where(F.col(_T) >= F.col(_NEWEST) - retention_ms).drop(_NEWEST)
-            records = (join_on_keys(records, newest, scope)
-                       .withColumn(_S, F.greatest(_S, _NEWEST)).drop(_NEWEST))
+        # records that share a position are not earlier than one another
+        single = len(order_cols) == 1 and isinstance(first, IntegralType)
+        records = prior_max(base.withColumn(_CHUNK, chunk(places[0])), scope, _CHUNK,
+                            [places[0].cast("long")] if single else places,
+                            F.when(F.col(_ID).isNotNull(), F.col(_T)), _S, summary_from=summary,
+                            ties=single).select(*narrow, _COPIES, _S)
         records = records.withColumn(_LO, F.greatest(F.col(_T) - look_back, F.col(_S) - F.lit(int(retention_ms))))
         if stage_dir is not None:
-            records.write.mode("errorifexists").parquet(stage_dir)
-            records = df.sparkSession.read.parquet(stage_dir)
+            records = _written(records, stage_dir)
         sighted = records
     else:
         records = prepared(df).withColumn(_LO, F.col(_T) - look_back)
@@ -223,13 +225,20 @@ def flag_duplicates(df: DataFrame, id: str | Column, ts: str | Column,
         return _compared(records, repeated, [*scope, _T], user_cols, out)
     verdicts = _compared(records.where(~late), repeated, [*scope, _T], [*narrow, _COPIES], out)
     late_records = records.where(late)
-    if stage_dir is None or not late_records.isEmpty():
-        asked = late_records.where(known & (F.col(_LO) <= F.col(_HI))).select(*scope, _ID, _LO, _HI).distinct()
-        verdicts = verdicts.unionByName(_compared(late_records, _earliest_between(asked, seen, scope, cell),
-                                                  [*scope, _LO, _HI], [*narrow, _COPIES], out))
+    asked = late_records.where(known & (F.col(_LO) <= F.col(_HI))).select(*scope, _ID, _LO, _HI).distinct()
+    if stage_dir is not None:
+        # few records ask; with their size known, Spark picks their ids' sightings without shuffling all others
+        asked = _written(asked, f"{stage_dir}/_late/asked")
+    verdicts = verdicts.unionByName(_compared(late_records, _earliest_between(asked, seen, scope, cell),
+                                              [*scope, _LO, _HI], [*narrow, _COPIES], out))
     return _marked(prepared(raw), verdicts, narrow, [*scope, _SEQ], user_cols, out, exact_repeats)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _marked(records: DataFrame, verdicts: DataFrame, keys: list[str], position: list[str], user_cols: list[str],
             out: str, exact_repeats: bool) -> DataFrame:
     """``records`` with the verdict for their ``keys``; with ``exact_repeats`` each of them once.

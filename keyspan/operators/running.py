@@ -4,8 +4,8 @@ A plain ``Window.partitionBy(group).orderBy(seq)`` puts a whole group in one
 task. When one group (a log partition, a producer) may hold a large share of
 all rows, that task becomes the bottleneck. These helpers cut each group into
 chunks of the ordering column, aggregate every chunk, carry the result of
-earlier (or later) chunks over a small per-chunk table, and finish inside each
-chunk with a window partitioned by (group, chunk). No task sees more than one
+earlier (or later) chunks into each chunk as one more row, and finish inside it
+with a window partitioned by (group, chunk). No task sees more than one
 chunk of raw rows.
 """
 
@@ -20,6 +20,8 @@ from keyspan.functions.columns import floor_div
 
 DEFAULT_CHUNK_SPAN = 1 << 20
 
+_OWN = "__ks_own"
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on null-safe key equality; ``right`` key columns are dropped.
@@ -53,18 +55,19 @@ def prior_max(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[C
     or with ``ties``, which needs one BIGINT order column, not at all.
     """
     v = "__ks_pm_v"
-    carry = "__ks_pm_carry"
     cmax = "__ks_pm_cmax"
     df = df.withColumn(v, value)
     source = df if summary_from is None else summary_from.withColumn(v, value)
     per_chunk = source.groupBy(*group, chunk).agg(F.max(v).alias(cmax))
     w_chunks = Window.partitionBy(*group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(*group, chunk, F.max(cmax).over(w_chunks).alias(carry))
-    joined = join_on_keys(df, carried, [*group, chunk])
-    w_rows = Window.partitionBy(*group, chunk).orderBy(*order)
-    w_rows = (w_rows.rangeBetween if ties else w_rows.rowsBetween)(Window.unboundedPreceding, -1)
-    within = F.max(v).over(w_rows)
-    return joined.withColumn(out, F.greatest(F.col(carry), within)).drop(v, carry)
+    carried = per_chunk.select(*group, chunk, F.max(cmax).over(w_chunks).alias(v)).where(F.col(v).isNotNull())
+    rows = _with_carried(df, carried)
+    w_rows = Window.partitionBy(*group, chunk)
+    if ties:  # the carried rows have no order, which sorts first
+        w_rows = w_rows.orderBy(*order).rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        w_rows = w_rows.orderBy(_OWN, *order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn(out, F.max(v).over(w_rows)).where(_OWN).drop(v, _OWN)
 
 
 def next_value(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[Column],
@@ -73,29 +76,30 @@ def next_value(df: DataFrame, group: Sequence[str], chunk: str, order: Sequence[
 
     Used as an as-of lookup: rows of one kind carry a value (a marker), the
     others receive the nearest following one within their group.
-    ``summary_from`` may supply the per-chunk first values from just the rows
-    that carry one (a small table of markers), so the large input is not
-    read twice.
+    ``summary_from`` may supply the per-chunk first values from a cheaper source
+    with the same chunks and values, such as narrow rows of the input before
+    repeats are removed.
     """
     v = "__ks_nv_v"
-    carry = "__ks_nv_carry"
     cfirst = "__ks_nv_cfirst"
     df = df.withColumn(v, value)
+    source = df if summary_from is None else summary_from.withColumn(v, value)
     # the earliest non-null value of each chunk, by order
     ordered = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], F.col(v).alias("v"))
-    first = F.min(F.when(F.col(v).isNotNull(), ordered))["v"].alias(cfirst)
-    if summary_from is None:
-        per_chunk = df.groupBy(*group, chunk).agg(first)
-    else:
-        # every chunk of the input needs a row to receive its carry, even one without values
-        firsts = summary_from.withColumn(v, value).groupBy(*group, chunk).agg(first)
-        chunks = df.select(*group, chunk).distinct().withColumn(cfirst, F.lit(None).cast(firsts.schema[cfirst].dataType))
-        per_chunk = firsts.unionByName(chunks).groupBy(*group, chunk).agg(F.first(cfirst, ignorenulls=True).alias(cfirst))
+    per_chunk = source.groupBy(*group, chunk).agg(F.min(F.when(F.col(v).isNotNull(), ordered))["v"].alias(cfirst))
     w_chunks = (Window.partitionBy(*group).orderBy(F.col(chunk).desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_chunk.select(*group, chunk, F.last(cfirst, ignorenulls=True).over(w_chunks).alias(carry))
-    joined = join_on_keys(df, carried, [*group, chunk])
-    w_rows = (Window.partitionBy(*group, chunk).orderBy(*[o.desc() for o in order])
+    carried = (per_chunk.select(*group, chunk, F.last(cfirst, ignorenulls=True).over(w_chunks).alias(v))
+               .where(F.col(v).isNotNull()))
+    w_rows = (Window.partitionBy(*group, chunk).orderBy(_OWN, *[o.desc() for o in order])
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = F.last(v, ignorenulls=True).over(w_rows)
-    return joined.withColumn(out, F.coalesce(within, F.col(carry))).drop(v, carry)
+    return (_with_carried(df, carried).withColumn(out, F.last(v, ignorenulls=True).over(w_rows))
+            .where(_OWN).drop(v, _OWN))
+
+
+def _with_carried(df: DataFrame, carried: DataFrame) -> DataFrame:
+    """``df`` and, as one further row in each chunk, what other chunks hand on to it.
+
+    As a row it goes through the window's own shuffle, so ``df`` is not shuffled for a join with it.
+    """
+    return df.withColumn(_OWN, F.lit(True)).unionByName(carried.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)

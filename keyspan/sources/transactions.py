@@ -25,27 +25,30 @@ def with_closing_marker(records: DataFrame, markers: DataFrame,
     """Add ``marker_offset`` and ``marker_control`` (null while the transaction is open)
     to every record with a producer id; records without one get nulls.
 
-    Records and markers share one shuffle on (topic, partition, producer,
-    offset chunk); with ``exact_repeats`` identical record rows are removed
-    first (map-side combined). Each chunk's first marker is computed from the
-    markers alone.
+    Records with a producer and markers share one shuffle on (topic, partition,
+    producer, offset chunk); with ``exact_repeats`` identical record rows are
+    removed first (map-side combined). Other records need no marker and no
+    such shuffle. Each chunk's first marker comes from narrow rows.
     """
     cols = records.columns
+    has_producer = F.col("producer_id").isNotNull()
+    plain, sent = records.where(~has_producer), records.where(has_producer)
+    narrow = sent.select(*_GROUP, "offset")
     if exact_repeats:
-        records = records.distinct()
-    recs = records.withColumn("__ks_kind", F.lit(1))
+        plain, sent = plain.distinct(), sent.distinct()
+    recs = sent.withColumn("__ks_kind", F.lit(1))
     mark_struct = F.struct(F.col("offset").alias("offset"), F.col("control").alias("control"))
     marks = markers.select(*_GROUP, "offset", mark_struct.alias("__ks_mark"), F.lit(0).alias("__ks_kind"))
     chunk = chunk_of(F.col("offset"), chunk_span)
-    u = (recs.unionByName(marks, allowMissingColumns=True).withColumn("__ks_chunk", chunk)
-         .repartition(*_GROUP, "__ks_chunk"))
+    u = recs.unionByName(marks, allowMissingColumns=True).withColumn("__ks_chunk", chunk)
+    places = narrow.unionByName(marks, allowMissingColumns=True).withColumn("__ks_chunk", chunk)
     # markers sort after records at an equal offset, so "at or after" finds the closing one
     u = next_value(u, _GROUP, "__ks_chunk", [F.col("offset"), -F.col("__ks_kind")],
-                   F.col("__ks_mark"), "__ks_next", summary_from=marks.withColumn("__ks_chunk", chunk))
-    has_producer = F.col("producer_id").isNotNull()
-    return (u.where(F.col("__ks_kind") == 1)
-            .select(*cols, F.when(has_producer, F.col("__ks_next")["offset"]).alias("marker_offset"),
-                    F.when(has_producer, F.col("__ks_next")["control"]).alias("marker_control")))
+                   F.col("__ks_mark"), "__ks_next", summary_from=places)
+    closed = (u.where(F.col("__ks_kind") == 1)
+              .select(*cols, F.col("__ks_next")["offset"].alias("marker_offset"),
+                      F.col("__ks_next")["control"].alias("marker_control")))
+    return closed.unionByName(plain.select(*cols), allowMissingColumns=True)
 
 
 def read_committed(records: DataFrame, markers: DataFrame,

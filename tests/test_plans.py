@@ -40,3 +40,9 @@ def test_scan_prunes_columns(spark, data_dir):
     plan = plan_of(df)
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "topic_records" in line]
     assert scans and all("value" not in s.split("ReadSchema:")[1] for s in scans)
+
+
+def test_running_values_shuffle_no_records_for_a_join(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for df in [topic_dedupe.late_records(spark, folder), log_jobs.read_committed_records(spark, folder)]:
+        assert "Join" not in plan_of(df)
