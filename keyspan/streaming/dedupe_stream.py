@@ -66,20 +66,21 @@ class IncrementalDedupe:
         id_type = batch.select(col(self.id)).schema[0].dataType
         # text can be long; its digest is kept and compared instead
         compared = F.unhex(F.sha2(col(self.id).cast("binary"), 256)) if isinstance(id_type, StringType) else col(self.id)
-        records = batch.withColumn("__ks_eid", compared)
-        records = records.withColumn("__ks_t", epoch_ms(F.col(self.ts), records.schema[self.ts].dataType))
+        marks = self.tables.read("high-water", self.high_water.schema(batch), before)
+        # repeats are removed before the batch is kept, so that all later steps read each record once
+        records = (self.high_water.unseen(batch, marks).distinct().withColumn("__ks_eid", compared)
+                   .withColumn("__ks_t", epoch_ms(F.col(self.ts), batch.schema[self.ts].dataType)))
         sightings = GrowingTable(self.tables, "sightings", StructType(
-            [records.schema[c] for c in self.scope]
+            [batch.schema[c] for c in self.scope]
             + [StructField("id", records.schema["__ks_eid"].dataType), StructField("t", LongType())]),
             floor_div(F.col("t"), DAY_MS))
-        marks = self.tables.read("high-water", self.high_water.schema(records), before)
         context = sightings.read(before)
-        records = self.high_water.unseen(records, marks).persist()
+        records = records.persist()
         stage = f"{self.state_dir}/_stage/{batch_id}-{uuid.uuid4().hex}"
         try:
             flagged = flag_duplicates(records.drop("__ks_t"), "__ks_eid", self.ts, self.order, self.duration_ms,
                                       scope=self.scope, retention_ms=self.retention_ms, context=context,
-                                      out="__ks_dup", stage_dir=stage, exact_repeats=True)
+                                      out="__ks_dup", stage_dir=stage)
             fan_out(flagged.where(~F.col("__ks_dup")).drop("__ks_dup", "__ks_eid"), self.sinks, batch_id)
             new = (records.where(F.col("__ks_eid").isNotNull() & F.col("__ks_t").isNotNull())
                    .select(*self.scope, F.col("__ks_eid").alias("id"), F.col("__ks_t").alias("t")).distinct())
