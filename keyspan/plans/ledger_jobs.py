@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyspan.functions.columns import epoch_ms, floor_div
 from keyspan.operators.dedupe import dedupe
-from keyspan.operators.ledger import merge_ledger, sightings
+from keyspan.operators.ledger import merge_ledger
 from keyspan.plans.common import DURATION_MS, RETENTION_MS, input_topic, table
 from keyspan.sources.records import RECORD_SCHEMA
 from keyspan.sources.topics import new_run_dir
@@ -43,6 +43,11 @@ def _newest(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("partition").agg(F.max("t").alias("t"), F.max("batch_id").alias("batch_id"))
 
 
+def _sighted(records: DataFrame) -> DataFrame:
+    """Each record's sighting; the merge into the ledger combines repeated ones."""
+    return records.where(F.col("value").isNotNull()).select("partition", F.col("value").alias("id"), F.col("timestamp").alias("t"))
+
+
 def _batch_number(newest: DataFrame) -> int:
     last = newest.agg(F.max("batch_id")).first()[0]
     return 0 if last is None else int(last) + 1
@@ -84,7 +89,7 @@ def dedupe_incremental(spark: SparkSession, folder: str, duration_ms: int = DURA
         kept = dedupe(records, "value", "timestamp", ["offset"], duration_ms, scope=["partition"],
                       retention_ms=retention_ms, context=live_sightings(tables, run - 1, retention_ms),
                       stage_dir=f"{scratch}/stage", exact_repeats=True)
-        new = sightings(records).select("partition", "id", "t")
+        new = _sighted(records)
         tables.commit(run, add={"topic-output": kept}, replace=with_sightings(tables, run - 1, new, None))
     return tables.read("topic-output", RECORD_SCHEMA, run, added=True)
 
@@ -97,7 +102,7 @@ def merge_sightings_ledger(spark: SparkSession, folder: str, batch_id: int | Non
     they are; readers see the ledger before or after the merge.
     """
     tables = open_ledger(spark, folder, state or f"{new_run_dir(spark, 'merge_sightings_ledger')}/state")
-    new = sightings(input_topic(spark, folder, distinct=False)).select("partition", "id", "t")
+    new = _sighted(input_topic(spark, folder, distinct=False))
     while True:
         version = tables.newest() + 1
         if tables.commit(version, replace=with_sightings(tables, version - 1, new, batch_id)):

@@ -127,3 +127,11 @@ def test_dedupe_run_again_adds_no_copy(spark, data_dir, scratch):
     schema = input_topic(spark, folder).schema
     assert tables.read("rekeyed-topic", schema).count() == tables.read("topic-output", schema).count() == first
     assert table(spark, folder, "topic_records").count() > first
+
+
+def test_texts_go_through_one_shuffle_into_the_ledger(spark, data_dir, scratch, monkeypatch):
+    seen = []
+    merge = ledger_jobs.merge_ledger
+    monkeypatch.setattr(ledger_jobs, "merge_ledger", lambda *given: seen.append(merge(*given)) or seen[-1])
+    merge_sightings_ledger(spark, os.path.join(data_dir, "sf0.001"), state=f"{scratch}/state")
+    assert seen[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
