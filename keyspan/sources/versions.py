@@ -20,7 +20,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keyspan.sources.topics import (batch_dir, is_committed, list_folder, next_batch, publish_atomic, remove_own_dir)
+from keyspan.sources.topics import (COMPRESSION, batch_dir, is_committed, list_folder, next_batch, publish_atomic, remove_own_dir)
 
 #: A column of this name lays a table out by day; it is not part of the rows read back.
 DAY = "day"
@@ -88,7 +88,8 @@ class VersionedTables:
                 written[name] = f"{name}/{version}-{uuid.uuid4().hex}"
                 path = f"{self.folder}/{written[name]}"
                 laid_out = DAY in rows.columns
-                writer = rows.write.partitionBy(DAY) if laid_out else rows.write
+                writer = rows.write.option("compression", COMPRESSION)
+                writer = writer.partitionBy(DAY) if laid_out else writer
                 writer.parquet(path)
                 days = [int(d.removeprefix("day=")) for d in list_folder(self.spark, path) if d.startswith("day=")]
                 if replace and name in replace:
