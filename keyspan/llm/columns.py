@@ -53,6 +53,8 @@ def add_columns(frame: DataFrame, fields: str, prepare: Callable[[], Callable[..
                       for v, f in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:width], *arrays],
                                              names=[*batch.schema.names[:width], *types.names])
+        del compute
+        release_memory()
 
     return given.mapInArrow(run, StructType([*kept.schema.fields, *added.fields]))
 
@@ -60,3 +62,9 @@ def add_columns(frame: DataFrame, fields: str, prepare: Callable[[], Callable[..
 def as_bytes(column: pa.Array) -> Iterator[bytes | None]:
     """The UTF-8 bytes of each text of an Arrow string column."""
     return (v.as_py() for v in column.cast(pa.binary()))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a Python worker goes on to other tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyspan.llm.columns import named, unused
+from keyspan.llm.columns import named, release_memory, unused
 from keyspan.llm.storage import settle
 from keyspan.llm.tokens import TokenCache
 
@@ -111,6 +111,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", size: in
                     owners, rows = [], []
             if rows:
                 yield _rows(batch, width, owners, rows, pieces)
+        del encode
+        release_memory()
 
     placed = settle(given.mapInArrow(pack, StructType([*kept.schema.fields, *pieces.fields])))
     moved = _pack_again(placed.groupBy("sequence_id").agg(F.sum("length").alias("filled")), size, open_bins).toDF(old, new, at)

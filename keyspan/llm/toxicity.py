@@ -8,20 +8,25 @@ the corpus, which the models share. For a word with an unknown beginning, the
 shared chance is a factor of both models and cancels out, so only the counts of
 the training texts' words and beginnings are kept, and the sum of all others. Toxic remarks are short, so the log-likelihoods are compared per word of each passage, and
 the most suspicious passages count beside the whole text.
+
+The models are fitted in a Spark task and go on from there as bytes, so the
+process that starts the job holds neither the training texts nor the models.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from functools import cached_property
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyspan.llm.columns import add_columns, as_bytes, named
+from keyspan.llm.columns import add_columns, as_bytes, named, release_memory
 from keyspan.llm.words import plain_words
 
 #: What may be taken off each expression's count; expressions with no more than that are left to the shared
@@ -159,20 +164,34 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+@dataclass
+class Scorer:
+    """Scores texts that have words."""
+
+    vocabulary: dict[bytes, int]
+    pairs: PairModel
+    weights: np.ndarray
+
+    def score(self, ids: np.ndarray) -> float:
+        return float(_sigmoid(np.dot(self.weights, [*features(self.pairs.ratios(ids)), 1])))
+
+
 @dataclass
 class ToxicityModel:
     """Scores texts; ``base`` is the share of toxic rows, for texts without words and where a label is missing."""
 
-    vocabulary: dict[bytes, int]
-    pairs: PairModel | None
-    weights: np.ndarray | None
     base: float
+    packed: bytes | None = None  # the scorer, pickled and compressed; only processes that score texts unpack it
+
+    @cached_property
+    def scorer(self) -> Scorer:
+        return pickle.loads(decompress(self.packed))
 
     def score(self, text: bytes | None) -> float:
-        ids = word_numbers(text, self.vocabulary)
-        if self.pairs is None or not len(ids):
+        if self.packed is None:
             return self.base
-        return float(_sigmoid(np.dot(self.weights, [*features(self.pairs.ratios(ids)), 1])))
+        ids = word_numbers(text, self.scorer.vocabulary)
+        return self.scorer.score(ids) if len(ids) else self.base
 
 
 def word_numbers(text: bytes | None, vocabulary: dict[bytes, int]) -> np.ndarray:
@@ -199,15 +218,29 @@ def make_vocabulary(words: set[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
     return {e: i for i, e in enumerate(entries)}, np.array([*alike, len(beginnings)])
 
 
-def document_counts(docs: DataFrame, vocabulary: dict[bytes, int], text: str) -> np.ndarray:
+def training_words(texts: DataFrame) -> pa.ChunkedArray:
+    """The vocabulary's entries for the column ``text``, in their order."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = {word for batch in batches for raw in as_bytes(batch.column(0)) for word in plain_words(raw)}
+        yield pa.RecordBatch.from_arrays([pa.array(words | {_beginning(w) for w in words}, pa.binary())], names=["word"])
+
+    return texts.select("text").mapInArrow(split, "word binary").distinct().toArrow().sort_by("word").column(0)
+
+
+def document_counts(docs: DataFrame, vocabulary: Iterable[bytes], text: str) -> np.ndarray:
     """In how many of all documents each word of the vocabulary occurs; entries for several words have the sum of theirs."""
-    size = len(vocabulary) + 1
+    entries = pa.array(vocabulary, pa.binary())
+    size = len(entries) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {word: i for i, word in enumerate(entries.to_pylist())}
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for raw in as_bytes(batch.column(0)):
-                np.add.at(counts, numbered([*set(plain_words(raw))], vocabulary), 1)
+                np.add.at(counts, numbered([*set(plain_words(raw))], numbers), 1)
+        del numbers
+        release_memory()
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], names=["word", "n"])
 
@@ -241,42 +274,60 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     labelled = (labels.select(named(key).alias("key"), named(label).cast("int").alias("toxic"))
                 .filter("key IS NOT NULL AND toxic IN (0, 1)").distinct())
     total = dict(labelled.groupBy("toxic").count().collect())
+    base = total.get(1, 0) / max(sum(total.values()), 1)
     rows = (docs.select(named(key).alias("key"), named(text).cast("string").alias("text"))
             .filter("text IS NOT NULL").join(F.broadcast(label_sample(labelled, sample)), "key")  # twice ``sample`` rows at most
-            .select("key", "text", "toxic").toArrow().sort_by([("key", "ascending"), ("text", "ascending"), ("toxic", "ascending")]))
-    toxic = rows.column("toxic").to_numpy() == 1
-    base = total.get(1, 0) / max(sum(total.values()), 1)
-    if not toxic.any() or toxic.all():
-        return ToxicityModel({}, None, None, base)
+            .select("key", "text", "toxic").persist())
+    try:
+        if rows.groupBy("toxic").count().count() < 2:
+            return ToxicityModel(base)
+        counts = document_counts(docs, _each(training_words(rows)), text)
+        odds = float(np.log(total[1] / total[0]))
 
+        def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packed = compress(pickle.dumps(fit(pa.Table.from_batches(batches), counts, odds)), level=1)
+            release_memory()
+            yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], names=["packed"])
+
+        found = rows.coalesce(1).mapInArrow(fitted, "packed binary").toArrow()
+        return ToxicityModel(base, found.column(0)[0].as_py())
+    finally:
+        rows.unpersist()
+
+
+def fit(rows: pa.Table, counts: np.ndarray, odds: float) -> Scorer:
+    """A scorer learned from ``rows`` (``key, text, toxic``).
+
+    ``counts`` are the vocabulary's document counts in the corpus, and ``odds``
+    is the logarithm of how many toxic labels there are for each ordinary one.
+    """
+    rows = rows.sort_by([("key", "ascending"), ("text", "ascending"), ("toxic", "ascending")])
+    toxic = rows.column("toxic").to_numpy() == 1
     texts = rows.column("text")
     vocabulary, alike = make_vocabulary({word for raw in _each(texts) for word in plain_words(raw)})
-    counts = document_counts(docs, vocabulary, text) + 0.5
-    shared = counts / counts.sum()
+    shared = (counts + 0.5) / (counts + 0.5).sum()
 
     size = len(shared)
     numbers = [TrainingText(plain_words(raw), vocabulary) for raw in _each(texts)]
     # Copies of a text go to one fold, or a text would be scored by models that know it.
     fold = np.array([crc32(raw) % FOLDS for raw in _each(texts)])
-    del rows, texts
-    pa.default_memory_pool().release_unused()
 
-    def counts(wanted: np.ndarray) -> tuple[LabelCounts, LabelCounts]:
+    def count(wanted: np.ndarray) -> tuple[LabelCounts, LabelCounts]:
         return tuple(LabelCounts([numbers[i] for i in np.flatnonzero(wanted & (toxic == label))], size)
                      for label in (True, False))
 
     inputs = np.zeros((len(DISCOUNTS), len(toxic), len(PASSAGES) + 1))
     for k in range(FOLDS):
-        both = counts(fold != k)
+        both = count(fold != k)
         for found, discount in zip(inputs, DISCOUNTS, strict=True):
             model = compare(*both, shared, alike, discount)
             for i in np.flatnonzero(fold == k):
                 found[i] = features(model.ratios(numbers[i].ids))
     fitted = [fit_logistic(found, toxic.astype(float)) for found in inputs]
     best = int(np.argmin([_loss(found, weights, toxic) for found, weights in zip(inputs, fitted, strict=True)]))
-    weights, model = fitted[best], compare(*counts(np.ones(len(toxic), bool)), shared, alike, DISCOUNTS[best])
-    weights[-1] += np.log(total[1] / total[0]) - np.log(toxic.sum() / (~toxic).sum())
-    return ToxicityModel(vocabulary, model, weights, base)
+    weights, model = fitted[best], compare(*count(np.ones(len(toxic), bool)), shared, alike, DISCOUNTS[best])
+    weights[-1] += odds - np.log(toxic.sum() / (~toxic).sum())
+    return Scorer(vocabulary, model, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -111,6 +112,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.toxicity for r in score_toxicity(frame, none).collect()} == {0.0}
 
 
+def test_toxicity_training_leaves_the_starting_process_small(spark):
+    # 300 made-up texts of 4,000 words each, about 7 MB; "blorg" is an invented insult.
+    word = F.concat(F.lit("w"), F.pmod(F.xxhash64("id", "at"), F.lit(2000)))
+    frame = (spark.range(300).withColumn("at", F.explode(F.sequence(F.lit(1), F.lit(4000))))
+             .groupBy("id").agg(F.array_join(F.collect_list(word), " ").alias("text"))
+             .select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"),
+                     F.when(F.col("id") % 2 == 1, F.concat("text", F.lit(" blorg blorg"))).otherwise(F.col("text")).alias("text")))
+    tracemalloc.start()
+    try:
+        model = train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 20_000_000  # the packed model and the vocabulary, but not the words of all texts
+    assert model.score(b"w1 blorg blorg w2") > model.score(b"w1 w3 w4 w2")
+
+
 def test_document_counts_cover_every_word(spark):
     frame = spark.createDataFrame([("a b b c",), ("a d",), (None,), ("e f a",)], "text string")
     assert document_counts(frame, {b"a": 0, b"b": 1}, "text").tolist() == [3, 1, 4]
