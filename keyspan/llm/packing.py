@@ -93,14 +93,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", size: in
                         F.spark_partition_id().cast("bigint").alias(task_id))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenCache(tokenizer).encode
+        encode = TokenCache(tokenizer).encode_all
         bins = BestFit(size, open_bins)
         last = end.to_bytes(4, "little")
         for batch in batches:
             task = batch.column(width + 1)[0].as_py() << 40 if len(batch) else 0
             owners, rows = [], []
-            for i, value in enumerate(batch.column(width)):
-                ids = encode(value.as_py() or "") + last
+            for i, ids in enumerate(encode(value.as_py() or "" for value in batch.column(width))):
+                ids += last
                 for k, (start, length) in enumerate(cut(len(ids) // 4, size)):
                     number, offset = bins.place(length)
                     owners.append(i)

@@ -242,3 +242,27 @@ def test_new_words_are_tokenized_as_one_text():
     ids = np.frombuffer(cache.encode(text), np.uint32).tolist()
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
     assert len(given) < 10
+
+
+def test_words_of_letters_are_merged_once_without_splitting(monkeypatch):
+    cache, given = TokenCache(default_tokenizer()), []
+    tokenizer, merger = cache.tokenizer, cache.merger
+
+    class Watched:
+        def __init__(self, inner):
+            self.inner = inner
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend((self.inner is merger, t) for t in texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    cache.tokenizer, cache.merger = Watched(tokenizer), Watched(merger)
+    texts = ["Start zqblorgé, zqsnarf. zqblorgé", "", "zqsnarf zqblorgé, 12.5 it's zqsnarf", "two  spaces zqx"]
+    expected = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in cache.encode_all(texts)] == expected
+    assert sum(t.count("zqblorg") for _, t in given) == 1 and all(merged for merged, t in given if "zqblorg" in t)
+    # With room for nothing, words are forgotten between groups of texts.
+    monkeypatch.setattr("keyspan.llm.tokens.REMEMBERED", 0)
+    monkeypatch.setattr("keyspan.llm.tokens.TOGETHER", 20)
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in cache.encode_all(texts * 2)] == expected * 2
+    assert [*cache.encode_all([])] == []
